@@ -35,7 +35,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 # Orders: the latest delivery wins, then the greatest row hash, so the winner
 # is the same on any partitioning.
-ORDER_VERSION_ORDER = (F.col("_ingested_at").desc(), F.col("_row_hash").desc())
+def order_version_order() -> list[Column]:
+    return [F.col("_ingested_at").desc(), F.col("_row_hash").desc()]
 
 
 def type_order_rows(landed: DataFrame) -> DataFrame:
@@ -77,17 +78,17 @@ def stamp_silver(df: DataFrame, ctx: RunContext) -> DataFrame:
 def clean_orders(landed: DataFrame, ctx: RunContext) -> DataFrame:
     """Clean order table: one row per trimmed order id, latest delivery winning."""
     typed = type_order_rows(landed)
-    latest = latest_per_key(typed, ["order_id"], ORDER_VERSION_ORDER)
+    latest = latest_per_key(typed, ["order_id"], order_version_order())
     return stamp_silver(latest, ctx).select(*SILVER_ORDER_COLUMNS)
 
 
 # Customers: latest last_updated (NULL last), then latest landing, then the
 # greatest remaining delivered fields in table order (NULL lowest).
-CUSTOMER_VERSION_ORDER = (
-    F.col("last_updated").desc_nulls_last(),
-    F.col("_ingested_at").desc_nulls_last(),
-    *[F.col(c).desc_nulls_last() for c in CUSTOMER_FIELDS if c not in ("customer_id", "last_updated")],
-)
+def customer_version_order(full: bool = True) -> list[Column]:
+    order = [F.col("last_updated").desc_nulls_last(), F.col("_ingested_at").desc_nulls_last()]
+    if full:
+        order += [F.col(c).desc_nulls_last() for c in CUSTOMER_FIELDS if c not in ("customer_id", "last_updated")]
+    return order
 
 
 def standardize_customers(df: DataFrame) -> DataFrame:
@@ -124,17 +125,14 @@ def clean_customers(landed: DataFrame, ctx: RunContext, per_snapshot: bool = Fal
     ``snapshot_date`` and ``delivery`` are kept.
     """
     keys = ["customer_id", "snapshot_date"] if per_snapshot else ["customer_id"]
-    latest = latest_per_key(landed, keys, CUSTOMER_VERSION_ORDER)
+    latest = latest_per_key(landed, keys, customer_version_order())
     out = stamp_silver(standardize_customers(latest), ctx)
     extra = ["snapshot_date", "delivery"] if per_snapshot else []
     return out.select(*SILVER_CUSTOMER_COLUMNS, *extra)
 
 
-PRODUCT_VERSION_ORDER = (
-    F.col("extracted_at").desc(),
-    F.col("updated_at").desc_nulls_last(),
-    F.col("list_price").desc_nulls_last(),
-)
+def product_version_order() -> list[Column]:
+    return [F.col("extracted_at").desc(), F.col("updated_at").desc_nulls_last(), F.col("list_price").desc_nulls_last()]
 
 SILVER_PRODUCT_COLUMNS = (
     "product_id",
@@ -153,4 +151,4 @@ SILVER_PRODUCT_COLUMNS = (
 def clean_products(landed: DataFrame) -> DataFrame:
     """Clean product table: trimmed id, latest extract per product; inactive and uncategorised kept."""
     trimmed = landed.withColumn("product_id", F.trim("product_id"))
-    return latest_per_key(trimmed, ["product_id"], PRODUCT_VERSION_ORDER).select(*SILVER_PRODUCT_COLUMNS)
+    return latest_per_key(trimmed, ["product_id"], product_version_order()).select(*SILVER_PRODUCT_COLUMNS)

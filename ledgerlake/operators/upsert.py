@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.clean import ORDER_VERSION_ORDER, latest_per_key
+from ledgerlake.operators.clean import latest_per_key, order_version_order
 from ledgerlake.operators.facts import build_fact
 from ledgerlake.schemas import FACT_SALES_COLUMNS, SILVER_ORDER_COLUMNS
 from ledgerlake.session import RunContext
@@ -19,7 +19,7 @@ def upsert_latest(
     existing: DataFrame,
     incoming: DataFrame,
     key: str = "order_id",
-    order: Sequence[Column] = ORDER_VERSION_ORDER,
+    order: Sequence[Column] | None = None,
     columns: Sequence[str] = SILVER_ORDER_COLUMNS,
     prefer_incoming_on_tie: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
@@ -33,6 +33,7 @@ def upsert_latest(
     both = existing.select(*columns, F.lit(src_ex).alias("_src")).unionByName(
         incoming.select(*columns, F.lit(src_in).alias("_src"))
     )
+    order = list(order) if order is not None else order_version_order()
     merged = latest_per_key(both, [key], [*order, F.col("_src").desc()])
     ex_keys = existing.select(key, F.lit(True).alias("_had"))
     won = merged.where(F.col("_src") == src_in).join(ex_keys, key, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import parse_discount_rate, parse_order_timestamp, parse_quantity, yyyymmdd_to_date
 from ledgerlake.functions.text import email_is_valid, normalize_status
-from ledgerlake.operators.clean import ORDER_VERSION_ORDER, latest_per_key
+from ledgerlake.operators.clean import latest_per_key
 from ledgerlake.operators.facts import bounded_broadcast
 from ledgerlake.operators.quality import order_reject_reason
 from ledgerlake.schemas import ORDER_FIELDS, TRACKED_CUSTOMER_COLUMNS, UNKNOWN_KEY
@@ -75,7 +75,7 @@ def late_order_arrivals(raw_orders: DataFrame) -> DataFrame:
         F.col("lag_days").cast("int"),
         F.col("rows").cast("bigint"),
         F.col("orders").cast("bigint"),
-        (F.col("rows") / F.sum("rows").over(Window.partitionBy())).cast("double").alias("share"),
+        (F.col("rows").cast("double") / F.sum("rows").over(Window.partitionBy()).cast("double")).alias("share"),
     )
 
 

@@ -149,7 +149,7 @@ def silver_customers_upsert(spark: SparkSession, root: str, day: dt.date | None
         existing,
         incoming,
         key="customer_id",
-        order=clean.CUSTOMER_VERSION_ORDER[:2],
+        order=clean.customer_version_order(full=False),
         columns=SILVER_CUSTOMER_COLUMNS,
         prefer_incoming_on_tie=False,
     )

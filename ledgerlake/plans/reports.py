@@ -30,7 +30,7 @@ def cents(c: Column) -> Column:
 
 def ratio(num: Column, den: Column) -> Column:
     """num / den as double, NULL when den is 0 or NULL."""
-    return F.when(den != 0, (num / den).cast("double"))
+    return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
 def _sums(prefix: str = "") -> list[Column]:
@@ -102,7 +102,7 @@ def status_mix_monthly(fact: DataFrame) -> DataFrame:
         "status",
         F.col("orders").cast("bigint").alias("orders"),
         cents(F.col("net")).alias("net"),
-        (F.col("orders") / F.sum("orders").over(month)).cast("double").alias("order_share"),
+        ratio(F.col("orders"), F.sum("orders").over(month)).alias("order_share"),
     )
 
 
@@ -120,7 +120,7 @@ def weekend_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.col("days").cast("bigint").alias("days"),
         F.col("orders").cast("bigint").alias("orders"),
         cents(F.col("net")).alias("net"),
-        (F.col("net") / F.col("days")).cast("double").alias("net_per_day"),
+        ratio(F.col("net"), F.col("days")).alias("net_per_day"),
     )
 
 
@@ -227,7 +227,7 @@ def monthly_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         F.month("month").alias("order_month"),
         buyers.alias("buyers"),
         retained.alias("retained"),
-        F.when(buyers > 0, (retained / buyers).cast("double")).alias("retention_rate"),
+        ratio(retained, buyers).alias("retention_rate"),
     )
 
 
@@ -247,7 +247,7 @@ def cohort_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         F.col("months_since").cast("int").alias("months_since"),
         F.col("cohort_size").cast("bigint").alias("cohort_size"),
         F.col("active").cast("bigint").alias("active"),
-        (F.col("active") / F.col("cohort_size")).cast("double").alias("active_share"),
+        ratio(F.col("active"), F.col("cohort_size")).alias("active_share"),
     )
 
 
@@ -299,7 +299,7 @@ def order_value_by_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFram
         "segment",
         F.col("orders").cast("bigint").alias("orders"),
         cents(F.col("net")).alias("net"),
-        (F.col("net") / F.col("orders")).cast("double").alias("avg_order_value"),
+        ratio(F.col("net"), F.col("orders")).alias("avg_order_value"),
     )
 
 
@@ -453,8 +453,8 @@ def guest_share_daily(fact_with_ids: DataFrame) -> DataFrame:
         F.col("orders").cast("bigint").alias("orders"),
         F.col("guest_orders").cast("bigint").alias("guest_orders"),
         F.col("unknown_orders").cast("bigint").alias("unknown_orders"),
-        (F.col("guest_orders") / F.col("orders")).cast("double").alias("guest_share"),
-        (F.col("unknown_orders") / F.col("orders")).cast("double").alias("unknown_share"),
+        ratio(F.col("guest_orders"), F.col("orders")).alias("guest_share"),
+        ratio(F.col("unknown_orders"), F.col("orders")).alias("unknown_share"),
         cents(F.coalesce(F.col("guest_net"), F.lit(0))).alias("guest_net"),
     )
 
