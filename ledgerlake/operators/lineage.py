@@ -56,8 +56,13 @@ def customer_row_hash() -> Column:
     return sha256_hex(["customer_id", "email", "segment", "city", "country"], null_as_empty=False)
 
 
-def stamp_order_rows(rows: DataFrame, file_col: str = "file_name", delivered_col: str = "delivered_at") -> DataFrame:
-    """Nine raw order fields plus lineage, for rows read from one or more delivered files."""
+def stamp_order_rows(
+    rows: DataFrame,
+    file_col: str = "file_name",
+    delivered_col: str = "delivered_at",
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """Nine raw order fields plus lineage (and any ``extra`` columns), for rows of delivered files."""
     delivered = F.col(delivered_col).cast("timestamp")
     return rows.select(
         *[F.col(c) for c in ORDER_FIELDS],
@@ -67,6 +72,7 @@ def stamp_order_rows(rows: DataFrame, file_col: str = "file_name", delivered_col
         F.col(file_col).alias("_file_name"),
         delivery_batch_id(delivered, F.col(file_col)).alias("_batch_id"),
         order_row_hash().alias("_row_hash"),
+        *[F.col(c) for c in extra],
     )
 
 
