@@ -302,3 +302,72 @@ def change_profile(daily: DataFrame) -> DataFrame:
         (total - current).cast("bigint").alias("historical_rows"),
         total.cast("bigint").alias("total_rows"),
     )
+
+
+def apply_deliveries(existing: DataFrame, daily: DataFrame, ctx: RunContext) -> DataFrame:
+    """Dimension after applying several deliveries (``daily``, one record per id and date) in date order.
+
+    Equals one :func:`merge_dimension` per delivery date, computed in one
+    pass: each customer's current row seeds its sequence of records, a
+    record opens a version when its tracked columns differ from the record
+    before it, the current row of a customer with new versions expires on
+    the first of them, and new keys follow the largest existing key in
+    (date, new before changed, id) order.
+    """
+    stats = existing.agg(
+        F.coalesce(F.max("customer_key"), F.lit(0)).alias("max_key"), F.max("effective_date").alias("last")
+    ).first()
+    if stats["last"] is not None:
+        first_new = daily.agg(F.min("snapshot_date").alias("d")).first()["d"]
+        if first_new is not None and first_new < stats["last"]:
+            raise MergeError(f"delivery {first_new} is before the latest effective date {stats['last']}")
+    recs = daily.select("customer_id", "snapshot_date", *_ATTRIBUTES, F.lit(None).cast("int").alias("_seed_version"))
+    seeds = existing.where("is_current").select(
+        "customer_id",
+        F.col("effective_date").alias("snapshot_date"),
+        *_ATTRIBUTES,
+        F.col("version").alias("_seed_version"),
+    )
+    w = Window.partitionBy("customer_id").orderBy(F.col("snapshot_date"), F.col("_seed_version").asc_nulls_last())
+    seq = recs.unionByName(seeds).select(
+        "*",
+        F.lag("snapshot_date").over(w).alias("prev_date"),
+        *[F.lag(c).over(w).alias("prev_" + c) for c in TRACKED_CUSTOMER_COLUMNS],
+        F.max("_seed_version").over(Window.partitionBy("customer_id")).alias("_base"),
+    )
+    is_seed = F.col("_seed_version").isNotNull()
+    opens = ~is_seed & (F.col("prev_date").isNull() | ~_same(TRACKED_CUSTOMER_COLUMNS, "", "prev_"))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seq = seq.withColumn("opens", opens).withColumn(
+        "version", F.coalesce(F.col("_base"), F.lit(0)) + F.sum(F.col("opens").cast("int")).over(upto)
+    )
+    fresh = seq.where("opens").withColumns(
+        {
+            "kind": F.when(F.col("_base").isNull() & (F.col("version") == 1), 0).otherwise(1),
+            "_next": F.lead("snapshot_date").over(Window.partitionBy("customer_id").orderBy("version")),
+        }
+    )
+    keyed = dense_keys(fresh, ["snapshot_date", "kind", "customer_id"], "customer_key", start=int(stats["max_key"]))
+    inserted = keyed.select(
+        *_version_row(
+            F.col("customer_key"),
+            F.col("snapshot_date"),
+            F.coalesce(F.col("_next"), _open_end()),
+            F.col("_next").isNull(),
+            F.col("version"),
+            ctx,
+        )
+    )
+    first_change = fresh.where(F.col("_base").isNotNull()).groupBy("customer_id").agg(
+        F.min("snapshot_date").alias("_expire_on")
+    )
+    ex = existing.join(first_change, "customer_id", "left")
+    expire = F.col("is_current") & F.col("_expire_on").isNotNull()
+    updated = ex.withColumns(
+        {
+            "expiry_date": F.when(expire, F.col("_expire_on")).otherwise(F.col("expiry_date")),
+            "is_current": F.when(expire, F.lit(False)).otherwise(F.col("is_current")),
+            "_updated_at": ctx.ts(),
+        }
+    ).select(*DIM_CUSTOMER_COLUMNS)
+    return updated.unionByName(inserted.select(*DIM_CUSTOMER_COLUMNS))

@@ -31,11 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import clean, facts, lineage, quality, scd2
+from ledgerlake.operators.clean import latest_per_key
 from ledgerlake.operators.dimensions import date_dimension, product_dimension
 from ledgerlake.operators.upsert import upsert_latest
 from ledgerlake.plans import reports
 from ledgerlake.plans.export import export_dim_customer, export_dim_product, export_fact_rows, write_warehouse
 from ledgerlake.schemas import CORRUPT_RECORD_COLUMN, ORDER_FIELDS, SILVER_CUSTOMER_COLUMNS
+from ledgerlake.functions.parsing import yyyymmdd_to_date
 from ledgerlake.session import RunContext, configure
 from ledgerlake.sources.deliveries import read_customer_json, read_order_csv
 from ledgerlake.sources.snapshots import SnapshotTable
@@ -123,6 +125,26 @@ def tag_order_records(parsed: DataFrame, deliveries: DataFrame | None = None) ->
     return stamped.withColumn("reason", reason).drop("_corrupt")
 
 
+def delivery_records(tagged: DataFrame) -> DataFrame:
+    """One row per delivered file: landing time, rows, valid, rejected and corrupt rows, distinct order ids."""
+    return tagged.groupBy("_file_name").agg(
+        yyyymmdd_to_date(F.first("_file_name")).alias("export_date"),
+        F.min("_ingested_at").alias("delivered_at"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("reason").isNull()).cast("bigint").alias("valid_rows"),
+        F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rejected_rows"),
+        F.count_if(F.col("reason") == CORRUPT_REASON).cast("bigint").alias("corrupt_rows"),
+        F.count_distinct(F.trim("order_id")).cast("bigint").alias("order_ids"),
+    )
+
+
+def read_delivery_records(spark: SparkSession, lake: LakePaths) -> DataFrame:
+    return spark.read.parquet(lake.raw_orders_landed).select(
+        F.col("_file_name").alias("file_name"), "export_date", "delivered_at", "rows", "valid_rows",
+        "rejected_rows", "order_ids",
+    )
+
+
 def write_landed(tagged: DataFrame, lake: LakePaths) -> dict[str, int]:
     """Write valid rows, rejects and the per-delivery record; returns the load report."""
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -131,14 +153,7 @@ def write_landed(tagged: DataFrame, lake: LakePaths) -> dict[str, int]:
         rejected = tagged.where(F.col("reason").isNotNull()).select(*RAW_ORDER_COLUMNS, "reason")
         overwrite_partitions(valid, lake.raw_orders, ["_ingestion_date", "_file_name"])
         overwrite_partitions(rejected, lake.raw_orders_rejected, ["_ingestion_date", "_file_name"])
-        per_file = tagged.groupBy("_file_name").agg(
-            F.min("_ingested_at").alias("delivered_at"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("reason").isNull()).alias("valid_rows"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"),
-            F.count_if(F.col("reason") == CORRUPT_REASON).alias("corrupt_rows"),
-        )
-        overwrite_partitions(per_file, lake.raw_orders_landed, ["_file_name"])
+        overwrite_partitions(delivery_records(tagged), lake.raw_orders_landed, ["_file_name"])
         report = tagged.agg(
             F.count(F.lit(1)).alias("read"),
             F.count_if(F.col("reason").isNull()).alias("valid"),
@@ -240,28 +255,37 @@ def rebuild_silver_orders(spark: SparkSession, lake: LakePaths, ctx: RunContext)
     return {"read": read, "written": written, "dropped": read - written}
 
 
-def merge_silver_orders(spark: SparkSession, lake: LakePaths, day: dt.date, ctx: RunContext) -> dict[str, int]:
-    """Merge the orders landed on ``day`` into the clean table, rewriting only the months touched or vacated."""
-    table = lake.table(spark, "silver/orders")
-    raw = read_raw_orders(spark, lake).where(F.col("_ingestion_date") == F.lit(day))
-    batch = clean.clean_orders(raw, ctx)
+def merge_clean_orders(table: SnapshotTable, batch: DataFrame, props: dict[str, str] | None = None) -> dict[str, int]:
+    """Merge clean order rows into a clean order table, rewriting only the months touched or vacated.
+
+    Per order id the later delivery wins (ties by row hash), so rows that
+    arrive out of order never replace a newer version, and merging the same
+    rows again changes nothing.
+    """
+    batch = latest_per_key(batch, ["order_id"], clean.order_version_order())
     if not table.exists():
-        table.commit(batch, props={"day": day.isoformat()})
-        n = table.read().count()
-        return {"inserted": n, "replaced": 0, "months": -1}
+        table.commit(batch, props=props)
+        return {"inserted": table.read().count(), "replaced": 0, "months": -1}
     existing = table.read()
-    keys = batch.select("order_id")
-    old_months = existing.join(keys, "order_id").select(*MONTH)
+    old_months = existing.join(batch.select("order_id"), "order_id").select(*MONTH)
     months = old_months.unionByName(batch.select(*MONTH)).distinct()
     flag = F.broadcast(months.select(*[F.col(c).alias("_m_" + c) for c in MONTH]))
-    on = F.col("order_year").eqNullSafe(F.col("_m_order_year")) & F.col("order_month").eqNullSafe(F.col("_m_order_month"))
+    on = F.col("order_year").eqNullSafe(F.col("_m_order_year")) & F.col("order_month").eqNullSafe(
+        F.col("_m_order_month")
+    )
     scope = existing.join(flag, on, "left_semi")
     merged, stats = upsert_latest(scope, batch)
     s = stats.first()
-    table.commit(merged, replace=months, props={"day": day.isoformat()})
+    table.commit(merged, replace=months, props=props)
     return {"inserted": int(s["inserted"]), "replaced": int(s["replaced"]), "months": months.count()}
 
 
+def merge_silver_orders(spark: SparkSession, lake: LakePaths, day: dt.date, ctx: RunContext) -> dict[str, int]:
+    """Merge the orders landed on ``day`` into the clean table, rewriting only the months touched or vacated."""
+    raw = read_raw_orders(spark, lake).where(F.col("_ingestion_date") == F.lit(day))
+    return merge_clean_orders(lake.table(spark, "silver/orders"), clean.clean_orders(raw, ctx), {"day": day.isoformat()})
+
+
 def raw_customers_on(spark: SparkSession, lake: LakePaths, day: dt.date) -> DataFrame:
     """One CRM delivery, read from its own raw partition only."""
     return spark.read.parquet(lake.raw_customers).where(F.col("_ingestion_date") == F.lit(day))
@@ -310,15 +334,17 @@ def merge_customer_dimension(
     ctx: RunContext,
     overwrite_names: bool = False,
     expire_missing: bool = False,
+    props: dict[str, str] | None = None,
 ) -> dict[str, int]:
     """Apply the CRM delivery of ``day`` to the customer dimension (first load when there is none)."""
+    commit_props = {"run_date": day.isoformat(), **(props or {})}
     table = lake.table(spark, "gold/dim_customer")
     raw_day = raw_customers_on(spark, lake, day)
     incoming = clean.clean_customers(raw_day, ctx)
     full = raw_day.where(F.col("delivery") == "full").limit(1).count() > 0
     if not table.exists():
         dim = scd2.initial_dimension(incoming, day, ctx)
-        table.commit(dim, props={"run_date": day.isoformat()})
+        table.commit(dim, props=commit_props)
         n = table.read().count()
         return {"new": n, "changed": 0, "unchanged": 0, "rows": n}
     dim, profile = scd2.merge_dimension(
@@ -326,7 +352,7 @@ def merge_customer_dimension(
         expire_missing=expire_missing, full_delivery=full,
     )
     counts = {r["change"]: int(r["customers"]) for r in profile.collect()}
-    table.commit(dim, props={"run_date": day.isoformat()})
+    table.commit(dim, props=commit_props)
     out = {k: counts.get(k, 0) for k in (scd2.NEW, scd2.CHANGED, scd2.UNCHANGED)}
     out["rows"] = table.read().count()
     return out

@@ -159,3 +159,16 @@ def test_change_profile_matches_replay(spark):
     for r in prof.values():
         ids = {x[0] for x in rows if x[10] == r["snapshot_date"]}
         assert r["new"] + r["changed"] + r["unchanged"] == len(ids)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_batched_deliveries_equal_replayed_merges(spark, seed):
+    rows = random_deliveries(seed, days=7)
+    df = clean_frame(spark, rows)
+    days = sorted({r[10] for r in rows})
+    dim = scd2.initial_dimension(df.where(F.col("snapshot_date") == days[0]), days[0], CTX)
+    # Two batches of several deliveries each.
+    mid = days[3]
+    dim = scd2.apply_deliveries(dim, df.where((F.col("snapshot_date") > days[0]) & (F.col("snapshot_date") <= mid)), CTX).checkpoint()
+    dim = scd2.apply_deliveries(dim, df.where(F.col("snapshot_date") > mid), CTX)
+    assert full_table(dim) == full_table(replay(spark, rows))
