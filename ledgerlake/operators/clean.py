@@ -40,28 +40,20 @@ def order_version_order() -> list[Column]:
 
 
 def type_order_rows(landed: DataFrame) -> DataFrame:
-    """Trim keys, parse types, normalise status and derive amounts and date parts."""
-    ts = parse_order_timestamp("order_date")
-    qty = parse_quantity("quantity")
-    price = parse_price("unit_price")
-    rate = parse_discount_rate("discount_pct")
-    gross = qty * price
-    discount = gross * F.coalesce(rate, F.lit(0).cast(RATE_TYPE))
-    return landed.select(
+    """Trim keys, parse types, normalise status and derive amounts and date parts.
+
+    Parsing and arithmetic are two projections: the parsed values are
+    referenced several times, and Catalyst keeps a costly expression in its
+    own projection rather than copying it into every reference.
+    """
+    parsed = landed.select(
         F.trim("order_id").alias("order_id"),
         F.trim("customer_id").alias("customer_id"),
         F.trim("product_id").alias("product_id"),
-        ts.alias("order_date"),
-        date_key(ts).alias("order_date_key"),
-        F.year(ts).alias("order_year"),
-        F.month(ts).alias("order_month"),
-        F.dayofmonth(ts).alias("order_day"),
-        qty.alias("quantity"),
-        price.alias("unit_price"),
-        rate.alias("discount_pct"),
-        discount.alias("discount_amount"),
-        gross.alias("gross_amount"),
-        (gross - discount).alias("net_amount"),
+        parse_order_timestamp("order_date").alias("order_date"),
+        parse_quantity("quantity").alias("quantity"),
+        parse_price("unit_price").alias("unit_price"),
+        parse_discount_rate("discount_pct").alias("discount_pct"),
         F.col("shipping_address"),
         normalize_status("status").alias("status"),
         F.col("_ingested_at"),
@@ -69,6 +61,32 @@ def type_order_rows(landed: DataFrame) -> DataFrame:
         F.col("_row_hash"),
         F.col("_batch_id"),
     )
+    ts = F.col("order_date")
+    gross = F.col("quantity") * F.col("unit_price")
+    discount = gross * F.coalesce(F.col("discount_pct"), F.lit(0).cast(RATE_TYPE))
+    with_gross = parsed.withColumns({"gross_amount": gross, "discount_amount": discount})
+    return with_gross.select(
+        "order_id",
+        "customer_id",
+        "product_id",
+        "order_date",
+        date_key(ts).alias("order_date_key"),
+        F.year(ts).alias("order_year"),
+        F.month(ts).alias("order_month"),
+        F.dayofmonth(ts).alias("order_day"),
+        "quantity",
+        "unit_price",
+        "discount_pct",
+        "discount_amount",
+        "gross_amount",
+        (F.col("gross_amount") - F.col("discount_amount")).alias("net_amount"),
+        "shipping_address",
+        "status",
+        "_ingested_at",
+        "_source_system",
+        "_row_hash",
+        "_batch_id",
+    )
 
 
 def stamp_silver(df: DataFrame, ctx: RunContext) -> DataFrame:

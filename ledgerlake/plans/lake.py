@@ -31,6 +31,9 @@ def align_legacy(legacy: DataFrame, mapping: dict[str, str] = LEGACY_ORDER_NAMES
     return legacy.select(*cols, *keep).select(*ORDER_FIELDS, *keep)
 
 
+_WATERMARKS: dict[tuple[str, str], RunContext] = {}
+
+
 class Lake:
     """Every table of the lake as a lazily built DataFrame."""
 
@@ -58,15 +61,23 @@ class Lake:
 
     @cached_property
     def ctx(self) -> RunContext:
-        """Run values of a rebuild: stamped with the latest landing time across the feeds."""
+        """Run values of a rebuild: stamped with the latest landing time across the feeds.
+
+        Computed once per Spark application and feed folder.
+        """
         if self._ctx is not None:
             return self._ctx
+        memo_key = (self.spark.sparkContext.applicationId, self.root)
+        if memo_key in _WATERMARKS:
+            return _WATERMARKS[memo_key]
         marks = (
             self.order_rows.select(F.col("delivered_at").cast("timestamp").alias("t"))
             .unionByName(self.crm_customers.select(F.col("fetched_at").cast("timestamp").alias("t")))
             .unionByName(self.product_catalog.select(F.col("extracted_at").cast("timestamp").alias("t")))
         )
-        return RunContext.from_watermark(marks, "t")
+        ctx = RunContext.from_watermark(marks, "t")
+        _WATERMARKS[memo_key] = ctx
+        return ctx
 
     # Raw layer ---------------------------------------------------------------
     @cached_property

@@ -20,8 +20,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all of them.
+
+    A feed stored as one large row group is read by a single task, and every
+    per-row parse and hash before the first shuffle would then run on one
+    core. Large inputs have many splits already and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
 
 
 def order_rows(spark: SparkSession, root: str) -> DataFrame:
