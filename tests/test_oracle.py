@@ -14,9 +14,10 @@ from .conftest import assert_same_rows, rows_of_duckdb, rows_of_spark
 FEEDS = (ORDER_ROWS, LEGACY_ORDER_ROWS, CRM_CUSTOMERS, PRODUCT_CATALOG)
 
 
-@pytest.fixture(scope="module")
-def sample(data_dir) -> str:
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample(request, data_dir) -> str:
+    """The regular sample, and the small one with NULLs, repeated rows and repeated keys."""
+    return f"{data_dir}/{request.param}"
 
 
 @pytest.fixture(scope="module")
