@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerlake.operators.keys import dense_keys
 from ledgerlake.schemas import UNKNOWN_KEY
@@ -45,10 +45,11 @@ def withheld_fact_rows(fact: DataFrame) -> DataFrame:
 
 
 def _unknown_member(spark: SparkSession, schema: StructType, key: str, id_col: str, name_col: str) -> DataFrame:
+    """The one dimension row that fact rows with key -1 point at; every other attribute is NULL."""
     values = {f.name: None for f in schema.fields}
     values.update({key: UNKNOWN_KEY, id_col: UNKNOWN_ID, name_col: UNKNOWN_NAME})
-    row = spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
-    return row
+    nullable = StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
+    return spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], nullable)
 
 
 def export_dim_customer(dim_customer: DataFrame) -> DataFrame:
