@@ -32,15 +32,53 @@ def align_legacy(legacy: DataFrame, mapping: dict[str, str] = LEGACY_ORDER_NAMES
 
 
 _WATERMARKS: dict[tuple[str, str], RunContext] = {}
+_OPEN: dict[tuple, "Lake"] = {}
+
+
+def feed_signature(spark: SparkSession, root: str) -> tuple:
+    """Modification time and size of each feed, so a changed feed gives a new signature."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for name in (feeds.ORDER_ROWS, feeds.LEGACY_ORDER_ROWS, feeds.CRM_CUSTOMERS, feeds.PRODUCT_CATALOG):
+        path = jvm.org.apache.hadoop.fs.Path(feeds.table_path(root, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            sig.append((name, fs.getFileStatus(path).getModificationTime(), summary.getLength(), summary.getFileCount()))
+    return tuple(sig)
 
 
 class Lake:
-    """Every table of the lake as a lazily built DataFrame."""
+    """Every table of the lake as a lazily built DataFrame.
 
-    def __init__(self, spark: SparkSession, root: str, ctx: RunContext | None = None):
+    ``Lake(spark, root)`` rebuilds from the feeds on every action.
+    ``Lake.open(spark, root)`` returns the model shared by one Spark
+    application for a feed folder: the clean and modelled tables are
+    materialised once (reliable checkpoints, so they survive lost executors)
+    and every report reads them, as reports read the built star schema in a
+    deployed lake.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, ctx: RunContext | None = None, shared: bool = False):
         self.spark = configure(spark)
         self.root = root
         self._ctx = ctx
+        self.shared = shared
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Lake":
+        try:
+            sig = feed_signature(spark, root)
+        except (AttributeError, TypeError):
+            return cls(spark, root, shared=True)
+        key = (spark.sparkContext.applicationId, root, sig)
+        if key not in _OPEN:
+            _OPEN[key] = cls(spark, root, shared=True)
+        return _OPEN[key]
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.shared else df
 
     # Raw feeds -------------------------------------------------------------
     @cached_property
@@ -84,7 +122,7 @@ class Lake:
     def tagged_orders(self) -> DataFrame:
         """Every landed order row with lineage and its reject reason (NULL when valid)."""
         stamped = lineage.stamp_order_rows(self.order_rows)
-        return quality.with_order_reason(stamped)
+        return self._keep(quality.with_order_reason(stamped))
 
     @cached_property
     def raw_orders(self) -> DataFrame:
@@ -112,7 +150,7 @@ class Lake:
     # Clean layer -------------------------------------------------------------
     @cached_property
     def silver_orders(self) -> DataFrame:
-        return clean.clean_orders(self.raw_orders, self.ctx)
+        return self._keep(clean.clean_orders(self.raw_orders, self.ctx))
 
     @cached_property
     def silver_orders_full_history(self) -> DataFrame:
@@ -122,12 +160,12 @@ class Lake:
 
     @cached_property
     def silver_customers(self) -> DataFrame:
-        return clean.clean_customers(self.raw_customers, self.ctx)
+        return self._keep(clean.clean_customers(self.raw_customers, self.ctx))
 
     @cached_property
     def daily_customers(self) -> DataFrame:
         """Clean customers per delivery date: one record per id and date (merge inputs)."""
-        return clean.clean_customers(self.raw_customers, self.ctx, per_snapshot=True)
+        return self._keep(clean.clean_customers(self.raw_customers, self.ctx, per_snapshot=True))
 
     def silver_customers_on(self, day: dt.date) -> DataFrame:
         landed = self.raw_customers.where(F.col("_ingestion_date") == F.lit(day))
@@ -135,7 +173,7 @@ class Lake:
 
     @cached_property
     def silver_products(self) -> DataFrame:
-        return clean.clean_products(self.raw_products)
+        return self._keep(clean.clean_products(self.raw_products))
 
     # Modelled layer ----------------------------------------------------------
     @cached_property
@@ -160,11 +198,11 @@ class Lake:
     @cached_property
     def dim_customer(self) -> DataFrame:
         """The customer dimension after every CRM delivery."""
-        return scd2.rebuild_history(self.history_input(), self.ctx)
+        return self._keep(scd2.rebuild_history(self.history_input(), self.ctx))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return product_dimension(self.silver_products)
+        return self._keep(product_dimension(self.silver_products))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -172,8 +210,10 @@ class Lake:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return facts.build_fact(self.silver_orders, self.dim_customer, self.dim_product, self.ctx)
+        return self._keep(facts.build_fact(self.silver_orders, self.dim_customer, self.dim_product, self.ctx))
 
     @cached_property
     def fact_sales_as_of(self) -> DataFrame:
-        return facts.build_fact(self.silver_orders, self.dim_customer, self.dim_product, self.ctx, as_of=True)
+        return self._keep(
+            facts.build_fact(self.silver_orders, self.dim_customer, self.dim_product, self.ctx, as_of=True)
+        )

@@ -4,7 +4,9 @@ Every function takes a Spark session and ``root``, the folder holding the
 raw feeds (``order_rows``, ``legacy_order_rows``, ``crm_customers``,
 ``product_catalog``), and returns the result as a DataFrame over the whole
 input. Run parameters that a scheduler would pass (a delivery day, a cutoff)
-default to values read from the data, so each call is reproducible.
+default to values read from the data, so each call is reproducible. Calls in
+one Spark application share one materialised model per feed folder
+(:meth:`Lake.open`).
 """
 
 from __future__ import annotations
@@ -27,12 +29,12 @@ from ledgerlake.schemas import ORDER_FIELDS, SILVER_CUSTOMER_COLUMNS
 
 def land_orders(spark: SparkSession, root: str) -> DataFrame:
     """Valid order rows with lineage and row hash, as the raw orders table holds them."""
-    return Lake(spark, root).raw_orders.select(*ORDER_FIELDS, *_order_lineage())
+    return Lake.open(spark, root).raw_orders.select(*ORDER_FIELDS, *_order_lineage())
 
 
 def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
     """The dead-letter rows of order landing, each with the first rule it failed."""
-    return Lake(spark, root).rejected_orders.select(*ORDER_FIELDS, *_order_lineage(), "reason")
+    return Lake.open(spark, root).rejected_orders.select(*ORDER_FIELDS, *_order_lineage(), "reason")
 
 
 def _order_lineage() -> list[str]:
@@ -40,53 +42,53 @@ def _order_lineage() -> list[str]:
 
 
 def land_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).raw_customers
+    return Lake.open(spark, root).raw_customers
 
 
 def land_products(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).raw_products
+    return Lake.open(spark, root).raw_products
 
 
 def raw_orders_gate(spark: SparkSession, root: str) -> DataFrame:
-    return quality.raw_orders_gate(Lake(spark, root).raw_orders)
+    return quality.raw_orders_gate(Lake.open(spark, root).raw_orders)
 
 
 def strict_order_validation(spark: SparkSession, root: str) -> DataFrame:
-    return audits.strict_order_validation(Lake(spark, root).order_rows)
+    return audits.strict_order_validation(Lake.open(spark, root).order_rows)
 
 
 def align_legacy_orders(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).all_order_rows
+    return Lake.open(spark, root).all_order_rows
 
 
 def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return audits.delivery_manifest(Lake(spark, root).tagged_orders)
+    return audits.delivery_manifest(Lake.open(spark, root).tagged_orders)
 
 
 def reject_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return audits.reject_reasons(Lake(spark, root).rejected_orders)
+    return audits.reject_reasons(Lake.open(spark, root).rejected_orders)
 
 
 def daily_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return audits.daily_quality_report(lake.tagged_orders, lake.silver_products)
 
 
 def late_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return audits.late_order_arrivals(Lake(spark, root).raw_orders)
+    return audits.late_order_arrivals(Lake.open(spark, root).raw_orders)
 
 
 def order_corrections(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return audits.order_corrections(lake.raw_orders, lake.silver_orders)
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return audits.status_transitions(Lake(spark, root).raw_orders)
+    return audits.status_transitions(Lake.open(spark, root).raw_orders)
 
 
 def discount_rates(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     spellings = lake.order_rows.select("discount_pct").unionByName(
         align_legacy(lake.legacy_order_rows).select("discount_pct")
     )
@@ -94,18 +96,18 @@ def discount_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_values(spark: SparkSession, root: str) -> DataFrame:
-    return audits.status_values(Lake(spark, root).order_rows)
+    return audits.status_values(Lake.open(spark, root).order_rows)
 
 
 # Clean layer -------------------------------------------------------------------------
 
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).silver_orders
+    return Lake.open(spark, root).silver_orders
 
 
 def silver_orders_full_history(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).silver_orders_full_history
+    return Lake.open(spark, root).silver_orders_full_history
 
 
 def last_delivery_day(lake: Lake) -> dt.date:
@@ -114,7 +116,7 @@ def last_delivery_day(lake: Lake) -> dt.date:
 
 def silver_orders_incremental(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Clean orders after merging delivery day ``day`` (default: the last one) into the table of earlier days."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     day = day or last_delivery_day(lake)
     raw = lake.raw_orders
     existing = clean.clean_orders(raw.where(F.col("_ingestion_date") < F.lit(day)), lake.ctx)
@@ -124,7 +126,7 @@ def silver_orders_incremental(spark: SparkSession, root: str, day: dt.date | Non
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).silver_customers
+    return Lake.open(spark, root).silver_customers
 
 
 def last_full_delivery(lake: Lake) -> dt.date:
@@ -134,13 +136,13 @@ def last_full_delivery(lake: Lake) -> dt.date:
 
 def silver_customers_daily(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Clean customers of one delivery date (default: the last full delivery)."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return lake.silver_customers_on(day or last_full_delivery(lake))
 
 
 def silver_customers_upsert(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Clean customer table after merging delivery ``day`` (default: the last one) into earlier ones."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     day = day or lake.crm_customers.agg(F.max("snapshot_date").alias("d")).first()["d"]
     raw = lake.raw_customers
     existing = clean.clean_customers(raw.where(F.col("_ingestion_date") < F.lit(day)), lake.ctx)
@@ -157,15 +159,15 @@ def silver_customers_upsert(spark: SparkSession, root: str, day: dt.date | None
 
 
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).silver_products
+    return Lake.open(spark, root).silver_products
 
 
 def email_format_flag(spark: SparkSession, root: str) -> DataFrame:
-    return audits.email_format_flag(Lake(spark, root).silver_customers)
+    return audits.email_format_flag(Lake.open(spark, root).silver_customers)
 
 
 def crm_full_delivery_diff(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     b = lake.crm_customers.where(F.col("delivery") == "full").agg(
         F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi")
     ).first()
@@ -176,12 +178,12 @@ def crm_full_delivery_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer_initial(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).dim_customer_initial
+    return Lake.open(spark, root).dim_customer_initial
 
 
 def dim_customer_merge(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """The first-load dimension merged with one later delivery (default: the next delivery date)."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     first = lake.first_full_delivery
     if day is None:
         day = (
@@ -194,30 +196,30 @@ def dim_customer_merge(spark: SparkSession, root: str, day: dt.date | None = Non
 
 
 def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).dim_customer
+    return Lake.open(spark, root).dim_customer
 
 
 def dim_customer_name_corrections(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return scd2.rebuild_history(lake.history_input(), lake.ctx, overwrite_names=True)
 
 
 def dim_customer_expire_missing(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return scd2.rebuild_history(lake.history_input(), lake.ctx, expire_missing=True)
 
 
 def scd2_change_profile(spark: SparkSession, root: str) -> DataFrame:
-    return scd2.change_profile(Lake(spark, root).history_input())
+    return scd2.change_profile(Lake.open(spark, root).history_input())
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).dim_product
+    return Lake.open(spark, root).dim_product
 
 
 def dim_product_merge(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Product dimension of extracts before ``cutoff`` (default: the last extract) updated from all extracts."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     cutoff = cutoff or lake.product_catalog.agg(F.max("extracted_at").alias("c")).first()["c"]
     older = lake.raw_products.where(F.col("extracted_at") < F.lit(cutoff))
     existing = product_dimension(clean.clean_products(older))
@@ -225,15 +227,15 @@ def dim_product_merge(spark: SparkSession, root: str, cutoff: dt.datetime | None
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).dim_date
+    return Lake.open(spark, root).dim_date
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).fact_sales
+    return Lake.open(spark, root).fact_sales
 
 
 def fact_sales_as_of(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).fact_sales_as_of
+    return Lake.open(spark, root).fact_sales_as_of
 
 
 def fact_sales_incremental(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
@@ -242,7 +244,7 @@ def fact_sales_incremental(spark: SparkSession, root: str, day: dt.date | None =
     Only months that held or now hold an order delivered that day, or hold
     orders of a customer or product whose key changed, are rebuilt.
     """
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     day = day or last_delivery_day(lake)
     before = _lake_as_of(lake, day, inclusive=False)
     now = _lake_as_of(lake, day, inclusive=True)
@@ -276,18 +278,18 @@ def _lake_as_of(lake: Lake, day: dt.date, inclusive: bool) -> dict[str, DataFram
 
 
 def warehouse_export(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return export_fact_rows(lake.fact_sales)
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return audits.constraint_violations(lake.fact_sales, lake.dim_customer, lake.dim_product, lake.dim_date)
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Row counts read, written and rejected at each stage, computed in one job over a union."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
 
     def side(stage: str, df: DataFrame, read: int, written: int, rejected: Column | int = 0) -> DataFrame:
         rej = rejected if isinstance(rejected, Column) else F.lit(rejected)
@@ -327,100 +329,100 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_sales(Lake(spark, root).fact_sales)
+    return reports.daily_sales(Lake.open(spark, root).fact_sales)
 
 
 def weekly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.weekly_sales(Lake(spark, root).fact_sales)
+    return reports.weekly_sales(Lake.open(spark, root).fact_sales)
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_sales(Lake(spark, root).fact_sales)
+    return reports.monthly_sales(Lake.open(spark, root).fact_sales)
 
 
 def history_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.history_monthly_sales(Lake(spark, root).silver_orders_full_history)
+    return reports.history_monthly_sales(Lake.open(spark, root).silver_orders_full_history)
 
 
 def status_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.status_mix_monthly(Lake(spark, root).fact_sales)
+    return reports.status_mix_monthly(Lake.open(spark, root).fact_sales)
 
 
 def weekend_sales(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.weekend_sales(lake.fact_sales, lake.dim_date)
 
 
 def quarterly_growth(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quarterly_growth(Lake(spark, root).fact_sales)
+    return reports.quarterly_growth(Lake.open(spark, root).fact_sales)
 
 
 def discount_depth(spark: SparkSession, root: str) -> DataFrame:
-    return reports.discount_depth(Lake(spark, root).fact_sales)
+    return reports.discount_depth(Lake.open(spark, root).fact_sales)
 
 
 def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.top_customers(lake.fact_sales, lake.dim_customer, k)
 
 
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.product_performance(lake.fact_sales, lake.dim_product)
 
 
 def monthly_retention(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.monthly_retention(lake.fact_sales, lake.dim_customer)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.cohort_retention(lake.fact_sales, lake.dim_customer)
 
 
 def new_buyers_monthly(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.new_buyers_monthly(lake.fact_sales, lake.dim_customer)
 
 
 def order_value_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.order_value_by_segment(lake.fact_sales, lake.dim_customer)
 
 
 def lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.lifetime_value(lake.fact_sales, lake.dim_customer)
 
 
 def segment_sales_as_of(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.segment_sales_as_of(lake.fact_sales, lake.fact_sales_as_of, lake.dim_customer)
 
 
 def sales_by_country_month(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.sales_by_country_month(lake.fact_sales_as_of, lake.dim_customer)
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.repeat_purchase_rate(lake.fact_sales, lake.dim_customer)
 
 
 def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.customer_concentration(lake.fact_sales, lake.dim_customer)
 
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.customer_order_summary(lake.fact_sales, lake.dim_customer)
 
 
 def guest_share_daily(spark: SparkSession, root: str) -> DataFrame:
-    return reports.guest_share_daily(_fact_with_ids(Lake(spark, root)))
+    return reports.guest_share_daily(_fact_with_ids(Lake.open(spark, root)))
 
 
 def _fact_with_ids(lake: Lake) -> DataFrame:
@@ -429,46 +431,46 @@ def _fact_with_ids(lake: Lake) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
-    return reports.segment_migration(Lake(spark, root).dim_customer)
+    return reports.segment_migration(Lake.open(spark, root).dim_customer)
 
 
 def customer_moves(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_moves(Lake(spark, root).dim_customer)
+    return reports.customer_moves(Lake.open(spark, root).dim_customer)
 
 
 def category_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.category_monthly_sales(lake.fact_sales, lake.dim_product)
 
 
 def brand_margin(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.brand_margin(lake.fact_sales, lake.dim_product)
 
 
 def inactive_product_sales(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.inactive_product_sales(lake.fact_sales, lake.dim_product, lake.silver_products)
 
 
 def unknown_product_orders(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.unknown_product_orders(lake.silver_orders, lake.silver_products)
 
 
 def price_deviation(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return audits.price_deviation(lake.silver_orders, lake.product_catalog)
 
 
 def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_daily_buyers(_fact_with_ids(Lake(spark, root)))
+    return reports.approx_daily_buyers(_fact_with_ids(Lake.open(spark, root)))
 
 
 def approx_product_reach(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_product_reach(_fact_with_ids(Lake(spark, root)))
+    return reports.approx_product_reach(_fact_with_ids(Lake.open(spark, root)))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return reports.approx_order_value_quantiles(lake.fact_sales, lake.dim_customer)

@@ -105,10 +105,11 @@ def test_plans_have_no_python_and_no_global_window(spark, data_dir):
         lines = plan.splitlines()
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
-                # Only the per-partition offsets of dense key numbering (one row per partition)
-                # or a top-k result may meet in one task.
+                # Only the per-partition offsets of dense key numbering (one row per partition),
+                # Spark's fixed-size runtime bloom filters, or a top-k result may meet in one task.
                 below = " ".join(lines[i + 1 : i + 4])
-                assert "_key_pid" in below or "TakeOrderedAndProject" in below or name == "top_customers", (name, line)
+                bounded = ("_key_pid" in below or "bloom_filter_agg" in below or "TakeOrderedAndProject" in below)
+                assert bounded or name == "top_customers", (name, line)
 
 
 def test_single_delivery_read_prunes_partitions(spark, scratch):
