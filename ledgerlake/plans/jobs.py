@@ -22,7 +22,7 @@ it never overwrites what it reads.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -458,3 +458,52 @@ def nightly_run(
     lake.table(spark, "reports/daily_sales").commit(daily, props={"run_date": run_date.isoformat()})
     report["daily_sales"] = {"rows": lake.table(spark, "reports/daily_sales").read().count()}
     return report
+
+
+def finished_days(spark: SparkSession, lake: LakePaths) -> set[dt.date]:
+    done = read_or_none(spark, lake.path("runs", "finished"))
+    return set() if done is None else {r[0] for r in done.select("run_date").distinct().collect()}
+
+
+def backfill(
+    spark: SparkSession,
+    lake: LakePaths,
+    days: Sequence[dt.date],
+    order_files_of: Callable[[dt.date], Sequence[str]],
+    customers_of: Callable[[dt.date], DataFrame | None],
+    catalog_of: Callable[[dt.date], DataFrame],
+    ctx: RunContext,
+) -> list[dt.date]:
+    """Replay the nightly run for each day in order; returns the days run by this call.
+
+    Each finished day is recorded under ``runs/finished``; a stopped
+    backfill resumes at the first unfinished day, and a day whose gate fails
+    raises there, leaving the following days unrun. ``order_files_of``,
+    ``customers_of`` and ``catalog_of`` give a day's delivered order files,
+    CRM rows (with snapshot_date, delivery, fetched_at) and catalog extract.
+    """
+    done = finished_days(spark, lake)
+    ran = []
+    for day in sorted(days):
+        if day in done:
+            continue
+        files = list(order_files_of(day))
+        if files:
+            land_order_files(spark, files, lake)
+        crm = customers_of(day)
+        if crm is not None:
+            land_customer_rows(crm, lake)
+        land_products(catalog_of(day), lake)
+        gate_raw_orders(spark, lake)
+        merge_silver_orders(spark, lake, day, ctx)
+        rebuild_silver_products(spark, lake)
+        if crm is not None:
+            upsert_silver_customers(spark, lake, day, ctx)
+            merge_customer_dimension(spark, lake, day, ctx)
+        rebuild_product_dimension(spark, lake)
+        if lake.table(spark, "gold/dim_customer").exists():
+            rebuild_fact(spark, lake, ctx)
+        marker = spark.createDataFrame([(day, ctx.run_ts)], "run_date date, finished_at timestamp")
+        overwrite_partitions(marker, lake.path("runs", "finished"), ["run_date"])
+        ran.append(day)
+    return ran

@@ -6,9 +6,11 @@ import datetime as dt
 import json
 import os
 
+
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import clean
+from ledgerlake.operators import clean, facts
+from ledgerlake.operators.dimensions import product_dimension
 from ledgerlake.plans import jobs
 from ledgerlake.session import RunContext
 from ledgerlake.sources.deliveries import corrupt_records, read_order_csv
@@ -147,3 +149,38 @@ def test_customers_and_dimension_jobs(spark, scratch):
     rows = sorted((r["customer_key"], r["customer_id"], r["version"], r["is_current"]) for r in dim.collect())
     assert rows == [(1, "A", 1, False), (2, "B", 1, True), (3, "C", 1, True), (4, "D", 1, True), (5, "A", 2, True)]
     assert dim.where("customer_id = 'A' AND version = 2").first()["city"] == "Bergen"
+
+
+def test_backfill_resumes_and_matches_rebuild(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    lake = jobs.LakePaths(os.path.join(scratch, "lake"))
+    days = [dt.date(2024, 2, 1), dt.date(2024, 2, 2)]
+    write_delivery(landing, DAY1_FILE, day1_rows())
+    write_delivery(landing, DAY2_FILE, [order("ORD-1", date="2024-02-01 09:00:00", qty="3"), order("ORD-5")])
+    files = {days[0]: [os.path.join(landing, DAY1_FILE)], days[1]: [os.path.join(landing, DAY2_FILE)]}
+    # Made-up CRM and catalog rows.
+    crm = spark.createDataFrame(
+        [("CUST-1", "Ann", "Lee", "ann@x.example", "Gold", None, "Oslo", "Norway", "2020-01-01", "2024-01-01T00:00:00",
+          days[0], "full", dt.datetime(2024, 2, 1, 1, 0))],
+        "customer_id string, first_name string, last_name string, email string, segment string, street string, city string, "
+        "country string, registration_date string, last_updated string, snapshot_date date, delivery string, fetched_at timestamp",
+    )
+    catalog = spark.createDataFrame(
+        [("PROD-1", "Kettle", "Home", "Acme", "10.00", "6.00", True, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1))],
+        "product_id string, product_name string, category string, brand string, list_price string, cost_price string, "
+        "is_active boolean, created_at timestamp, updated_at timestamp, extracted_at timestamp",
+    ).withColumns({"list_price": F.col("list_price").cast("decimal(10,2)"), "cost_price": F.col("cost_price").cast("decimal(10,2)")})
+    # The delivery times come from the files; set them to the delivery log.
+    for d, name in zip(days, (DAY1_FILE, DAY2_FILE)):
+        t = dt.datetime(d.year, d.month, d.day, 0, 30, tzinfo=dt.timezone.utc).timestamp()
+        os.utime(os.path.join(landing, name), (t, t))
+    args = (lambda d: files[d], lambda d: crm if d == days[0] else None, lambda d: catalog, CTX)
+    assert jobs.backfill(spark, lake, days[:1], *args) == days[:1]
+    assert jobs.backfill(spark, lake, days, *args) == days[1:]
+    assert jobs.backfill(spark, lake, days, *args) == []
+    fact = jobs.LakePaths.table(lake, spark, "gold/fact_sales").read()
+    silver = clean.clean_orders(jobs.read_raw_orders(spark, lake), CTX)
+    dim_c = jobs.LakePaths.table(lake, spark, "gold/dim_customer").read()
+    want = facts.build_fact(silver, dim_c, product_dimension(clean.clean_products(spark.read.parquet(lake.raw_products))), CTX)
+    assert sorted(map(tuple, fact.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert fact.where("order_id = 'ORD-1'").first()["quantity"] == 3
