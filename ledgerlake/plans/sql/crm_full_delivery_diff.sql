@@ -1,4 +1,5 @@
 -- crm_full_delivery_diff: DuckDB statement of the result, over the feed tables as views.
+SET TimeZone = 'UTC';
 WITH cust_landed AS (
   SELECT customer_id, first_name, last_name, email, segment, street, city, country,
          CASE WHEN regexp_full_match(registration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(registration_date, '%Y-%m-%d') AS DATE) END AS registration_date,

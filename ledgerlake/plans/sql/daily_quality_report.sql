@@ -1,4 +1,5 @@
 -- daily_quality_report: DuckDB statement of the result, over the feed tables as views.
+SET TimeZone = 'UTC';
 WITH silver_products AS (
   SELECT trim(product_id) AS product_id, product_name, category, brand, list_price, cost_price, is_active, created_at, updated_at, extracted_at
   FROM product_catalog
