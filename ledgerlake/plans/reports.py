@@ -216,9 +216,9 @@ def monthly_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("again").isNotNull()).alias("retained")
     )
     bounds = bm.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = bounds.select(
-        F.explode(F.sequence("lo", F.add_months("hi", -1), F.expr("interval 1 month"))).alias("month")
-    ).where(F.col("month").isNotNull())
+    last = F.add_months("hi", -1)
+    span = F.when(F.col("lo") <= last, F.sequence("lo", last, F.expr("interval 1 month")))
+    months = bounds.select(F.explode(span).alias("month"))
     j = months.join(per_month, "month", "left")
     buyers = F.coalesce(F.col("buyers"), F.lit(0)).cast("bigint")
     retained = F.coalesce(F.col("retained"), F.lit(0)).cast("bigint")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import facts, keys
 from ledgerlake.operators.dimensions import date_dimension, insert_missing_dates
-from ledgerlake.plans import export, queries
+from ledgerlake.plans import export, queries, reports
 from ledgerlake.plans.lake import Lake
 
 
@@ -123,3 +124,25 @@ def test_single_delivery_read_prunes_partitions(spark, scratch):
     jobs.land_customer_rows(df, lake)
     plan = jobs.raw_customers_on(spark, lake, dt.date(2024, 1, 2))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_ingestion_date" in plan
+
+
+def _tiny_fact(spark, rows):
+    """A few made-up fact rows: (order_id, customer_key, order_date, net)."""
+    df = spark.createDataFrame(
+        [(o, k, d, Decimal(n)) for o, k, d, n in rows],
+        "order_id string, customer_key bigint, order_date timestamp, net_amount decimal(28,6)",
+    )
+    return df.withColumns({"quantity": F.lit(1), "order_year": F.year("order_date"), "order_month": F.month("order_date")})
+
+
+def test_retention_edges(spark):
+    dim = spark.createDataFrame([(1, "A"), (2, "B")], "customer_key bigint, customer_id string")
+    one_month = _tiny_fact(spark, [("O1", 1, dt.datetime(2024, 1, 5), "10"), ("O2", -1, dt.datetime(2024, 1, 6), "5")])
+    assert reports.monthly_retention(one_month, dim).count() == 0
+    gap = _tiny_fact(spark, [("O1", 1, dt.datetime(2024, 1, 5), "10"), ("O2", 1, dt.datetime(2024, 2, 1), "1"),
+                             ("O3", 2, dt.datetime(2024, 4, 1), "2")])
+    got = {(r["order_year"], r["order_month"]): (r["buyers"], r["retained"], r["retention_rate"])
+           for r in reports.monthly_retention(gap, dim).collect()}
+    assert got == {(2024, 1): (1, 1, 1.0), (2024, 2): (1, 0, 0.0), (2024, 3): (0, 0, None)}
+    cohorts = {(r["cohort_month"], r["months_since"]): r["active"] for r in reports.cohort_retention(gap, dim).collect()}
+    assert cohorts == {(dt.date(2024, 1, 1), 0): 1, (dt.date(2024, 1, 1), 1): 1, (dt.date(2024, 4, 1), 0): 1}
