@@ -32,6 +32,11 @@ def land_orders(spark: SparkSession, root: str) -> DataFrame:
     return Lake.open(spark, root).raw_orders.select(*ORDER_FIELDS, *_order_lineage())
 
 
+def validation_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row: order rows read, valid and rejected, with their percentages (NULL on empty input)."""
+    return quality.validation_profile(Lake.open(spark, root).tagged_orders)
+
+
 def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
     """The dead-letter rows of order landing, each with the first rule it failed."""
     return Lake.open(spark, root).rejected_orders.select(*ORDER_FIELDS, *_order_lineage(), "reason")
@@ -282,6 +287,17 @@ def warehouse_export(spark: SparkSession, root: str) -> DataFrame:
     return export_fact_rows(lake.fact_sales)
 
 
+def fact_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row on the built fact: rows, rows with an unknown customer or product key, rows without a date key."""
+    fact = Lake.open(spark, root).fact_sales
+    return fact.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("customer_key") == -1).alias("unknown_customer_rows"),
+        F.count_if(F.col("product_key") == -1).alias("unknown_product_rows"),
+        F.count_if(F.col("date_key").isNull()).alias("undated_rows"),
+    )
+
+
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
     return audits.constraint_violations(lake.fact_sales, lake.dim_customer, lake.dim_product, lake.dim_date)
