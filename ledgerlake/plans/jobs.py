@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import clean, facts, lineage, quality, scd2
 from ledgerlake.operators.clean import latest_per_key
-from ledgerlake.operators.dimensions import date_dimension, product_dimension
-from ledgerlake.operators.upsert import upsert_latest
+from ledgerlake.operators.dimensions import date_dimension, merge_product_dimension, product_dimension
+from ledgerlake.operators.upsert import refresh_fact, upsert_latest
 from ledgerlake.plans import reports
 from ledgerlake.plans.export import export_dim_customer, export_dim_product, export_fact_rows, write_warehouse
 from ledgerlake.schemas import CORRUPT_RECORD_COLUMN, ORDER_FIELDS, SILVER_CUSTOMER_COLUMNS
@@ -386,6 +386,57 @@ def rebuild_product_dimension(spark: SparkSession, lake: LakePaths) -> int:
     return table.read().count()
 
 
+def merge_product_dimension_job(spark: SparkSession, lake: LakePaths) -> dict[str, int]:
+    """Type-1 update of the product dimension from the clean products, keeping every existing key.
+
+    Reads the current snapshot and commits a new one; new products are
+    numbered after the largest existing key.
+    """
+    table = lake.table(spark, "gold/dim_product")
+    incoming = lake.table(spark, "silver/products").read()
+    if not table.exists():
+        table.commit(product_dimension(incoming))
+    else:
+        table.commit(merge_product_dimension(table.read(), incoming))
+    return {"rows": table.read().count()}
+
+
+def refresh_fact_months(
+    spark: SparkSession,
+    lake: LakePaths,
+    day: dt.date,
+    ctx: RunContext,
+    dim_customer_before: DataFrame,
+    dim_product_before: DataFrame,
+) -> dict[str, int]:
+    """Rebuild only the fact months touched by the orders landed on ``day`` or by re-keyed customers and products.
+
+    ``dim_customer_before`` and ``dim_product_before`` are the dimension
+    snapshots the current fact was built with (snapshot folders are never
+    removed, so they stay readable after the dimensions are merged).
+    """
+    table = lake.table(spark, "gold/fact_sales")
+    silver = lake.table(spark, "silver/orders").read()
+    dim_c = lake.table(spark, "gold/dim_customer").read()
+    dim_p = lake.table(spark, "gold/dim_product").read()
+    if not table.exists():
+        return rebuild_fact(spark, lake, ctx)
+    touched = read_raw_orders(spark, lake).where(F.col("_ingestion_date") == F.lit(day)).select(
+        F.trim("order_id").alias("order_id")
+    )
+    refreshed, months = refresh_fact(
+        table.read(), silver, dim_customer_before, dim_c, dim_product_before, dim_p, touched, ctx
+    )
+    months = months.checkpoint()
+    flag = F.broadcast(months.select(*[F.col(c).alias("_m_" + c) for c in MONTH]))
+    on = F.col("order_year").eqNullSafe(F.col("_m_order_year")) & F.col("order_month").eqNullSafe(
+        F.col("_m_order_month")
+    )
+    rebuilt_months = refreshed.join(flag, on, "left_semi")
+    table.commit(rebuilt_months, replace=months, props={"day": day.isoformat(), "batch_id": ctx.batch_id})
+    return {"months": months.count(), "rows": table.read().count()}
+
+
 def rebuild_fact(spark: SparkSession, lake: LakePaths, ctx: RunContext) -> dict[str, int]:
     """Full rebuild of the sales fact from the current clean orders and dimensions."""
     fact = facts.build_fact(

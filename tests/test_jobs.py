@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 import json
 import os
 
@@ -184,3 +185,51 @@ def test_backfill_resumes_and_matches_rebuild(spark, scratch):
     want = facts.build_fact(silver, dim_c, product_dimension(clean.clean_products(spark.read.parquet(lake.raw_products))), CTX)
     assert sorted(map(tuple, fact.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert fact.where("order_id = 'ORD-1'").first()["quantity"] == 3
+
+
+def test_month_scoped_fact_refresh_and_stable_product_keys(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    lake = jobs.LakePaths(os.path.join(scratch, "lake"))
+    write_delivery(landing, DAY1_FILE, day1_rows())
+    jobs.land_order_files(spark, os.path.join(landing, DAY1_FILE), lake, deliveries(spark))
+    # Made-up CRM and catalog rows.
+    crm = spark.createDataFrame(
+        [("CUST-1", "Ann", "Lee", "ann@x.example", "Gold", None, "Oslo", "Norway", "2020-01-01", "2024-01-01T00:00:00",
+          dt.date(2024, 2, 1), "full", dt.datetime(2024, 2, 1, 1, 0))],
+        "customer_id string, first_name string, last_name string, email string, segment string, street string, city string, "
+        "country string, registration_date string, last_updated string, snapshot_date date, delivery string, fetched_at timestamp",
+    )
+    cat_schema = ("product_id string, product_name string, category string, brand string, list_price decimal(10,2), "
+                  "cost_price decimal(10,2), is_active boolean, created_at timestamp, updated_at timestamp, extracted_at timestamp")
+    def product(pid, when):
+        return (pid, "Kettle", "Home", "Acme", Decimal("10.00"), Decimal("6.00"), True, when, when, when)
+
+    jobs.land_customer_rows(crm, lake)
+    jobs.land_products(spark.createDataFrame([product("PROD-2", dt.datetime(2024, 1, 1))], cat_schema), lake)
+    jobs.merge_silver_orders(spark, lake, dt.date(2024, 2, 1), CTX)
+    jobs.rebuild_silver_products(spark, lake)
+    jobs.merge_customer_dimension(spark, lake, dt.date(2024, 2, 1), CTX)
+    jobs.merge_product_dimension_job(spark, lake)
+    jobs.rebuild_fact(spark, lake, CTX)
+    dim_c_before = jobs.LakePaths.table(lake, spark, "gold/dim_customer").read()
+    dim_p_before = jobs.LakePaths.table(lake, spark, "gold/dim_product").read()
+
+    # Day 2: ORD-1 moves to February; PROD-1 joins the catalog and is numbered after PROD-2.
+    write_delivery(landing, DAY2_FILE, [order("ORD-1", date="2024-02-01 09:00:00", qty="3"), order("ORD-5")])
+    jobs.land_order_files(spark, os.path.join(landing, DAY2_FILE), lake, deliveries(spark))
+    jobs.land_products(spark.createDataFrame(
+        [product("PROD-2", dt.datetime(2024, 1, 1)), product("PROD-1", dt.datetime(2024, 2, 1))], cat_schema), lake)
+    jobs.merge_silver_orders(spark, lake, dt.date(2024, 2, 2), CTX)
+    jobs.rebuild_silver_products(spark, lake)
+    jobs.merge_product_dimension_job(spark, lake)
+    keys = {r["product_id"]: r["product_key"] for r in jobs.LakePaths.table(lake, spark, "gold/dim_product").read().collect()}
+    assert keys == {"PROD-2": 1, "PROD-1": 2}
+    out = jobs.refresh_fact_months(spark, lake, dt.date(2024, 2, 2), CTX, dim_c_before, dim_p_before)
+    fact = jobs.LakePaths.table(lake, spark, "gold/fact_sales").read()
+    want = facts.build_fact(
+        jobs.LakePaths.table(lake, spark, "silver/orders").read(),
+        jobs.LakePaths.table(lake, spark, "gold/dim_customer").read(),
+        jobs.LakePaths.table(lake, spark, "gold/dim_product").read(), CTX,
+    )
+    assert sorted(map(tuple, fact.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert out["months"] >= 2
