@@ -156,7 +156,7 @@ class Lake:
     def silver_orders_full_history(self) -> DataFrame:
         stamped = lineage.stamp_order_rows(self.all_order_rows)
         valid = quality.with_order_reason(stamped).where(F.col("reason").isNull()).drop("reason")
-        return clean.clean_orders(valid, self.ctx)
+        return self._keep(clean.clean_orders(valid, self.ctx))
 
     @cached_property
     def silver_customers(self) -> DataFrame:
