@@ -43,8 +43,8 @@ def type_order_rows(landed: DataFrame) -> DataFrame:
     """Trim keys, parse types, normalise status and derive amounts and date parts.
 
     Parsing and arithmetic are two projections: the parsed values are
-    referenced several times, and Catalyst keeps a costly expression in its
-    own projection rather than copying it into every reference.
+    used several times, and Catalyst keeps a costly expression in its
+    own projection rather than copying it into every use.
     """
     parsed = landed.select(
         F.trim("order_id").alias("order_id"),

@@ -1,4 +1,4 @@
-"""Column contracts of the raw feeds and of every layer's tables."""
+"""Column layouts of the raw feeds and of every layer's tables."""
 
 from __future__ import annotations
 
