@@ -47,6 +47,8 @@ RAW_ORDER_COLUMNS = [
     *ORDER_FIELDS, "_source_system", "_ingested_at", "_ingestion_date", "_file_name", "_batch_id", "_row_hash",
 ]
 CORRUPT_REASON = "corrupt_record"
+# The delivery log has one row per delivered file; below this size it is broadcast to the parsed rows.
+DELIVERY_LOG_BROADCAST_MAX_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,9 @@ def tag_order_records(parsed: DataFrame, deliveries: DataFrame | None = None) ->
     delivery log; without it a file's modification time is its landing time.
     """
     if deliveries is not None:
-        log = F.broadcast(deliveries.select("file_name", F.col("delivered_at").alias("_logged_at")))
+        log = facts.bounded_broadcast(
+            deliveries.select("file_name", F.col("delivered_at").alias("_logged_at")), DELIVERY_LOG_BROADCAST_MAX_ROWS
+        )
         parsed = parsed.join(log, "file_name", "left")
         delivered = F.coalesce(F.col("_logged_at"), F.col("file_modified_at"))
     else:
