@@ -570,7 +570,7 @@ def inactive_product_sales(fact: DataFrame, dim_product: DataFrame, silver_produ
     inactive = dim_product.where(F.col("is_active") == F.lit(False)).select("product_key", "product_id", "product_name")
     updated = silver_products.select("product_id", "updated_at")
     prods = inactive.join(updated, "product_id", "left")
-    rows = fact.join(F.broadcast(prods.select("product_key", "updated_at")), "product_key")
+    rows = fact.join(bounded_broadcast(prods.select("product_key", "updated_at"), 2_000_000), "product_key")
     per = rows.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("net_amount").alias("net"),
