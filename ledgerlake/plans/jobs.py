@@ -488,10 +488,16 @@ def nightly_run(
     customer_deliveries: DataFrame | None = None,
     warehouse_path: str | None = None,
     warehouse_url: str | None = None,
+    stable_product_keys: bool = False,
+    month_scoped_fact: bool = False,
 ) -> dict[str, dict[str, int]]:
     """The scheduled run: land all feeds, gate, clean, merge dimensions, rebuild the fact, export, report.
 
-    A failed gate raises before anything downstream of landing runs.
+    A failed gate raises before anything downstream of landing runs. With
+    ``stable_product_keys`` existing product keys never change (new products
+    follow the largest key); with ``month_scoped_fact`` only the fact months
+    touched by the day's orders or by re-keyed customers and products are
+    rebuilt.
     """
     report: dict[str, dict[str, int]] = {}
     report["land_orders"] = land_order_files(spark, order_files, lake, order_deliveries)
@@ -499,14 +505,24 @@ def nightly_run(
         report["land_customers"] = {"rows": land_customer_files(spark, customer_folder, lake, customer_deliveries)}
     report["land_products"] = {"rows": land_products(catalog, lake)}
     report["gate"] = gate_raw_orders(spark, lake)
+    fact_table = lake.table(spark, "gold/fact_sales")
+    before = None
+    if month_scoped_fact and fact_table.exists():
+        before = (lake.table(spark, "gold/dim_customer").read(), lake.table(spark, "gold/dim_product").read())
     report["silver_orders"] = merge_silver_orders(spark, lake, run_date, ctx)
     report["silver_products"] = {"rows": rebuild_silver_products(spark, lake)}
     has_crm = read_or_none(spark, lake.raw_customers)
     if has_crm is not None and has_crm.where(F.col("_ingestion_date") == F.lit(run_date)).limit(1).count():
         report["silver_customers"] = upsert_silver_customers(spark, lake, run_date, ctx)
         report["dim_customer"] = merge_customer_dimension(spark, lake, run_date, ctx)
-    report["dim_product"] = {"rows": rebuild_product_dimension(spark, lake)}
-    report["fact_sales"] = rebuild_fact(spark, lake, ctx)
+    if stable_product_keys:
+        report["dim_product"] = merge_product_dimension_job(spark, lake)
+    else:
+        report["dim_product"] = {"rows": rebuild_product_dimension(spark, lake)}
+    if before is not None:
+        report["fact_sales"] = refresh_fact_months(spark, lake, run_date, ctx, *before)
+    else:
+        report["fact_sales"] = rebuild_fact(spark, lake, ctx)
     if warehouse_path or warehouse_url:
         report["export"] = export_to_warehouse(spark, lake, url=warehouse_url, path=warehouse_path)
     daily = reports.daily_sales(lake.table(spark, "gold/fact_sales").read())

@@ -233,3 +233,33 @@ def test_month_scoped_fact_refresh_and_stable_product_keys(spark, scratch):
     )
     assert sorted(map(tuple, fact.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert out["months"] >= 2
+
+
+def test_nightly_run_with_stable_keys_and_month_scoped_fact(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    lake = jobs.LakePaths(os.path.join(scratch, "lake"))
+    crm_folder = os.path.join(scratch, "crm", "snapshot_date=2024-02-01")
+    os.makedirs(crm_folder)
+    with open(os.path.join(crm_folder, "part-0.json"), "w", encoding="utf-8") as f:
+        # A made-up CRM record.
+        f.write(json.dumps({"customer_id": "CUST-1", "first_name": "ann", "email": "ann@x.example", "segment": "Gold",
+                            "city": "oslo", "country": "norway"}) + "\n")
+    cat_schema = ("product_id string, product_name string, category string, brand string, list_price decimal(10,2), "
+                  "cost_price decimal(10,2), is_active boolean, created_at timestamp, updated_at timestamp, extracted_at timestamp")
+    t0 = dt.datetime(2024, 1, 1)
+    catalog = spark.createDataFrame([("PROD-1", "Kettle", "Home", "Acme", Decimal("10.00"), Decimal("6.00"), True, t0, t0, t0)], cat_schema)
+    write_delivery(landing, DAY1_FILE, day1_rows())
+    opts = dict(stable_product_keys=True, month_scoped_fact=True, order_deliveries=deliveries(spark))
+    jobs.nightly_run(spark, lake, dt.date(2024, 2, 1), [os.path.join(landing, DAY1_FILE)], os.path.join(scratch, "crm"),
+                     catalog, CTX, **opts)
+    write_delivery(landing, DAY2_FILE, [order("ORD-1", date="2024-02-01 09:00:00", qty="3"), order("ORD-5")])
+    report = jobs.nightly_run(spark, lake, dt.date(2024, 2, 2), [os.path.join(landing, DAY2_FILE)], None, catalog, CTX, **opts)
+    assert report["fact_sales"]["months"] >= 2
+    fact = jobs.LakePaths.table(lake, spark, "gold/fact_sales").read()
+    want = facts.build_fact(
+        jobs.LakePaths.table(lake, spark, "silver/orders").read(),
+        jobs.LakePaths.table(lake, spark, "gold/dim_customer").read(),
+        jobs.LakePaths.table(lake, spark, "gold/dim_product").read(), CTX,
+    )
+    assert sorted(map(tuple, fact.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert jobs.LakePaths.table(lake, spark, "reports/daily_sales").read().count() == 2
