@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe_codec, decontamination, exact_dedup, simhash, toxicity
+from ledgerlake.llm import bpe_codec, decontamination, exact_dedup, lm_scoring, simhash, toxicity
 from ledgerlake.llm.tables import read_table
 
 
@@ -43,3 +43,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them is held out of the model."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = lm_scoring.train(docs.where(~held_out))
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
