@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe_codec, decontamination, exact_dedup, lm_scoring, simhash, toxicity
-from ledgerlake.llm.tables import read_table
+from ledgerlake.llm import bpe_codec, decontamination, exact_dedup, lm_scoring, simhash, toxicity, warc
+from ledgerlake.llm.tables import read_table, work_folder
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +59,10 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the web archives written from the pages table."""
+    path = work_folder(spark, "archives")
+    warc.write_archive(read_table(spark, folder, "pages"), path)
+    return warc.read_archive(spark, path)
