@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe_codec, decontamination, exact_dedup, lm_scoring, simhash, toxicity, warc
+from ledgerlake.llm import bpe_codec, decontamination, exact_dedup, license_scan, lm_scoring, simhash, toxicity, warc
 from ledgerlake.llm.tables import read_table, work_folder
 
 
@@ -66,3 +66,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "archives")
     warc.write_archive(read_table(spark, folder, "pages"), path)
     return warc.read_archive(spark, path)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document."""
+    docs = read_table(spark, folder, "documents")
+    return license_scan.find_licenses(docs, license_scan.train(docs))
