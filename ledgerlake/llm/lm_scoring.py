@@ -36,7 +36,7 @@ OWN_CLASSES = 960
 ENDINGS = 61
 CLASSES = OWN_CLASSES + ENDINGS + 1
 ROUNDS = 30
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 200_000
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
