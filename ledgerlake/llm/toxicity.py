@@ -68,8 +68,8 @@ class ToxicityModel:
 class Training:
     """Settings of the fit; the two sample sizes bound what the driver receives."""
 
-    positives: int = 3000
-    unlabelled: int = 6000
+    positives: int = 2500
+    unlabelled: int = 5000
     least_documents: int = 5
     enrichment: float = 3.0
     steps: int = 200
@@ -104,8 +104,8 @@ class _Rows:
         return np.bincount(self.column, self.value * slope[self.row], self.shape[1])
 
 
-def fit(positive: list[set[str]], unlabelled: list[set[str]], prior: float, how: Training = Training()) -> ToxicityModel:
-    """Minimise the non-negative risk estimate over documents given as sets of words.
+def fit(positive: list[str], unlabelled: list[str], prior: float, how: Training = Training()) -> ToxicityModel:
+    """Minimise the non-negative risk estimate over documents given as their distinct words, separated by spaces.
 
     Features are those found in ``least_documents`` toxic texts and at least
     ``enrichment`` times as often there as in unlabelled ones. Without toxic or
@@ -117,15 +117,16 @@ def fit(positive: list[set[str]], unlabelled: list[set[str]], prior: float, how:
         return ToxicityModel({}, start)
     index: dict[str, int] = {}
     for words in positive:
-        for w in words:
+        for w in words.split():
             for f in features_of(w):
                 index.setdefault(f, len(index))
     held: dict[str, list[int]] = {}
 
-    def columns(words: set[str]) -> np.ndarray:
-        for w in words.difference(held):
+    def columns(doc: str) -> np.ndarray:
+        words = doc.split()
+        for w in set(words).difference(held):
             held[w] = [index[f] for f in features_of(w) if f in index]
-        return np.fromiter(chain.from_iterable(map(held.__getitem__, sorted(words))), np.int64)
+        return np.fromiter(chain.from_iterable(map(held.__getitem__, words)), np.int64)
 
     p, u = (_Rows([columns(d) for d in docs], max(len(index), 1)) for docs in (positive, unlabelled))
     in_p, in_u = p.documents_with(), u.documents_with()
@@ -152,7 +153,7 @@ def fit(positive: list[set[str]], unlabelled: list[set[str]], prior: float, how:
     return ToxicityModel({names[c]: float(w) for c, w in zip(told, weights)}, float(weights[-1]))
 
 
-def _word_sets(docs: DataFrame, ids: DataFrame) -> list[set[str]]:
+def _distinct_words(docs: DataFrame, ids: DataFrame) -> list[str]:
     """Distinct words of the chosen documents; only they and not the texts reach the driver."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,7 @@ def _word_sets(docs: DataFrame, ids: DataFrame) -> list[set[str]]:
             yield pa.RecordBatch.from_pydict({"words": pa.array(words, pa.string())})
 
     chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").mapInArrow(run, "words string")
-    return [set(r["words"].split()) for r in chosen.toLocalIterator()]
+    return [r["words"] for r in chosen.toLocalIterator()]
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, how: Training = Training()) -> ToxicityModel:
@@ -180,8 +181,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, how:
         return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
 
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    positive = _word_sets(docs, sample(labels.where("toxic = 1"), how.positives))
-    unlabelled = _word_sets(docs, sample(docs.where(usable), how.unlabelled))
+    positive = _distinct_words(docs, sample(labels.where("toxic = 1"), how.positives))
+    unlabelled = _distinct_words(docs, sample(docs.where(usable), how.unlabelled))
     return fit(positive, unlabelled, prior, how)
 
 
