@@ -15,7 +15,7 @@ PRODUCT_BROADCAST_MAX_ROWS = 2_000_000
 
 def tax_amount(net: Column) -> Column:
     """Tax on the exact net amount: decimal(28,6) x 0.08 gives decimal(31,8), unrounded."""
-    return net * F.lit(TAX_RATE).cast("decimal(3,2)")
+    return net * F.lit(TAX_RATE).cast("decimal(2,2)")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

@@ -250,11 +250,15 @@ def rebuild_history(
     recs = classify_deliveries(daily, expire_missing)
     span = Window.partitionBy("customer_id", "version")
     by_version = Window.partitionBy("customer_id").orderBy("version")
+    # Names change only where they differ with NULL as '', as in a merge of each date.
+    names = F.struct(*(F.coalesce(c, F.lit("")).alias(c) for c in ("first_name", "last_name", "full_name")))
+    before = F.lag(names).over(span.orderBy("snapshot_date"))
+    recs = recs.withColumn("_renamed_on", F.when(before.isNull() | (before != names), F.col("snapshot_date")))
     spans = recs.withColumns(
         {
             "_last_date": F.max("snapshot_date").over(span),
             "_last_names": F.max_by(
-                F.struct("first_name", "last_name", "full_name"), F.col("snapshot_date")
+                F.struct("first_name", "last_name", "full_name"), F.col("_renamed_on")
             ).over(span),
         }
     )

@@ -172,17 +172,18 @@ def crm_full_delivery_diff(first: DataFrame, last: DataFrame) -> DataFrame:
     )
 
 
-def load_reconciliation(parts: list[DataFrame]) -> DataFrame:
+def load_reconciliation(parts: list[DataFrame], stages: list[str]) -> DataFrame:
     """Stages with read, written and rejected counts; dropped = read - written - rejected.
 
     Each part tags rows with ``stage`` and 0/1 columns ``r`` (read), ``w``
     (written) and ``j`` (rejected); the union is summed per stage in one job.
-    Stages keep the order of their first part.
+    Every one of ``stages`` gets a row, in that order, also when nothing went through it.
     """
-    tagged = [p.withColumn("_i", F.lit(i)) for i, p in enumerate(parts)]
-    out = tagged[0]
-    for p in tagged[1:]:
+    spark = parts[0].sparkSession
+    out = spark.createDataFrame([(s, 0, 0, 0) for s in stages], "stage string, r int, w int, j int")
+    for p in parts:
         out = out.unionByName(p)
+    out = out.withColumn("_i", F.array_position(F.lit(stages), F.col("stage")))
     agg = out.groupBy("stage").agg(
         F.min("_i").alias("_i"), F.sum("r").alias("read"), F.sum("w").alias("written"), F.sum("j").alias("rejected")
     )

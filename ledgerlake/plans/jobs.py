@@ -191,12 +191,23 @@ def land_order_files(
     return write_landed(tag_order_records(parsed, deliveries), lake)
 
 
+def _as_landed(spark: SparkSession, lake: LakePaths, rows: DataFrame) -> DataFrame:
+    """Rows of each file's recorded landing only.
+
+    What a stopped run left, or an earlier upload of a file since replaced,
+    may lie in partitions of another date; it has no record and is passed over.
+    """
+    landed = spark.read.parquet(lake.raw_orders_landed).select("_file_name", F.col("delivered_at").alias("_ingested_at"))
+    return rows.join(landed, ["_file_name", "_ingested_at"], "left_semi")
+
+
 def read_raw_orders(spark: SparkSession, lake: LakePaths) -> DataFrame:
-    return spark.read.parquet(lake.raw_orders).select(*RAW_ORDER_COLUMNS)
+    return _as_landed(spark, lake, spark.read.parquet(lake.raw_orders)).select(*RAW_ORDER_COLUMNS)
 
 
 def read_rejected_orders(spark: SparkSession, lake: LakePaths) -> DataFrame:
-    return spark.read.parquet(lake.raw_orders_rejected).select(*RAW_ORDER_COLUMNS, "reason")
+    rejected = spark.read.parquet(lake.raw_orders_rejected)
+    return _as_landed(spark, lake, rejected).select(*RAW_ORDER_COLUMNS, "reason")
 
 
 def land_customer_files(
@@ -249,11 +260,42 @@ def gate_raw_orders(spark: SparkSession, lake: LakePaths) -> dict[str, int]:
 # Clean layer ---------------------------------------------------------------------------
 
 
+def pending_deliveries(spark: SparkSession, lake: LakePaths) -> DataFrame:
+    """Landed order deliveries (_file_name, delivered_at) that no finished run has carried into the fact yet.
+
+    A night without a run, or a run that stopped half-way, leaves its
+    deliveries pending for the next one, whatever their dates are.
+    """
+    landed = spark.read.parquet(lake.raw_orders_landed).select("_file_name", "delivered_at")
+    done = read_or_none(spark, lake.path("runs", "merged_orders"))
+    return landed if done is None else landed.join(done, ["_file_name", "delivered_at"], "left_anti")
+
+
+def mark_merged(lake: LakePaths, deliveries: DataFrame) -> None:
+    deliveries.write.mode("append").parquet(lake.path("runs", "merged_orders"))
+
+
+def pending_customer_dates(spark: SparkSession, lake: LakePaths, run_date: dt.date) -> list[dt.date]:
+    """Dates of landed CRM deliveries from the last one applied up to the run date, in order.
+
+    The last one is applied again, which changes nothing unless its run had stopped half-way.
+    """
+    raw = read_or_none(spark, lake.raw_customers)
+    if raw is None:
+        return []
+    table = lake.table(spark, "gold/dim_customer")
+    last = table.props().get("run_date", run_date.isoformat()) if table.exists() else dt.date.min.isoformat()
+    dates = raw.select("_ingestion_date").where(F.col("_ingestion_date") <= F.lit(run_date)).distinct().collect()
+    return sorted(r[0] for r in dates if r[0].isoformat() >= last)
+
+
 def rebuild_silver_orders(spark: SparkSession, lake: LakePaths, ctx: RunContext) -> dict[str, int]:
     """Full rebuild of the clean order table as a new snapshot."""
     raw = read_raw_orders(spark, lake)
+    pending = pending_deliveries(spark, lake).checkpoint()
     silver = clean.clean_orders(raw, ctx)
     lake.table(spark, "silver/orders").commit(silver, props={"batch_id": ctx.batch_id})
+    mark_merged(lake, pending)
     read = raw.count()
     written = lake.table(spark, "silver/orders").read().count()
     return {"read": read, "written": written, "dropped": read - written}
@@ -412,9 +454,12 @@ def refresh_fact_months(
     ctx: RunContext,
     dim_customer_before: DataFrame,
     dim_product_before: DataFrame,
+    landed: DataFrame | None = None,
 ) -> dict[str, int]:
     """Rebuild only the fact months touched by the orders landed on ``day`` or by re-keyed customers and products.
 
+    ``landed`` gives the raw orders to refresh for instead of those of ``day``.
+
     ``dim_customer_before`` and ``dim_product_before`` are the dimension
     snapshots the current fact was built with (snapshot folders are never
     removed, so they stay readable after the dimensions are merged).
@@ -425,9 +470,9 @@ def refresh_fact_months(
     dim_p = lake.table(spark, "gold/dim_product").read()
     if not table.exists():
         return rebuild_fact(spark, lake, ctx)
-    touched = read_raw_orders(spark, lake).where(F.col("_ingestion_date") == F.lit(day)).select(
-        F.trim("order_id").alias("order_id")
-    )
+    if landed is None:
+        landed = read_raw_orders(spark, lake).where(F.col("_ingestion_date") == F.lit(day))
+    touched = landed.select(F.trim("order_id").alias("order_id"))
     refreshed, months = refresh_fact(
         table.read(), silver, dim_customer_before, dim_c, dim_product_before, dim_p, touched, ctx
     )
@@ -496,8 +541,9 @@ def nightly_run(
     A failed gate raises before anything downstream of landing runs. With
     ``stable_product_keys`` existing product keys never change (new products
     follow the largest key); with ``month_scoped_fact`` only the fact months
-    touched by the day's orders or by re-keyed customers and products are
-    rebuilt.
+    touched by the new orders or by re-keyed customers and products are
+    rebuilt. Orders and CRM deliveries that earlier nights left behind are
+    carried along.
     """
     report: dict[str, dict[str, int]] = {}
     report["land_orders"] = land_order_files(spark, order_files, lake, order_deliveries)
@@ -509,20 +555,24 @@ def nightly_run(
     before = None
     if month_scoped_fact and fact_table.exists():
         before = (lake.table(spark, "gold/dim_customer").read(), lake.table(spark, "gold/dim_product").read())
-    report["silver_orders"] = merge_silver_orders(spark, lake, run_date, ctx)
+    pending = pending_deliveries(spark, lake).checkpoint()
+    landed = read_raw_orders(spark, lake).join(pending.select("_file_name"), "_file_name", "left_semi")
+    report["silver_orders"] = merge_clean_orders(
+        lake.table(spark, "silver/orders"), clean.clean_orders(landed, ctx), {"day": run_date.isoformat()}
+    )
     report["silver_products"] = {"rows": rebuild_silver_products(spark, lake)}
-    has_crm = read_or_none(spark, lake.raw_customers)
-    if has_crm is not None and has_crm.where(F.col("_ingestion_date") == F.lit(run_date)).limit(1).count():
-        report["silver_customers"] = upsert_silver_customers(spark, lake, run_date, ctx)
-        report["dim_customer"] = merge_customer_dimension(spark, lake, run_date, ctx)
+    for day in pending_customer_dates(spark, lake, run_date):
+        report["silver_customers"] = upsert_silver_customers(spark, lake, day, ctx)
+        report["dim_customer"] = merge_customer_dimension(spark, lake, day, ctx)
     if stable_product_keys:
         report["dim_product"] = merge_product_dimension_job(spark, lake)
     else:
         report["dim_product"] = {"rows": rebuild_product_dimension(spark, lake)}
     if before is not None:
-        report["fact_sales"] = refresh_fact_months(spark, lake, run_date, ctx, *before)
+        report["fact_sales"] = refresh_fact_months(spark, lake, run_date, ctx, *before, landed=landed)
     else:
         report["fact_sales"] = rebuild_fact(spark, lake, ctx)
+    mark_merged(lake, pending)
     if warehouse_path or warehouse_url:
         report["export"] = export_to_warehouse(spark, lake, url=warehouse_url, path=warehouse_path)
     daily = reports.daily_sales(lake.table(spark, "gold/fact_sales").read())

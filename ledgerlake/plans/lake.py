@@ -31,7 +31,7 @@ def align_legacy(legacy: DataFrame, mapping: dict[str, str] = LEGACY_ORDER_NAMES
     return legacy.select(*cols, *keep).select(*ORDER_FIELDS, *keep)
 
 
-_WATERMARKS: dict[tuple[str, str], RunContext] = {}
+_WATERMARKS: dict[tuple, RunContext] = {}
 _OPEN: dict[tuple, "Lake"] = {}
 
 
@@ -105,7 +105,7 @@ class Lake:
         """
         if self._ctx is not None:
             return self._ctx
-        memo_key = (self.spark.sparkContext.applicationId, self.root)
+        memo_key = (self.spark.sparkContext.applicationId, self.root, feed_signature(self.spark, self.root))
         if memo_key in _WATERMARKS:
             return _WATERMARKS[memo_key]
         marks = (

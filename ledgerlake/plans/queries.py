@@ -338,7 +338,10 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         side("fact_sales", lake.silver_orders, 1, 0),
         side("fact_sales", lake.fact_sales, 0, 1),
     ]
-    return audits.load_reconciliation(parts)
+    stages = [
+        "raw_orders", "silver_orders", "raw_customers", "silver_customers", "raw_products", "silver_products", "fact_sales"
+    ]
+    return audits.load_reconciliation(parts, stages)
 
 
 # Reports -----------------------------------------------------------------------------

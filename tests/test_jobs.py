@@ -263,3 +263,72 @@ def test_nightly_run_with_stable_keys_and_month_scoped_fact(spark, scratch):
     )
     assert sorted(map(tuple, fact.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert jobs.LakePaths.table(lake, spark, "reports/daily_sales").read().count() == 2
+
+
+def test_a_skipped_night_is_carried_along(spark, scratch):
+    landing, lake = os.path.join(scratch, "landing"), jobs.LakePaths(os.path.join(scratch, "lake"))
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up CRM records, delivered on the first and on the skipped night.
+    crm = spark.createDataFrame(
+        [("CUST-1", dt.date(2024, 2, 1), t0), ("CUST-2", dt.date(2024, 2, 2), t0)],
+        "customer_id string, snapshot_date date, fetched_at timestamp",
+    )
+    text = ["first_name", "last_name", "email", "segment", "street", "city", "country", "registration_date", "last_updated"]
+    crm = crm.withColumns({c: F.lit(None).cast("string") for c in text}).withColumn("delivery", F.lit("delta"))
+    catalog = spark.createDataFrame(
+        [("PROD-1", "Kettle", "Home", "Acme", Decimal("10.00"), Decimal("6.00"), True, t0, t0, t0)],
+        "product_id string, product_name string, category string, brand string, list_price decimal(10,2), "
+        "cost_price decimal(10,2), is_active boolean, created_at timestamp, updated_at timestamp, extracted_at timestamp",
+    )
+    write_delivery(landing, DAY1_FILE, [order("ORD-1")])
+    jobs.land_customer_rows(crm.where("customer_id = 'CUST-1'"), lake)
+    opts = dict(order_deliveries=deliveries(spark), month_scoped_fact=True)
+    jobs.nightly_run(spark, lake, dt.date(2024, 2, 1), os.path.join(landing, "*.csv"), None, catalog, CTX, **opts)
+    # The night of 2 February has deliveries but no run.
+    write_delivery(landing, DAY2_FILE, [order("ORD-2", date="2023-12-05 10:00:00", cust="CUST-2")])
+    jobs.land_customer_rows(crm.where("customer_id = 'CUST-2'"), lake)
+    jobs.nightly_run(spark, lake, dt.date(2024, 2, 3), os.path.join(landing, "*.csv"), None, catalog, CTX, **opts)
+    rows = lake.table(spark, "gold/fact_sales").read().select("order_id", F.col("customer_key") > 0).collect()
+    assert {tuple(r) for r in rows} == {("ORD-1", True), ("ORD-2", True)}
+
+
+def test_a_replaced_delivery_with_a_later_file_time_stands_once(spark, scratch):
+    landing, lake = os.path.join(scratch, "landing"), jobs.LakePaths(os.path.join(scratch, "lake"))
+    log = deliveries(spark)
+    write_delivery(landing, DAY1_FILE, [order("ORD-1"), order("ORD-2", qty="abc")])
+    jobs.land_order_files(spark, os.path.join(landing, "*.csv"), lake, log)
+    write_delivery(landing, DAY1_FILE, [order("ORD-1", qty="2")])
+    later = log.withColumn("delivered_at", F.col("delivered_at") + F.expr("interval 1 day"))
+    jobs.land_order_files(spark, os.path.join(landing, "*.csv"), lake, later, skip_landed=False)
+    assert [r["quantity"] for r in jobs.read_raw_orders(spark, lake).collect()] == ["2"]
+    assert jobs.read_rejected_orders(spark, lake).count() == 0
+
+
+def test_daily_totals_survive_a_stop_between_state_and_totals(spark, scratch, monkeypatch):
+    from ledgerlake.sources.snapshots import SnapshotTable
+    from ledgerlake.streaming import orders as stream
+
+    landing = os.path.join(scratch, "landing")
+    state, totals = lakes = [jobs.LakePaths(scratch).table(spark, n) for n in ("silver/orders", "reports/daily")]
+    assert all(isinstance(t, SnapshotTable) for t in lakes)
+
+    def run():
+        query = stream.daily_sales_stream(spark, landing, state, totals, os.path.join(scratch, "progress"), CTX, available_now=True)
+        query.awaitTermination()
+
+    write_delivery(landing, DAY1_FILE, [order("ORD-1", date="2024-01-30 10:00:00")])
+    run()
+    write_delivery(landing, DAY2_FILE, [order("ORD-1", date="2024-01-31 10:00:00"), order("ORD-2", date="2024-01-31 11:00:00")])
+    refresh = stream.refresh_daily_totals
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stream, "refresh_daily_totals", stop)
+    try:
+        run()
+    except Exception as e:
+        assert "stopped" in str(e)
+    monkeypatch.setattr(stream, "refresh_daily_totals", refresh)
+    run()
+    assert {(r["date_key"], r["orders"]) for r in totals.read().collect()} == {(20240131, 2)}

@@ -108,7 +108,7 @@ def random_deliveries(seed: int, ids: int = 12, days: int = 6):
             if r < 0.25:
                 city = rnd.choice(["Oslo", "Bergen", None, ""])
             elif r < 0.4:
-                last = rnd.choice(["Smith", "Jones", None])
+                last = rnd.choice(["Smith", "Jones", None, ""])
             elif r < 0.5:
                 seg = rnd.choice(["Gold", "New"])
             state[cid] = (city, last, seg, email)
