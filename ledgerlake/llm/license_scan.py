@@ -53,7 +53,7 @@ TEMPLATES = {
     ),
     "LGPL-3.0": (
         "Licensed under the GNU Lesser General Public License, version 3.",
-        "under the terms of the GNU Lesser General Public License version 3",
+        "redistribute it and/or modify it under the terms of the GNU Lesser General Public License version 3",
     ),
     "MIT": (
         "Released under the MIT License.",
@@ -176,8 +176,13 @@ def train(docs: DataFrame, background: int = BACKGROUND) -> LicenseModel:
     The sample is the ``background`` documents with the smallest hashed ids. A
     first paragraph that holds a notice itself is left out.
     """
-    sample = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background)
-    firsts = sample.select(F.substring(F.substring_index("text", "\n", 1), 1, 500).alias("line"))
+    # Cut before the sample is taken, so that no whole texts reach the driver.
+    firsts = docs.where("text is not null").select(
+        F.xxhash64("doc_id").alias("place"),
+        "doc_id",
+        F.substring(F.substring_index("text", "\n", 1), 1, 500).alias("line"),
+    )
+    firsts = firsts.orderBy("place", "doc_id").limit(background)
     lines = [words_of(r["line"]) for r in firsts.collect()]
     notices = [pairs_of(words_of(t)) for n in TEMPLATES.values() for t in n]
     return fit([ws for ws in lines if not any(len(t & pairs_of(ws)) > len(t) / 2 for t in notices)])
