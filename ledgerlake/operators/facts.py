@@ -28,72 +28,76 @@ def current_customer_keys(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.where("is_current").select("customer_id", "customer_key")
 
 
-def as_of_customer_keys(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Customer key of the version valid on the order day, per order id.
+def with_customer_keys(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Add ``customer_key`` (current version) and ``customer_key_as_of`` (version valid on the order day).
 
     ``effective_date <= day < expiry_date``; orders before version 1 take
     version 1; orders without a date take the current version. An empty
-    interval (effective equal to expiry) matches nothing. The join is an
-    equi-join on customer_id with the interval as an extra condition, so a
-    heavy customer only meets its own few versions.
+    interval (effective equal to expiry) matches nothing. A customer's
+    versions (at most one per CRM delivery) travel as one array, so the join
+    meets one row per customer. Guests have no customer to look up: they stay
+    out of the join, where they would all meet in one partition.
     """
-    o = orders.where(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id", F.to_date("order_date").alias("_day")
+    v = F.struct("version", "effective_date", "expiry_date", "customer_key")
+    customers = dim_customer.groupBy("customer_id").agg(
+        F.max(F.when(F.col("is_current"), F.col("customer_key"))).alias("customer_key"),
+        F.sort_array(F.collect_list(v)).alias("_versions"),
     )
-    d = dim_customer.select(
-        F.col("customer_id").alias("_cid"),
-        "customer_key",
-        "effective_date",
-        "expiry_date",
-        "is_current",
-        "version",
+    known = orders.where(F.col("customer_id").isNotNull()).join(customers, "customer_id", "left")
+    day = F.to_date("order_date")
+    valid = F.filter(
+        "_versions",
+        lambda x: (day < x["expiry_date"]) & (day >= x["effective_date"])
+        | (x["version"] == 1) & (day < x["effective_date"]),
     )
-    day = F.col("_day")
-    cond = (F.col("customer_id") == F.col("_cid")) & (
-        (day.isNotNull() & (day >= F.col("effective_date")) & (day < F.col("expiry_date")))
-        | (day.isNotNull() & (F.col("version") == 1) & (day < F.col("effective_date")))
-        | (day.isNull() & F.col("is_current"))
+    as_of = F.when(day.isNull(), F.col("customer_key")).otherwise(F.get(valid, F.lit(0))["customer_key"])
+    no_key = F.lit(None).cast("bigint")
+    guests = orders.where(F.col("customer_id").isNull()).withColumns(
+        {"customer_key": no_key, "customer_key_as_of": no_key}
     )
-    return o.join(d, cond, "inner").select("order_id", "customer_key")
+    return known.withColumn("customer_key_as_of", as_of).drop("_versions").unionByName(guests)
 
 
-def build_fact(
+def as_of_customer_keys(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Customer key of the version valid on the order day, per order id of a known customer."""
+    keyed = with_customer_keys(orders, dim_customer).where(F.col("customer_key_as_of").isNotNull())
+    return keyed.select("order_id", F.col("customer_key_as_of").alias("customer_key"))
+
+
+def build_sales(
     silver_orders: DataFrame,
     dim_customer: DataFrame,
     dim_product: DataFrame,
     ctx: RunContext,
-    as_of: bool = False,
     product_broadcast_max_rows: int = PRODUCT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """One fact row per clean order; unknown or guest customers and unknown products get key -1.
+    """The fact with the order's ``customer_id`` and ``customer_key_as_of`` beside it, for reports that need them.
 
-    Every status is kept. Customer keys come from the current dimension
-    rows, or, with ``as_of``, from the version valid on the order day.
+    One row per clean order, every status kept; unknown or guest customers
+    and unknown products get key -1.
     """
-    if as_of:
-        keys = as_of_customer_keys(silver_orders, dim_customer)
-        with_customer = silver_orders.join(keys, "order_id", "left")
-    else:
-        with_customer = silver_orders.join(current_customer_keys(dim_customer), "customer_id", "left")
     products = bounded_broadcast(dim_product.select("product_id", "product_key"), product_broadcast_max_rows)
-    joined = with_customer.join(products, "product_id", "left")
+    joined = with_customer_keys(silver_orders, dim_customer).join(products, "product_id", "left")
     unknown = F.lit(UNKNOWN_KEY).cast("bigint")
-    return joined.select(
-        F.coalesce(F.col("customer_key"), unknown).alias("customer_key"),
-        F.coalesce(F.col("product_key"), unknown).alias("product_key"),
-        F.col("order_date_key").alias("date_key"),
-        "order_id",
-        "quantity",
-        "unit_price",
-        "discount_pct",
-        "discount_amount",
-        "gross_amount",
-        "net_amount",
-        tax_amount(F.col("net_amount")).alias("tax_amount"),
-        "order_date",
-        "order_year",
-        "order_month",
-        "status",
-        ctx.ts().alias("created_at"),
-        ctx.batch().alias("batch_id"),
-    ).select(*FACT_SALES_COLUMNS)
+    return joined.withColumns(
+        {
+            **{c: F.coalesce(F.col(c), unknown) for c in ("customer_key", "customer_key_as_of", "product_key")},
+            "date_key": F.col("order_date_key"),
+            "tax_amount": tax_amount(F.col("net_amount")),
+            "created_at": ctx.ts(),
+            "batch_id": ctx.batch(),
+        }
+    ).select(*FACT_SALES_COLUMNS, "customer_id", "customer_key_as_of")
+
+
+def fact_of(sales: DataFrame, as_of: bool = False) -> DataFrame:
+    """The fact's columns; with ``as_of`` its customer key is that of the version valid on the order day."""
+    if as_of:
+        sales = sales.withColumn("customer_key", F.col("customer_key_as_of"))
+    return sales.select(*FACT_SALES_COLUMNS)
+
+
+def build_fact(
+    silver_orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, ctx: RunContext, as_of: bool = False
+) -> DataFrame:
+    return fact_of(build_sales(silver_orders, dim_customer, dim_product, ctx), as_of)

@@ -10,6 +10,7 @@ folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import clean, facts, lineage, quality, scd2
 from ledgerlake.operators.dimensions import date_dimension, product_dimension
 from ledgerlake.schemas import LEGACY_ORDER_NAMES, ORDER_FIELDS
-from ledgerlake.session import RunContext, configure
+from ledgerlake.session import RunContext, checkpoint_dir, configure
 from ledgerlake.sources import feeds
 
 
@@ -31,6 +32,8 @@ def align_legacy(legacy: DataFrame, mapping: dict[str, str] = LEGACY_ORDER_NAMES
     return legacy.select(*cols, *keep).select(*ORDER_FIELDS, *keep)
 
 
+MONTH = ("order_year", "order_month")
+
 _WATERMARKS: dict[tuple, RunContext] = {}
 _OPEN: dict[tuple, "Lake"] = {}
 
@@ -54,10 +57,10 @@ class Lake:
 
     ``Lake(spark, root)`` rebuilds from the feeds on every action.
     ``Lake.open(spark, root)`` returns the model shared by one Spark
-    application for a feed folder: the clean and modelled tables are
-    materialised once (reliable checkpoints, so they survive lost executors)
-    and every report reads them, as reports read the built star schema in a
-    deployed lake.
+    application for a feed folder: the clean and modelled tables are written
+    once as Parquet on the shared checkpoint storage, the large ones by month,
+    and every report reads only the columns and months it needs, as reports
+    read the built star schema in a deployed lake. ``close`` deletes them.
     """
 
     def __init__(self, spark: SparkSession, root: str, ctx: RunContext | None = None, shared: bool = False):
@@ -77,8 +80,29 @@ class Lake:
             _OPEN[key] = cls(spark, root, shared=True)
         return _OPEN[key]
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.shared else df
+    @cached_property
+    def _folder(self) -> str:
+        return f"{checkpoint_dir(self.spark).rstrip('/')}/lake-{uuid.uuid4().hex}"
+
+    def _keep(self, df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+        """Write a table of the shared model once and read it back; ``by`` names its partition columns."""
+        if not self.shared:
+            return df
+        path = f"{self._folder}/{name}"
+        if by:
+            # Groups each partition's rows into few files; a large one is split over several tasks.
+            df.hint("rebalance", *by).write.partitionBy(*by).parquet(path)
+        else:
+            df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def close(self) -> None:
+        """Delete the tables that this shared model wrote; its frames cannot be read afterwards."""
+        for key in [k for k, lake in _OPEN.items() if lake is self]:
+            del _OPEN[key]
+        if "_folder" in self.__dict__:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     # Raw feeds -------------------------------------------------------------
     @cached_property
@@ -122,7 +146,7 @@ class Lake:
     def tagged_orders(self) -> DataFrame:
         """Every landed order row with lineage and its reject reason (NULL when valid)."""
         stamped = lineage.stamp_order_rows(self.order_rows)
-        return self._keep(quality.with_order_reason(stamped))
+        return self._keep(quality.with_order_reason(stamped), "tagged_orders")
 
     @cached_property
     def raw_orders(self) -> DataFrame:
@@ -150,22 +174,22 @@ class Lake:
     # Clean layer -------------------------------------------------------------
     @cached_property
     def silver_orders(self) -> DataFrame:
-        return self._keep(clean.clean_orders(self.raw_orders, self.ctx))
+        return self._keep(clean.clean_orders(self.raw_orders, self.ctx), "silver_orders", MONTH)
 
     @cached_property
     def silver_orders_full_history(self) -> DataFrame:
         stamped = lineage.stamp_order_rows(self.all_order_rows)
         valid = quality.with_order_reason(stamped).where(F.col("reason").isNull()).drop("reason")
-        return self._keep(clean.clean_orders(valid, self.ctx))
+        return self._keep(clean.clean_orders(valid, self.ctx), "silver_orders_full_history", MONTH)
 
     @cached_property
     def silver_customers(self) -> DataFrame:
-        return self._keep(clean.clean_customers(self.raw_customers, self.ctx))
+        return self._keep(clean.clean_customers(self.raw_customers, self.ctx), "silver_customers")
 
     @cached_property
     def daily_customers(self) -> DataFrame:
         """Clean customers per delivery date: one record per id and date (merge inputs)."""
-        return self._keep(clean.clean_customers(self.raw_customers, self.ctx, per_snapshot=True))
+        return self._keep(clean.clean_customers(self.raw_customers, self.ctx, per_snapshot=True), "daily_customers")
 
     def silver_customers_on(self, day: dt.date) -> DataFrame:
         landed = self.raw_customers.where(F.col("_ingestion_date") == F.lit(day))
@@ -173,7 +197,7 @@ class Lake:
 
     @cached_property
     def silver_products(self) -> DataFrame:
-        return self._keep(clean.clean_products(self.raw_products))
+        return self._keep(clean.clean_products(self.raw_products), "silver_products")
 
     # Modelled layer ----------------------------------------------------------
     @cached_property
@@ -198,22 +222,26 @@ class Lake:
     @cached_property
     def dim_customer(self) -> DataFrame:
         """The customer dimension after every CRM delivery."""
-        return self._keep(scd2.rebuild_history(self.history_input(), self.ctx))
+        return self._keep(scd2.rebuild_history(self.history_input(), self.ctx), "dim_customer")
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._keep(product_dimension(self.silver_products))
+        return self._keep(product_dimension(self.silver_products), "dim_product")
 
     @cached_property
     def dim_date(self) -> DataFrame:
         return date_dimension(self.spark)
 
     @cached_property
+    def sales(self) -> DataFrame:
+        """The fact with the order's customer id and both customer keys."""
+        built = facts.build_sales(self.silver_orders, self.dim_customer, self.dim_product, self.ctx)
+        return self._keep(built, "sales", MONTH)
+
+    @property
     def fact_sales(self) -> DataFrame:
-        return self._keep(facts.build_fact(self.silver_orders, self.dim_customer, self.dim_product, self.ctx))
+        return facts.fact_of(self.sales)
 
-    @cached_property
+    @property
     def fact_sales_as_of(self) -> DataFrame:
-        return self._keep(
-            facts.build_fact(self.silver_orders, self.dim_customer, self.dim_product, self.ctx, as_of=True)
-        )
+        return facts.fact_of(self.sales, as_of=True)

@@ -417,7 +417,7 @@ def lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_sales_as_of(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
-    return reports.segment_sales_as_of(lake.fact_sales, lake.fact_sales_as_of, lake.dim_customer)
+    return reports.segment_sales_as_of(lake.sales, lake.dim_customer)
 
 
 def sales_by_country_month(spark: SparkSession, root: str) -> DataFrame:
@@ -441,12 +441,7 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guest_share_daily(spark: SparkSession, root: str) -> DataFrame:
-    return reports.guest_share_daily(_fact_with_ids(Lake.open(spark, root)))
-
-
-def _fact_with_ids(lake: Lake) -> DataFrame:
-    ids = lake.silver_orders.select("order_id", "customer_id")
-    return lake.fact_sales.join(ids, "order_id")
+    return reports.guest_share_daily(Lake.open(spark, root).sales)
 
 
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
@@ -483,11 +478,11 @@ def price_deviation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_daily_buyers(_fact_with_ids(Lake.open(spark, root)))
+    return reports.approx_daily_buyers(Lake.open(spark, root).sales)
 
 
 def approx_product_reach(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_product_reach(_fact_with_ids(Lake.open(spark, root)))
+    return reports.approx_product_reach(Lake.open(spark, root).sales)
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -210,12 +210,10 @@ def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> Data
 
 def monthly_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     bm = _buyer_months(fact, dim_customer).select("customer_id", "month")
-    nxt = bm.select("customer_id", F.add_months("month", -1).alias("month"), F.lit(True).alias("again"))
-    flagged = bm.join(nxt, ["customer_id", "month"], "left")
-    per_month = flagged.groupBy("month").agg(
-        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("again").isNotNull()).alias("retained")
-    )
-    bounds = bm.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    following = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))
+    flagged = bm.select("month", (following == F.add_months("month", 1)).alias("again"))
+    per_month = flagged.groupBy("month").agg(F.count(F.lit(1)).alias("buyers"), F.count_if("again").alias("retained"))
+    bounds = per_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     last = F.add_months("hi", -1)
     span = F.when(F.col("lo") <= last, F.sequence("lo", last, F.expr("interval 1 month")))
     months = bounds.select(F.explode(span).alias("month"))
@@ -233,16 +231,15 @@ def monthly_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def cohort_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     bm = _buyer_months(fact, dim_customer).select("customer_id", "month")
-    first = bm.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (
-        bm.join(first, "customer_id")
+        bm.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .withColumn("months_since", months_between_starts("month", "cohort_month"))
         .groupBy("cohort_month", "months_since")
         .agg(F.count(F.lit(1)).alias("active"))
     )
-    j = active.join(sizes, "cohort_month")
-    return j.select(
+    # Every customer is active in the first month, so that month's count is the cohort's size.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
         "cohort_month",
         F.col("months_since").cast("int").alias("months_since"),
         F.col("cohort_size").cast("bigint").alias("cohort_size"),
@@ -253,9 +250,8 @@ def cohort_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def new_buyers_monthly(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     bm = _buyer_months(fact, dim_customer)
-    first = bm.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    j = bm.join(first, "customer_id")
-    is_new = F.col("month") == F.col("first_month")
+    j = bm.withColumn("is_new", F.col("month") == F.min("month").over(Window.partitionBy("customer_id")))
+    is_new = F.col("is_new")
     agg = j.groupBy("month").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count_if(is_new).alias("new_buyers"),
@@ -303,14 +299,12 @@ def order_value_by_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFram
     )
 
 
-def segment_sales_as_of(fact: DataFrame, fact_as_of: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    now = fact.where(F.col("order_date").isNotNull()).select(
-        "order_id", "order_year", "net_amount", F.col("customer_key").alias("key_now")
-    )
-    then = fact_as_of.select("order_id", F.col("customer_key").alias("key_then"))
-    pairs = now.join(then, "order_id").groupBy("order_year", "key_now", "key_then").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("net_amount").alias("net")
-    )
+def segment_sales_as_of(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """``sales`` is the fact with both customer keys."""
+    dated = sales.where(F.col("order_date").isNotNull())
+    pairs = dated.groupBy(
+        "order_year", F.col("customer_key").alias("key_now"), F.col("customer_key_as_of").alias("key_then")
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("net_amount").alias("net"))
     seg = _segment_of_key(dim_customer)
     j = pairs.join(
         seg.select(F.col("customer_key").alias("key_now"), F.col("_attr").alias("seg_now")), "key_now", "left"
@@ -437,9 +431,9 @@ def customer_order_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFram
     )
 
 
-def guest_share_daily(fact_with_ids: DataFrame) -> DataFrame:
-    """``fact_with_ids`` is the fact with the clean order's customer_id kept."""
-    dated = fact_with_ids.where(F.col("date_key").isNotNull())
+def guest_share_daily(sales: DataFrame) -> DataFrame:
+    """``sales`` is the fact with the clean order's customer_id kept."""
+    dated = sales.where(F.col("date_key").isNotNull())
     guest = F.col("customer_id").isNull()
     unknown = F.col("customer_id").isNotNull() & (F.col("customer_key") == UNKNOWN_KEY)
     agg = dated.groupBy("date_key").agg(
@@ -616,8 +610,8 @@ DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_daily_buyers(fact_with_ids: DataFrame) -> DataFrame:
-    rows = fact_with_ids.where(F.col("customer_id").isNotNull() & F.col("date_key").isNotNull())
+def approx_daily_buyers(sales: DataFrame) -> DataFrame:
+    rows = sales.where(F.col("customer_id").isNotNull() & F.col("date_key").isNotNull())
     day = F.to_date("order_date")
     daily = rows.groupBy(F.lit("day").alias("grain"), day.alias("period")).agg(
         F.count(F.lit(1)).alias("orders"), F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("b")
@@ -630,8 +624,8 @@ def approx_daily_buyers(fact_with_ids: DataFrame) -> DataFrame:
     )
 
 
-def approx_product_reach(fact_with_ids: DataFrame) -> DataFrame:
-    rows = fact_with_ids.where(F.col("customer_id").isNotNull() & (F.col("product_key") != UNKNOWN_KEY))
+def approx_product_reach(sales: DataFrame) -> DataFrame:
+    rows = sales.where(F.col("customer_id").isNotNull() & (F.col("product_key") != UNKNOWN_KEY))
     agg = rows.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("orders"), F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("b")
     )
@@ -640,11 +634,14 @@ def approx_product_reach(fact_with_ids: DataFrame) -> DataFrame:
 
 def approx_order_value_quantiles(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     dated = fact.where(F.col("order_date").isNotNull())
-    seg = dim_customer.select("customer_key", F.col("segment").alias("_seg"))
-    j = dated.join(seg, "customer_key", "left")
-    segment = F.when(F.col("customer_key") == UNKNOWN_KEY, F.lit(UNKNOWN)).otherwise(F.col("_seg"))
+    cols = ["segment", "order_year", "order_month", "net_amount"]
+    is_known = F.col("customer_key") != UNKNOWN_KEY
+    known = dated.where(is_known).join(dim_customer.select("customer_key", "segment"), "customer_key", "left")
+    # Guests and unknown customers share one key and stay out of the join.
+    others = dated.where(~is_known).withColumn("segment", F.lit(UNKNOWN))
+    j = known.select(*cols).unionByName(others.select(*cols))
     value = F.col("net_amount").cast("double")
-    agg = j.groupBy(segment.alias("segment"), "order_year", "order_month").agg(
+    agg = j.groupBy("segment", "order_year", "order_month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.percentile_approx(value, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("q"),
     )
