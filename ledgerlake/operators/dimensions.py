@@ -46,16 +46,20 @@ def merge_product_dimension(existing: DataFrame, incoming_clean: DataFrame) -> D
 def date_dimension(
     spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:
-    """One row per day from ``start`` to ``end``: ISO weekday (Monday 1) and week, weekend 6-7.
+    """One calendar row per day from ``start`` to ``end``."""
+    days = (end - start).days + 1
+    d = F.date_add(F.lit(start), F.col("id").cast("int"))
+    return calendar_rows(spark.range(days).select(d.alias("full_date")))
+
+
+def calendar_rows(days: DataFrame) -> DataFrame:
+    """Calendar columns of each ``full_date``: ISO weekday (Monday 1) and week, weekend 6-7.
 
     Day and month names are unpadded; there are no holidays yet and the
     fiscal year equals the calendar year.
     """
-    days = (end - start).days + 1
-    d = F.date_add(F.lit(start), F.col("id").cast("int"))
-    base = spark.range(days).select(d.alias("full_date"))
     dow = iso_day_of_week("full_date")
-    return base.select(
+    return days.select(
         date_key("full_date").alias("date_key"),
         "full_date",
         dow.alias("day_of_week"),

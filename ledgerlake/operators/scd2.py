@@ -375,3 +375,17 @@ def apply_deliveries(existing: DataFrame, daily: DataFrame, ctx: RunContext) ->
         }
     ).select(*DIM_CUSTOMER_COLUMNS)
     return updated.unionByName(inserted.select(*DIM_CUSTOMER_COLUMNS))
+
+
+def undo_deliveries(dim: DataFrame, since: dt.date) -> DataFrame:
+    """The dimension as it was before the deliveries dated ``since`` or later.
+
+    Versions opened from then on go, and those they closed are current again.
+    """
+    reopened = F.col("expiry_date") >= F.lit(since)
+    return dim.where(F.col("effective_date") < F.lit(since)).withColumns(
+        {
+            "expiry_date": F.when(reopened, _open_end()).otherwise(F.col("expiry_date")),
+            "is_current": reopened,
+        }
+    )

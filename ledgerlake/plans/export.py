@@ -9,12 +9,15 @@ insert run as a single statement batch per table).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ledgerlake.operators.dimensions import CALENDAR_START
 from ledgerlake.operators.keys import dense_keys
-from ledgerlake.schemas import UNKNOWN_KEY
+from ledgerlake.schemas import OPEN_END_DATE, UNKNOWN_KEY
 
 UNKNOWN_ID = "UNKNOWN"
 UNKNOWN_NAME = "Unknown"
@@ -40,25 +43,23 @@ def export_fact_rows(fact: DataFrame) -> DataFrame:
     )
 
 
-def withheld_fact_rows(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("date_key").isNull())
-
-
-def _unknown_member(spark: SparkSession, schema: StructType, key: str, id_col: str, name_col: str) -> DataFrame:
-    """The one dimension row that fact rows with key -1 point at; every other attribute is NULL."""
-    values = {f.name: None for f in schema.fields}
-    values.update({key: UNKNOWN_KEY, id_col: UNKNOWN_ID, name_col: UNKNOWN_NAME})
-    nullable = StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
-    return spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], nullable)
+def _with_unknown_member(dim: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Add the one row that fact rows with key -1 point at; attributes not in ``values`` are NULL."""
+    nullable = StructType([StructField(f.name, f.dataType, True) for f in dim.schema.fields])
+    row = tuple(values.get(f.name) for f in nullable.fields)
+    return dim.unionByName(dim.sparkSession.createDataFrame([row], nullable))
 
 
 def export_dim_customer(dim_customer: DataFrame) -> DataFrame:
     cols = dim_customer.select(
-        "customer_key", "customer_id", "first_name", "last_name", "full_name", "email", "segment", "city",
-        "country", "registration_date", "effective_date", "expiry_date", "is_current", "version",
+        "customer_key", "customer_id", "first_name", "last_name", "email", "segment", "city", "country",
+        "registration_date", "effective_date", "expiry_date", "is_current", "version",
     )
-    unknown = _unknown_member(dim_customer.sparkSession, cols.schema, "customer_key", "customer_id", "full_name")
-    return cols.unionByName(unknown)
+    return _with_unknown_member(cols, {
+        "customer_key": UNKNOWN_KEY, "customer_id": UNKNOWN_ID, "first_name": UNKNOWN_NAME,
+        "effective_date": CALENDAR_START, "expiry_date": dt.date.fromisoformat(OPEN_END_DATE),
+        "is_current": True, "version": 1,
+    })
 
 
 def export_dim_product(dim_product: DataFrame) -> DataFrame:
@@ -67,16 +68,29 @@ def export_dim_product(dim_product: DataFrame) -> DataFrame:
         "product_id",
         "product_name",
         "brand",
-        F.col("category").alias("category_level1"),
-        F.lit(None).cast("string").alias("category_level2"),
-        F.lit(None).cast("string").alias("category_level3"),
+        F.col("category").alias("category_11"),
+        F.lit(None).cast("string").alias("category_12"),
+        F.lit(None).cast("string").alias("category_13"),
         "list_price",
         "cost_price",
         "is_active",
         F.lit(None).cast("date").alias("launch_date"),
     )
-    unknown = _unknown_member(dim_product.sparkSession, cols.schema, "product_key", "product_id", "product_name")
-    return cols.unionByName(unknown)
+    return _with_unknown_member(
+        cols, {"product_key": UNKNOWN_KEY, "product_id": UNKNOWN_ID, "product_name": UNKNOWN_NAME}
+    )
+
+
+def unknown_members(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The members with key -1 of both dimensions, with the exported sales rows that rely on each."""
+    counts = fact.where(F.col("date_key").isNotNull()).agg(
+        F.count_if(F.col("customer_key") == UNKNOWN_KEY).alias("dim_customer"),
+        F.count_if(F.col("product_key") == UNKNOWN_KEY).alias("dim_product"),
+    ).select(F.expr("stack(2, 'dim_customer', dim_customer, 'dim_product', dim_product) AS (table_name, sales_rows)"))
+    customer = export_dim_customer(dim_customer.limit(0)).withColumn("table_name", F.lit("dim_customer"))
+    product = export_dim_product(dim_product.limit(0)).withColumn("table_name", F.lit("dim_product"))
+    members = customer.unionByName(product, allowMissingColumns=True)
+    return counts.join(F.broadcast(members), "table_name")
 
 
 def write_warehouse(

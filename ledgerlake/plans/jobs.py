@@ -36,7 +36,7 @@ from ledgerlake.operators.dimensions import date_dimension, merge_product_dimens
 from ledgerlake.operators.upsert import refresh_fact, upsert_latest
 from ledgerlake.plans import reports
 from ledgerlake.plans.export import export_dim_customer, export_dim_product, export_fact_rows, write_warehouse
-from ledgerlake.schemas import CORRUPT_RECORD_COLUMN, ORDER_FIELDS, SILVER_CUSTOMER_COLUMNS
+from ledgerlake.schemas import CORRUPT_RECORD_COLUMN, CUSTOMER_FIELDS, ORDER_FIELDS, SILVER_CUSTOMER_COLUMNS
 from ledgerlake.functions.parsing import yyyymmdd_to_date
 from ledgerlake.session import RunContext, configure
 from ledgerlake.sources.deliveries import read_customer_json, read_order_csv
@@ -242,6 +242,26 @@ def land_customer_rows(rows: DataFrame, lake: LakePaths) -> int:
         landed.unpersist()
 
 
+def unlanded_customer_rows(stamped: DataFrame, landed: DataFrame) -> DataFrame:
+    """Stamped CRM rows that the landed rows of their delivery date do not hold yet."""
+    record = F.sha2(F.to_json(F.struct("_ingestion_date", *CUSTOMER_FIELDS)), 256)
+    dates = stamped.select("_ingestion_date").distinct()
+    held = landed.join(F.broadcast(dates), "_ingestion_date", "left_semi").select(record.alias("_record"))
+    return stamped.withColumn("_record", record).join(held, "_record", "left_anti").drop("_record")
+
+
+def add_customer_rows(spark: SparkSession, rows: DataFrame, lake: LakePaths) -> None:
+    """Land CRM rows beside those their delivery date already holds, for deliveries that arrive in parts.
+
+    Landing a part again adds nothing.
+    """
+    fresh = lineage.stamp_customer_rows(rows)
+    landed = read_or_none(spark, lake.raw_customers)
+    if landed is not None:
+        fresh = unlanded_customer_rows(fresh, landed)
+    fresh.write.mode("append").partitionBy("_ingestion_date").parquet(lake.raw_customers)
+
+
 def land_products(catalog: DataFrame, lake: LakePaths) -> int:
     """Full refresh of the raw product table from the product database extract."""
     landed = lineage.stamp_product_rows(catalog)

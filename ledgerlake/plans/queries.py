@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import clean, facts, quality, scd2
 from ledgerlake.operators.dimensions import merge_product_dimension, product_dimension
 from ledgerlake.operators.upsert import refresh_fact, upsert_latest
-from ledgerlake.plans import audits, reports
-from ledgerlake.plans.export import export_fact_rows
+from ledgerlake.plans import audits, reports, summaries
+from ledgerlake.plans.export import export_fact_rows, unknown_members
 from ledgerlake.plans.lake import Lake, align_legacy
 from ledgerlake.schemas import ORDER_FIELDS, SILVER_CUSTOMER_COLUMNS
+from ledgerlake.session import configure
+from ledgerlake.sources import feeds
 
 # Raw layer ---------------------------------------------------------------------------
 
@@ -488,3 +490,57 @@ def approx_product_reach(spark: SparkSession, root: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
     return reports.approx_order_value_quantiles(lake.fact_sales, lake.dim_customer)
+
+
+# Summaries ---------------------------------------------------------------------------
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake.open(spark, root)
+    return summaries.sales_cube(lake.sales, lake.dim_customer, lake.dim_product)
+
+
+def kpi_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake.open(spark, root)
+    return summaries.kpi_scorecard(lake.fact_sales, lake.dim_customer, lake.dim_product)
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake.open(spark, root)
+    return summaries.customer_rfm(lake.fact_sales, lake.dim_customer)
+
+
+def lost_orders(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.lost_orders(Lake.open(spark, root).tagged_orders)
+
+
+def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.sales_restatement(Lake.open(spark, root).raw_orders)
+
+
+def clickstream_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of website users, from the click events beside the feeds."""
+    return summaries.clickstream_sessions(feeds.read_table(configure(spark), root, "events"))
+
+
+def warehouse_misfits(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake.open(spark, root)
+    return summaries.warehouse_misfits(lake.fact_sales, lake.dim_customer, lake.dim_product)
+
+
+def export_unknown_members(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake.open(spark, root)
+    return unknown_members(lake.fact_sales, lake.dim_customer, lake.dim_product)
+
+
+def dim_date_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar of order days, completed with the days it lacks."""
+    return summaries.refreshed_calendar(summaries.order_day_calendar(Lake.open(spark, root).silver_orders))
+
+
+def dim_customer_batch_merge(spark: SparkSession, root: str, start: dt.date = dt.date(2022, 1, 1)) -> DataFrame:
+    """The customer dimension of deliveries before ``start``, with all later ones applied in one run."""
+    lake = Lake.open(spark, root)
+    day = F.col("snapshot_date")
+    existing = scd2.rebuild_history(lake.history_input().where(day < F.lit(start)), lake.ctx)
+    return scd2.apply_deliveries(existing, lake.history_input().where(day >= F.lit(start)), lake.ctx)

@@ -174,7 +174,7 @@ def _per_customer_key(fact: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
-def _buyer_months(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def buyer_months(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Distinct (customer_id, month start) of known customers with dated orders, plus net and orders."""
     dated = fact.where((F.col("customer_key") != UNKNOWN_KEY) & F.col("order_date").isNotNull())
     per_key = dated.groupBy("customer_key", month_start("order_date").alias("month")).agg(
@@ -209,7 +209,7 @@ def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> Data
 
 
 def monthly_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    bm = _buyer_months(fact, dim_customer).select("customer_id", "month")
+    bm = buyer_months(fact, dim_customer).select("customer_id", "month")
     following = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))
     flagged = bm.select("month", (following == F.add_months("month", 1)).alias("again"))
     per_month = flagged.groupBy("month").agg(F.count(F.lit(1)).alias("buyers"), F.count_if("again").alias("retained"))
@@ -230,7 +230,7 @@ def monthly_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def cohort_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    bm = _buyer_months(fact, dim_customer).select("customer_id", "month")
+    bm = buyer_months(fact, dim_customer).select("customer_id", "month")
     active = (
         bm.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .withColumn("months_since", months_between_starts("month", "cohort_month"))
@@ -249,7 +249,7 @@ def cohort_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def new_buyers_monthly(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    bm = _buyer_months(fact, dim_customer)
+    bm = buyer_months(fact, dim_customer)
     j = bm.withColumn("is_new", F.col("month") == F.min("month").over(Window.partitionBy("customer_id")))
     is_new = F.col("is_new")
     agg = j.groupBy("month").agg(
@@ -268,7 +268,7 @@ def new_buyers_monthly(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    bm = _buyer_months(fact, dim_customer)
+    bm = buyer_months(fact, dim_customer)
     upto = Window.partitionBy("customer_id").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
