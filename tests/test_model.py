@@ -146,3 +146,10 @@ def test_retention_edges(spark):
     assert got == {(2024, 1): (1, 1, 1.0), (2024, 2): (1, 0, 0.0), (2024, 3): (0, 0, None)}
     cohorts = {(r["cohort_month"], r["months_since"]): r["active"] for r in reports.cohort_retention(gap, dim).collect()}
     assert cohorts == {(dt.date(2024, 1, 1), 0): 1, (dt.date(2024, 1, 1), 1): 1, (dt.date(2024, 4, 1), 0): 1}
+
+
+def test_reports_read_only_their_columns_and_months(spark, data_dir):
+    fact = queries.fact_sales(spark, f"{data_dir}/sf0.001")
+    plan = reports.daily_sales(fact.where("order_year = 2023"))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_year" in plan
+    assert "net_amount" in plan and "batch_id" not in plan and "customer_id" not in plan
