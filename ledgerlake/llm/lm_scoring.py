@@ -1,42 +1,41 @@
 """Language-model scores by deleted interpolation of n-gram estimates.
 
-Counts come from every training text. Frequent words are contexts of their own;
-all others share a context with the words of the same ending, so the table of
-bigrams stays bounded while every word keeps its own exact count:
+Every word and every pair of neighbouring words of all training texts is
+counted, and the counts stay in tables, so the model grows with the corpus:
 
-    P(word | before) = P(class of word | class of before) * P(word | class)
+    P(word | before) = k * n(before, word) / n(before) + (1 - k) * P(word)
+    P(word)          = s * n(word) / tokens            + (1 - s) / (distinct words + 1)
 
-The first factor mixes maximum-likelihood estimates of the bigram, the unigram
-and a uniform choice. The weights depend on how frequent the context is and are
-learned by expectation-maximisation on the counts of training texts that were
-held out of the estimates.
+``k`` depends on how frequent the context is. ``k`` and ``s`` are learned by
+expectation-maximisation on the counts of training texts that were held out of
+the estimates.
 
-Counts of the most frequent words are broadcast; by their threshold there can
-be at most ``KNOWN_WORDS`` of them. All others meet their counts in a join in
-which, for the same reason, no word is hot.
+The logarithm of a text's probability is a sum over its words, plus a gain for
+every pair that was seen in training. Values of the most frequent words and
+pairs are broadcast; by their threshold there can be at most ``FREQUENT`` of
+each. All others meet their values in a join in which, for the same reason,
+none is hot.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import written
 
 END = b""
-KNOWN_WORDS = 1 << 16
-OWN_CLASSES = 960
-ENDINGS = 61
-CLASSES = OWN_CLASSES + ENDINGS + 1
+FREQUENT = 1 << 16
+BUCKETS = 32
 ROUNDS = 30
-WORDS_AT_ONCE = 200_000
+TOKENS_AT_ONCE = 1 << 19
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -44,147 +43,150 @@ def tokens_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def ending(word: bytes) -> int:
-    """Class of a word that has none of its own, from its last two bytes."""
-    return OWN_CLASSES + int.from_bytes(word[-2:]) % ENDINGS
-
-
-def _ending_column() -> Column:
-    return F.lit(OWN_CLASSES) + F.conv(F.hex(F.substring("word", -2, 2)), 16, 10).cast("int") % ENDINGS
-
-
 class Vocabulary(dict):
-    """Code of each word: its place among the broadcast words, or their number plus its class."""
+    """Code of each word: its place among the given words, the end first, or a new one until ``forget``."""
 
-    def __init__(self, words: list[tuple[bytes, int, int]]):
-        super().__init__((word, i) for i, (word, _, _) in enumerate(words))
+    def __init__(self, words: list[bytes]):
+        super().__init__((word, i) for i, word in enumerate(words))
         self.size = len(words)
-        beyond = np.arange(CLASSES)
-        self.classes = np.concatenate(([c for _, _, c in words], beyond)).astype(np.int64)
-        self.log_counts = np.concatenate((np.log10([n + 1.0 for _, n, _ in words]), np.zeros(CLASSES)))
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > self.size + WORDS_AT_ONCE:
-            for w in [w for w, code in self.items() if code >= self.size]:
-                del self[w]
-        self[word] = code = self.size + ending(word)
+        self[word] = code = len(self)
         return code
 
     def codes(self, tokens: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
 
+    def forget(self) -> None:
+        while len(self) > self.size:
+            self.popitem()
+
+
+def contexts_of(codes: np.ndarray) -> np.ndarray:
+    """The word before each word of whole texts in a row; as every text closes with an end, each also starts after one."""
+    return np.concatenate(([0], codes[:-1]))
+
 
 @dataclass
 class LanguageModel:
-    """``words``: the broadcast words with counts and classes; ``counts``: the table of all words."""
+    """Values of words and seen pairs: the frequent ones as lists, all others as the table ``values``."""
 
-    words: list[tuple[bytes, int, int]]
-    counts: DataFrame
+    words: list[tuple[bytes, float, float]]
+    pairs: list[tuple[bytes, bytes, float]]
+    values: DataFrame
     tokens: int
     distinct: int
-    log_mixture: np.ndarray
-    log_class_total: np.ndarray
+    unseen: float
 
 
 def _texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("text").cast("binary").alias("text"), *more)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Exact count of every token of the texts, the end included."""
+def count_pairs(docs: DataFrame, held: Column) -> DataFrame:
+    """Exact count of every pair of neighbouring words: ``held`` in the texts with that condition, ``kept`` in the others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        vocabulary, texts, parts, size = Vocabulary([END]), [], [], 0
 
         def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_pydict(
-                {"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())}
-            )
-            counts.clear()
-            return out
+            codes = np.concatenate(texts)
+            part = np.repeat(parts, [len(t) for t in texts])
+            pairs, n = np.unique((contexts_of(codes) << 32 | codes) << 1 | part, return_counts=True)
+            words, held = pa.array(vocabulary, pa.binary()), pairs & 1
+            columns = [words.take(pa.array(pairs >> 33)), words.take(pa.array(pairs >> 1 & 0xFFFFFFFF))]
+            columns += [pa.array(n * (1 - held)), pa.array(n * held)]
+            vocabulary.forget()
+            texts.clear()
+            parts.clear()
+            return pa.RecordBatch.from_arrays(columns, ["before", "word", "kept", "held"])
 
         for batch in batches:
-            for text in batch.column("text"):
-                counts.update(tokens_of(text.as_py()))
-                if len(counts) > WORDS_AT_ONCE:
+            for text, part in zip(batch.column("text"), batch.column("held").to_pylist()):
+                texts.append(vocabulary.codes(tokens_of(text.as_py())))
+                parts.append(part)
+                size += len(texts[-1])
+                if size > TOKENS_AT_ONCE:
                     yield flush()
-        yield flush()
+                    size = 0
+        if texts:
+            yield flush()
 
-    return _texts(docs).mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = _texts(docs, held.cast("int").alias("held")).mapInArrow(run, "before binary, word binary, kept bigint, held bigint")
+    return counts.groupBy("before", "word").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
 
 
-def count_class_pairs(docs: DataFrame, words: list[tuple[bytes, int, int]], held: Column) -> np.ndarray:
-    """Class bigrams of the texts: one table for those with ``held`` false and one for the others."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def learn_weights(n: np.ndarray, bucket: np.ndarray, parts: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, float]:
+    """Weight of the pair estimate for each bucket of context frequency, and of the word estimate in what is left.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, counts = Vocabulary(shared.value), np.zeros(2 * CLASSES**2, np.int64)
-        first = vocabulary.classes[vocabulary[END]]
-        for batch in batches:
-            for text, part in zip(batch.column("text"), batch.column("held").to_pylist()):
-                classes = vocabulary.classes[vocabulary.codes(tokens_of(text.as_py()))]
-                before = np.concatenate(([first], classes[:-1]))
-                np.add.at(counts, (part * CLASSES + before) * CLASSES + classes, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"cell": pa.array(cells, pa.int64()), "n": pa.array(counts[cells])})
-
-    cells = _texts(docs, held.cast("int").alias("held")).mapInArrow(run, "cell bigint, n bigint")
-    table = np.zeros(2 * CLASSES**2)
-    # At most one row per cell of the table comes back.
-    for batch in cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_batches():
-        table[batch.column("cell").to_numpy()] = batch.column("n").to_numpy()
-    return table.reshape(2, CLASSES, CLASSES)
-
-
-def _estimates(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bigram and unigram maximum-likelihood estimates, and the frequency bucket of every context."""
-    contexts, total = pairs.sum(axis=1), max(pairs.sum(), 1.0)
-    bigram = pairs / np.maximum(contexts, 1)[:, None]
-    bucket = np.minimum(-np.log2(np.maximum(contexts, 0.5) / total), 31).astype(int)
-    return bigram, pairs.sum(axis=0) / total, bucket
-
-
-def learn_weights(kept: np.ndarray, held: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of bigram, unigram and uniform estimate for each of 32 buckets of context frequency."""
-    bigram, unigram, bucket = _estimates(kept)
-    before, after = np.nonzero(held)
-    n, group = held[before, after], bucket[before]
-    parts = np.stack([bigram[before, after], unigram[after], np.full(len(after), 1 / CLASSES)])
-    weights = np.full((3, 32), 1 / 3)
+    ``parts`` holds the pair, word and uniform estimates of held-out pairs seen ``n`` times.
+    """
+    pair, word = np.full(BUCKETS, 0.5), 0.5
     for _ in range(rounds):
-        shares = weights[:, group] * parts
+        k = pair[bucket]
+        shares = np.stack([k, (1 - k) * word, (1 - k) * (1 - word)]) * parts
         shares *= n / shares.sum(axis=0)
         # One made-up count per estimate keeps buckets without held-out counts even, and every weight above zero.
-        mass = np.stack([np.bincount(group, s, 32) for s in shares]) + 1
-        weights = mass / mass.sum(axis=0)
-    return weights
+        mass = np.bincount(bucket, shares[0], BUCKETS) + 1
+        pair = mass / (mass + np.bincount(bucket, shares[1] + shares[2], BUCKETS) + 1)
+        word = (shares[1].sum() + 1) / (shares[1:].sum() + 2)
+    return pair, float(word)
+
+
+def _bucket(n: str) -> Column:
+    """Number of binary digits of a context's count; zero for contexts never seen."""
+    return F.least(F.ceil(F.log2(F.col(n) + 1)), F.lit(BUCKETS - 1)).cast("int")
+
+
+def _held_out_estimates(pairs: DataFrame, kept: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``learn_weights`` takes: held-out pairs with estimates less than a fifth apart are one entry with their mean."""
+    pair = F.coalesce(F.try_divide("kept", "before_kept"), F.lit(0.0))
+    word = F.col("word_kept") / max(kept, 1)
+    near = [F.coalesce(F.round(4 * F.log2(p)), F.lit(1.0)) for p in (pair, word)]
+    held = pairs.where("held > 0").groupBy(_bucket("before_kept").alias("bucket"), near[0].alias("p"), near[1].alias("w"))
+    rows = held.agg(F.sum("held").alias("n"), *(F.sum(F.col("held") * p) / F.sum("held") for p in (pair, word))).collect()
+    table = np.array([(r[0], *r[3:]) for r in rows], float).reshape(-1, 4).T
+    return table[1], table[0].astype(int), np.stack([table[2], table[3], np.full(len(rows), 1 / (distinct + 1))])
 
 
 def train(docs: DataFrame) -> LanguageModel:
     """Learn from all rows of ``docs``; null texts count as empty. A fifth of the texts, by hashed id, sets the weights."""
-    counts = written(count_words(docs), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where((F.col("n") * KNOWN_WORDS >= total) | (F.col("word") == END))
-    ranked = sorted(((bytes(r["word"]), r["n"]) for r in frequent.collect()), key=lambda x: (x[0] != END, -x[1], x[0]))
-    ranked = ranked or [(END, 0)]
-    words = [(w, n, i if i < OWN_CLASSES and n * OWN_CLASSES >= total else ending(w)) for i, (w, n) in enumerate(ranked)]
-    own = [w for w, _, c in words if c < OWN_CLASSES]
-
-    pairs = count_class_pairs(docs, words, F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
-    weights = learn_weights(pairs[0], pairs[1])
-    bigram, unigram, bucket = _estimates(pairs.sum(axis=0))
-    of = weights[:, bucket]
-    mixture = of[0][:, None] * bigram + of[1][:, None] * unigram + of[2][:, None] / CLASSES
-
-    # A class shared by endings holds its words with one added to each count, and one unknown word.
-    shared = counts.groupBy(_ending_column().alias("class")).agg((F.sum("n") + F.count("*")).alias("n"))
-    totals = np.ones(CLASSES)
-    for r in shared.where("class is not null").collect():
-        totals[r["class"]] += r["n"]
-    for w, n, _ in words[: len(own)]:
-        if w != END:
-            totals[ending(w)] -= n + 1
-    return LanguageModel(words, counts, total, distinct, np.log10(mixture).astype(np.float32), np.log10(totals))
+    pairs = written(count_pairs(docs, F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0), "pair-counts")
+    # Every word, the end included, closes one pair and opens another.
+    words = pairs.groupBy("word").agg(F.sum("kept").alias("word_kept"), F.sum(F.col("kept") + F.col("held")).alias("word_n"))
+    words = written(words, "word-counts")
+    kept, tokens, distinct = words.agg(
+        F.coalesce(F.sum("word_kept"), F.lit(0)), F.coalesce(F.sum("word_n"), F.lit(0)), F.count("*")
+    ).first()
+    pairs = written(pairs.join(words.toDF("before", "before_kept", "before_n"), "before").join(words, "word"), "pairs-in-context")
+    pair_weights, word_weight = learn_weights(*_held_out_estimates(pairs, kept, distinct))
+
+    unseen = (1 - word_weight) / (distinct + 1)
+    alone = F.col("word_n") * (word_weight / max(tokens, 1)) + unseen
+    weight = F.array(*map(F.lit, pair_weights.tolist()))
+    n, k = F.col("kept") + F.col("held"), F.get(weight, _bucket("before_n"))
+    pairs = pairs.select("before", "word", n.alias("n"), F.log10(1 + k * n / F.col("before_n") / ((1 - k) * alone)).alias("gain"))
+    # The weight left by a word as context counts with the word itself: a text has each as often as the other.
+    left = F.log10(1 - F.get(weight, _bucket("word_n")))
+    words = words.select("word", F.col("word_n").alias("n"), F.log10(F.col("word_n") + 1).alias("base"), (F.log10(alone) + left).alias("value"))
+
+    frequent = (F.col("n") * FREQUENT >= tokens) | (F.col("word") == END)
+    top_words = [(bytes(r["word"]), r["base"], r["value"]) for r in words.where(frequent).collect()]
+    frequent_pair = F.col("n") * FREQUENT >= tokens
+    top_pairs = [(bytes(r["before"]), bytes(r["word"]), r["gain"]) for r in pairs.where(frequent_pair).collect()]
+    # No word holds a space, so a pair joined by one is never taken for a word.
+    values = words.where(~frequent).select(F.col("word").alias("key"), F.lit(1).alias("seen"), "base", "value").union(
+        pairs.where(~frequent_pair).select(F.concat("before", F.lit(b" "), "word"), F.lit(0), F.lit(0.0), "gain")
+    )
+    top_words = sorted(top_words, key=lambda w: w[0]) or [(END, 0.0, math.log10(unseen))]
+    return LanguageModel(top_words, top_pairs, values, tokens, distinct, math.log10(unseen))
+
+
+def _by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Distinct keys, and the rows each occurs in, as often as it does."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return distinct, pa.ListArray.from_arrays(pa.array(np.append(starts, len(keys)), pa.int32()), pa.array(rows[order]))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -193,63 +195,88 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Also returns doc_id, n_tokens and n_known (tokens seen in training). A null
     or empty text is a single end; repeated rows are scored each.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((model.words, model.log_mixture, model.log_class_total))
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.pairs))
+    unseen = model.unseen
+    schema = pa.schema(
+        [
+            ("key", pa.binary()),
+            ("rows", pa.list_(pa.int64())),
+            ("doc_id", pa.int64()),
+            ("n_tokens", pa.int64()),
+            ("n_known", pa.int64()),
+            ("own_base", pa.float64()),
+            ("own_value", pa.float64()),
+        ]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, mixture, class_total = shared.value
-        vocabulary = Vocabulary(words)
-        first = vocabulary.classes[vocabulary[END]]
+        words, pairs = shared.value
+        vocabulary = Vocabulary([w for w, _, _ in words])
+        size = len(words)
+        # The last place stands for all other words.
+        base, value = np.array([w[1:] for w in words] + [(0.0, unseen)]).T
+        gains = sorted((vocabulary[b] << 32 | vocabulary[w], gain) for b, w, gain in pairs)
+        top = np.array([p for p, _ in gains] + [np.iinfo(np.int64).max])
+        gain = np.array([g for _, g in gains] + [0.0])
+        texts, ids, rows = [], [], []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            codes, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+            starts, row = np.cumsum(lengths) - lengths, np.repeat(rows, lengths)
+            pair, known = contexts_of(codes) << 32 | codes, np.minimum(codes, size)
+            place = np.searchsorted(top, pair)
+            frequent = top[place] == pair
+            sums = [np.add.reduceat(x, starts) for x in (codes < size, base[known], value[known] + gain[place] * frequent)]
+            # Two spaces: a key that neither a word nor a pair has, so that the text's own sums pass the join.
+            own = pa.array([b"  %d" % r for r in rows], pa.binary())
+            each = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1), pa.int32()), pa.array(rows, pa.int64()))
+            columns = [own, each, pa.array(ids, pa.int64()), pa.array(lengths), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+            spelled = pa.array(vocabulary, pa.binary())
+            found, places = _by_key(codes[codes >= size], row[codes >= size])
+            pairs, pair_places = _by_key(pair[~frequent], row[~frequent])
+            before, after = (spelled.take(pa.array(x)) for x in (pairs >> 32, pairs & 0xFFFFFFFF))
+            joined = pc.binary_join_element_wise(before, after, pa.scalar(b" ", pa.binary()))
+            for key, held in ((spelled.take(pa.array(found)), places), (joined, pair_places)):
+                yield pa.RecordBatch.from_arrays([key, held, *(pa.nulls(len(key), f.type) for f in list(schema)[2:])], schema=schema)
+            vocabulary.forget()
+            for held in (texts, ids, rows):
+                held.clear()
+
+        tokens = 0
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                tokens = tokens_of(text.as_py())
-                codes = vocabulary.codes(tokens)
-                classes = vocabulary.classes[codes]
-                logs = vocabulary.log_counts[codes]
-                before = np.concatenate(([first], classes[:-1]))
-                own = classes < OWN_CLASSES
-                within = np.where(own, 0.0, logs - class_total[classes])
-                rare = Counter(tokens[i] for i in np.flatnonzero(codes >= len(words)).tolist())
-                rows.append(
-                    (
-                        len(tokens),
-                        len(tokens) - rare.total(),
-                        float(mixture[before, classes].sum(dtype=float) + within.sum()),
-                        float(logs.sum()),
-                        [{"word": w, "n": n} for w, n in rare.items()],
-                    )
-                )
-            values = [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *values], names)
-
-    kinds = [
-        pa.field("n_tokens", pa.int64()),
-        pa.field("known", pa.int64()),
-        pa.field("model_part", pa.float64()),
-        pa.field("base_part", pa.float64()),
-        pa.field("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))),
-    ]
-    names = ["row", "doc_id", *(k.name for k in kinds)]
+            for text, doc_id, row in zip(batch.column("text"), batch.column("doc_id").to_pylist(), batch.column("row").to_pylist()):
+                texts.append(vocabulary.codes(tokens_of(text.as_py())))
+                ids.append(doc_id)
+                rows.append(row)
+                tokens += len(texts[-1])
+                if tokens > TOKENS_AT_ONCE:
+                    yield from flush()
+                    tokens = 0
+        if texts:
+            yield from flush()
+
     texts = _texts(docs, F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"))
-    schema = (
-        "row bigint, doc_id bigint, n_tokens bigint, known bigint, model_part double, base_part double, "
-        "rare array<struct<word: binary, n: bigint>>"
+    parts = texts.mapInArrow(
+        run,
+        "key binary, rows array<bigint>, doc_id bigint, n_tokens bigint, n_known bigint, own_base double, own_value double",
     )
-    parts = written(texts.mapInArrow(run, schema), "text-scores")
-    rare = parts.select("row", F.inline("rare")).withColumnRenamed("n", "times")
-    counts = model.counts.where(F.col("n") * KNOWN_WORDS < model.tokens)
-    seen = (
-        rare.join(counts, "word")
-        .groupBy("row")
-        .agg(F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"), F.sum("times").alias("times"))
+    # A word not seen in training has the broadcast value of all such words already.
+    value = F.col("value") - F.col("seen") * unseen
+    found = parts.join(model.values, "key", "left").where("n_tokens is not null or seen is not null").select(
+        F.explode("rows").alias("row"),
+        "doc_id",
+        "n_tokens",
+        F.coalesce("n_known", "seen").alias("n_known"),
+        F.coalesce("own_base", "base").alias("base"),
+        F.coalesce("own_value", value).alias("value"),
     )
-    logs = F.coalesce("logs", F.lit(0.0))
     spread = math.log10(model.tokens + model.distinct + 1)
-    return parts.drop("rare").join(seen, "row", "left").select(
+    sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "value")))
+    return sums.select(
         "doc_id",
         "n_tokens",
-        (F.col("known") + F.coalesce("times", F.lit(0))).alias("n_known"),
-        (F.col("base_part") + logs - F.col("n_tokens") * spread).alias("base_score"),
-        (F.col("model_part") + logs).alias("score"),
+        "n_known",
+        (F.col("base") - F.col("n_tokens") * spread).alias("base_score"),
+        F.col("value").alias("score"),
     )

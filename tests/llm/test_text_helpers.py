@@ -96,12 +96,12 @@ def test_edits_keep_exact_token_counts(rng, monkeypatch):
 
 
 def test_mixture_weights_favour_what_predicts_held_out_text():
-    kept = np.zeros((lm_scoring.CLASSES,) * 2)
-    kept[0, 1] = kept[1, 0] = 500
-    assert lm_scoring.learn_weights(kept, kept)[0, 1] > 0.9
-    noise = np.zeros_like(kept)
-    noise[0, 2:] = 5
-    assert lm_scoring.learn_weights(kept, noise)[2, 1] > 0.9
+    # Two words that always follow each other, then contexts followed by words never seen.
+    bucket, uniform = np.array([1, 1]), np.full(2, 1 / 1022)
+    pair, _ = lm_scoring.learn_weights(np.array([500, 500]), bucket, np.stack([np.ones(2), np.full(2, 0.5), uniform]))
+    assert pair[1] > 0.9
+    pair, word = lm_scoring.learn_weights(np.array([2550, 2550]), bucket, np.stack([np.zeros(2), np.zeros(2), uniform]))
+    assert (1 - pair[1]) * (1 - word) > 0.9
 
 
 def test_toxicity_finds_words_that_only_confirmed_texts_have():

@@ -132,6 +132,23 @@ def test_language_scores_equal_plain_counts(spark, docs):
         assert r["score"] <= 0
 
 
+def test_language_scores_know_every_pair_of_words(spark, monkeypatch):
+    """Rare words in the order of the training texts are likelier than the same words in another order."""
+    rows = [row(i, " ".join(f"{chr(97 + (i + j) % 26)}{i}x{j}end" for j in range(40))) for i in range(100)]
+    train = spark.createDataFrame([*rows, *(row(1000 + i, r[1]) for i, r in enumerate(rows))], SCHEMA)
+    words = rows[7][1].split()
+    texts = spark.createDataFrame([row(1, " ".join(words)), row(2, " ".join([*words[1::2], *words[::2]]))], SCHEMA)
+    found = []
+    for frequent in (1 << 16, 10):
+        # With few broadcast values nearly all words and pairs go through the join.
+        monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+        scores = {r["doc_id"]: r for r in lm_scoring.score_documents(texts, lm_scoring.train(train)).collect()}
+        assert scores[1]["base_score"] == pytest.approx(scores[2]["base_score"])
+        assert scores[1]["score"] > scores[2]["score"] + len(words)
+        found.append([scores[i]["score"] for i in (1, 2)])
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_archives_round_trip_payloads_that_quote_records(spark, tmp_path):
     quoted = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     html = [None, "", "é" * 200, "é" * 200, quoted, quoted * 40, "x" + "WARC/1.0\r\n" * 30, quoted * 40, "\r\n\r\n", "z" * 99, "z" * 99]
