@@ -67,8 +67,6 @@ TEMPLATES = {
 }
 UNKNOWN = ""
 WORD = re.compile(r"[a-z]+|\d+")
-# Every template has one of these words, so a paragraph without them shares too little with any.
-MARK = re.compile("licen[sc]e|redistribut|permission|terms of", re.IGNORECASE)
 COPIES = 40
 BACKGROUND = 4000
 
@@ -92,6 +90,12 @@ class LicenseModel:
 
     def __post_init__(self) -> None:
         self.templates = {k: [pairs_of(words_of(t)) for t in v] for k, v in TEMPLATES.items()}
+        self.pairs = frozenset().union(*(t for ts in self.templates.values() for t in ts))
+
+    def fitting(self, words: list[str]) -> list[set[tuple[str, ...]]]:
+        """Templates of which the words hold enough pairs; without one, no part of them can be a notice."""
+        held = self.pairs.intersection(zip(words, words[1:]))
+        return [t for ts in self.templates.values() for t in ts if held and len(t & held) >= self.least_overlap * len(t)]
 
     def probabilities(self, words: list[str]) -> np.ndarray:
         held = {self.features[f] for f in [*((w,) for w in words), *zip(words, words[1:])] if f in self.features}
@@ -117,7 +121,7 @@ class LicenseModel:
         """Confirmed notices of a text by paragraph, numbered from zero."""
         found = []
         for number, line in enumerate((text or "").split("\n")):
-            if MARK.search(line):
+            if self.fitting(words_of(line)):
                 family, probability, overlap = self.classify(line)
                 if family:
                     found.append({"paragraph": number, "family": family, "probability": probability, "overlap": overlap})

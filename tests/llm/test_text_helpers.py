@@ -128,5 +128,11 @@ def test_license_model_tells_families_and_other_uses_apart():
         assert model.notices(other) == []
 
 
+def test_license_notices_need_no_keyword():
+    model = license_scan.fit([["the", "road", "was", "long"], ["we", "sell", "fresh", "bread"]] * 50)
+    text = "Text available under CC BY 4.0\nText available under CC BY-SA 4.0"
+    assert [n["family"] for n in model.notices(text)] == ["CC-BY-4.0", "CC-BY-SA-4.0"]
+
+
 def test_tokenizer_folder_can_be_named():
     assert tokenizer_path("x.json", "/models") == os.path.join("/models", "x.json")
