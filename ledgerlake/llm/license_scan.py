@@ -11,8 +11,10 @@ the predicted family.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,8 @@ TEMPLATES = {
 }
 UNKNOWN = ""
 WORD = re.compile(r"[a-z]+|\d+")
+# So many words may stand between two parts of a wrapped notice.
+NEAR = 8
 COPIES = 40
 BACKGROUND = 4000
 
@@ -79,6 +83,11 @@ def pairs_of(words: list[str]) -> set[tuple[str, ...]]:
     return set(zip(words, words[1:]))
 
 
+def places_of(words: list[str]) -> dict[tuple[str, ...], int]:
+    """Word pairs of a template with their order."""
+    return {pair: i for i, pair in enumerate(zip(words, words[1:]))}
+
+
 @dataclass
 class LicenseModel:
     features: dict[tuple[str, ...], int]
@@ -89,13 +98,13 @@ class LicenseModel:
     least_overlap: float = 0.6
 
     def __post_init__(self) -> None:
-        self.templates = {k: [pairs_of(words_of(t)) for t in v] for k, v in TEMPLATES.items()}
+        self.templates = {k: [places_of(words_of(t)) for t in v] for k, v in TEMPLATES.items()}
         self.pairs = frozenset().union(*(t for ts in self.templates.values() for t in ts))
 
-    def fitting(self, words: list[str]) -> list[set[tuple[str, ...]]]:
+    def fitting(self, words: list[str]) -> list[dict[tuple[str, ...], int]]:
         """Templates of which the words hold enough pairs; without one, no part of them can be a notice."""
         held = self.pairs.intersection(zip(words, words[1:]))
-        return [t for ts in self.templates.values() for t in ts if held and len(t & held) >= self.least_overlap * len(t)]
+        return [t for ts in self.templates.values() for t in ts if held and len(t.keys() & held) >= self.least_overlap * len(t)]
 
     def probabilities(self, words: list[str]) -> np.ndarray:
         held = {self.features[f] for f in [*((w,) for w in words), *zip(words, words[1:])] if f in self.features}
@@ -110,22 +119,66 @@ class LicenseModel:
         best = int(odds.argmax())
         family = self.families[best]
         pairs = pairs_of(words)
-        fit = {k: max(len(t & pairs) / len(t) for t in ts) for k, ts in self.templates.items()}
+        fit = {k: max(len(t.keys() & pairs) / len(t) for t in ts) for k, ts in self.templates.items()}
         overlap = fit.get(family, 0.0)
         # A paragraph that fits another family's template better does not confirm the prediction.
         if odds[best] < self.least_probability or overlap < max(self.least_overlap, *fit.values()):
             family = UNKNOWN
         return family, float(odds[best]), overlap
 
+    def _runs(self, words: list[str], lines: list[int], template: dict[tuple[str, ...], int]) -> Iterator[tuple[int, int, int]]:
+        """Shortest runs of words that hold enough of a template, with what follows closely: pairs held, first and last line."""
+        hits = [(i, p) for i, p in enumerate(zip(words, words[1:])) if p in template]
+        held: Counter[tuple[str, ...]] = Counter()
+        first = 0
+
+        def follows(a: int, b: int) -> bool:
+            return hits[b][0] - hits[a][0] <= NEAR and template[hits[a][1]] < template[hits[b][1]]
+
+        for last, (_, pair) in enumerate(hits):
+            held[pair] += 1
+            while held[hits[first][1]] > 1:
+                held[hits[first][1]] -= 1
+                first += 1
+            if len(+held) < self.least_overlap * len(template):
+                continue
+            # The rest of the notice may stand on the lines around, in the template's order.
+            start, end, seen = first, last, set(+held)
+            while end + 1 < len(hits) and follows(end, end + 1) and hits[end + 1][1] not in seen:
+                end += 1
+                seen.add(hits[end][1])
+            while start and follows(start - 1, start) and hits[start - 1][1] not in seen:
+                start -= 1
+                seen.add(hits[start][1])
+            yield len(seen), lines[hits[start][0]], lines[hits[end][0] + 1]
+            held[hits[first][1]] -= 1
+            first += 1
+
     def notices(self, text: str | None) -> list[dict]:
-        """Confirmed notices of a text by paragraph, numbered from zero."""
-        found = []
-        for number, line in enumerate((text or "").split("\n")):
-            if self.fitting(words_of(line)):
-                family, probability, overlap = self.classify(line)
+        """Confirmed notices of a text, each with the number of its first line, from zero.
+
+        A notice may be wrapped over neighbouring lines; a line without words,
+        such as an empty comment, ends it. Of notices that share a line the one
+        closest to its template counts.
+        """
+        if not self.fitting(words_of(text or "")):
+            return []
+        of_line = [words_of(line) for line in text.split("\n")]
+        runs = set()
+        for wordy, block in groupby(range(len(of_line)), lambda i: bool(of_line[i])):
+            if wordy:
+                lines = [i for i in block for _ in of_line[i]]
+                words = [w for i in range(lines[0], lines[-1] + 1) for w in of_line[i]]
+                for template in self.fitting(words):
+                    runs |= {(-n / len(template), -n, end - start, start, end) for n, start, end in self._runs(words, lines, template)}
+        found, taken = [], set()
+        for *_, start, end in sorted(runs):
+            if taken.isdisjoint(range(start, end + 1)):
+                family, probability, overlap = self.classify(" ".join(w for i in range(start, end + 1) for w in of_line[i]))
                 if family:
-                    found.append({"paragraph": number, "family": family, "probability": probability, "overlap": overlap})
-        return found
+                    found.append({"paragraph": start, "family": family, "probability": probability, "overlap": overlap})
+                    taken.update(range(start, end + 1))
+        return sorted(found, key=lambda n: n["paragraph"])
 
 
 def varied(notice: str, rng: np.random.Generator, filler: list[str]) -> list[str]:
@@ -196,7 +249,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Licence notices of every document.
 
     Returns doc_id, families (distinct and sorted, empty if none) and notices:
-    paragraph number, family, probability and overlap with the template. Null
+    number of the first line (paragraph), family, probability and overlap with the template. Null
     and empty texts have none; repeated rows are scanned each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

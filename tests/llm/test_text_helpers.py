@@ -134,5 +134,21 @@ def test_license_notices_need_no_keyword():
     assert [n["family"] for n in model.notices(text)] == ["CC-BY-4.0", "CC-BY-SA-4.0"]
 
 
+def test_license_notices_wrapped_over_lines():
+    model = license_scan.fit([["the", "road", "was", "long"], ["we", "sell", "fresh", "bread"]] * 50)
+    text = """# A tool for roads.
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# Released under the
+# MIT License.
+# Licensed under CC BY 4.0.
+"""
+    assert [(n["paragraph"], n["family"]) for n in model.notices(text)] == [(2, "GPL-3.0"), (7, "MIT"), (9, "CC-BY-4.0")]
+
+
 def test_tokenizer_folder_can_be_named():
     assert tokenizer_path("x.json", "/models") == os.path.join("/models", "x.json")
