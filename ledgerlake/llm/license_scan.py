@@ -21,51 +21,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+
+def _gnu(name: str, *versions: str) -> tuple[str, ...]:
+    """Short notices and the file header of a GNU licence; versions as they are written."""
+    return tuple(
+        notice
+        for version in versions
+        for notice in (
+            f"Licensed under the GNU {name}, version {version}.",
+            f"This work is licensed under the GNU {name}, version {version}.",
+            f"redistribute it and/or modify it under the terms of the GNU {name} version {version}",
+            f"redistribute it and/or modify it under the terms of the GNU {name} as published by the "
+            f"Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+        )
+    )
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    terms = {"": "", "-NC": "-NonCommercial", "-SA": "-ShareAlike", "-ND": "-NoDerivatives"}
+    terms |= {"-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+    ports = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    return {
+        f"CC-BY{short}-{version}": (
+            f"Licensed under CC BY{short} {version}.",
+            f"This work is licensed under a Creative Commons Attribution{long} {version} {port} License",
+        )
+        for short, long in terms.items()
+        for version, port in ports.items()
+    }
+
+
 # Common short notices by SPDX identifier of the licence.
 TEMPLATES = {
+    "0BSD": ("Released under the Zero-Clause BSD License", "Licensed under the BSD Zero Clause License"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "Apache-1.1": ("Licensed under the Apache Software License, Version 1.1",),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance",
         "This project is released under the Apache 2.0 license",
     ),
+    "Artistic-2.0": ("Licensed under the Artistic License 2.0", "under the terms of the Artistic License, version 2.0"),
+    "BSD-2-Clause": (
+        "Released under the 2-clause BSD License",
+        "Licensed under the BSD 2-Clause License",
+        "Licensed under the Simplified BSD License",
+    ),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Use of this source code is governed by a BSD-style license",
         "Released under the 3-clause BSD License",
+        "Licensed under the BSD 3-Clause License",
     ),
-    "CC-BY-4.0": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-        "Licensed under CC BY 4.0.",
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    **_creative_commons(),
+    "CC0-1.0": (
+        "Released under CC0 1.0.",
+        "Licensed under the CC0 1.0 Universal Public Domain Dedication",
+        "has waived all copyright and related or neighboring rights to this work",
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "redistribute it and/or modify it under the terms of the GNU General Public License version 2",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "redistribute it and/or modify it under the terms of the GNU General Public License version 3",
-    ),
-    "LGPL-3.0": (
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "redistribute it and/or modify it under the terms of the GNU Lesser General Public License version 3",
+    "CDDL-1.0": ("subject to the terms of the Common Development and Distribution License, Version 1.0",),
+    "CDDL-1.1": ("subject to the terms of the Common Development and Distribution License, Version 1.1",),
+    "ECL-2.0": ("Licensed under the Educational Community License, Version 2.0",),
+    "EPL-1.0": ("made available under the terms of the Eclipse Public License v1.0",),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License v. 2.0",),
+    "EUPL-1.1": ("Licensed under the European Union Public Licence, Version 1.1",),
+    "EUPL-1.2": ("Licensed under the European Union Public Licence, Version 1.2",),
+    "GFDL-1.2": ("under the terms of the GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("under the terms of the GNU Free Documentation License, Version 1.3",),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "ISC": (
+        "Released under the ISC License",
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
+    "LGPL-2.0": _gnu("Library General Public License", "2"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ),
+    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1",),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0",
     ),
+    "MS-PL": ("Licensed under the Microsoft Public License",),
+    "ODbL-1.0": ("made available under the Open Database License",),
+    "OFL-1.1": ("This Font Software is licensed under the SIL Open Font License, Version 1.1.",),
+    "PostgreSQL": ("Released under the PostgreSQL License",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "WTFPL": ("under the terms of the Do What The Fuck You Want To Public License",),
+    "Zlib": (
+        "Released under the zlib License",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications",
+    ),
 }
 UNKNOWN = ""
 WORD = re.compile(r"[a-z]+|\d+")
@@ -181,44 +236,57 @@ class LicenseModel:
         return sorted(found, key=lambda n: n["paragraph"])
 
 
-def varied(notice: str, rng: np.random.Generator, filler: list[str]) -> list[str]:
+def varied(notice: str, rng: np.random.Generator, filler: np.ndarray) -> list[str]:
     """The words of a notice with a few lost or foreign ones and some text around it."""
     words = [w for w in words_of(notice) if rng.random() > 0.05]
-    around = [str(w) for w in rng.choice(filler, rng.integers(0, 12))] if filler else []
+    around = [str(w) for w in rng.choice(filler, rng.integers(0, 12))] if len(filler) else []
     cut = int(rng.integers(0, len(around) + 1))
     return around[:cut] + words + around[cut:]
 
 
-def fit(background: list[list[str]], steps: int = 1000, seed: int = 7) -> LicenseModel:
+def fit(background: list[list[str]], steps: int = 200, seed: int = 7) -> LicenseModel:
     """Train on varied templates and on background paragraphs; a fifth of both calibrates the confidence."""
     rng = np.random.default_rng(seed)
     families = [UNKNOWN, *TEMPLATES]
-    filler = sorted({w for p in background for w in p})
+    filler = np.array(sorted({w for p in background for w in p}))
     rows = [(p, 0) for p in background]
+    templates = [(label, pairs_of(words_of(t))) for label, ts in enumerate(TEMPLATES.values(), 1) for t in ts]
+
+    def closest(words: list[str]) -> set[int]:
+        held = pairs_of(words)
+        fits = [(len(t & held) / len(t), label) for label, t in templates]
+        best = max(fits)[0]
+        return {label for fit, label in fits if fit == best}
+
     for label, notices in enumerate(TEMPLATES.values(), 1):
-        rows += [(varied(n, rng, filler), label) for n in notices for _ in range(COPIES)]
+        copies = [varied(n, rng, filler) for n in notices for _ in range(COPIES)]
+        # A copy that lost what sets it apart from a close relative, such as the version, teaches nothing.
+        rows += [(words, label) for words in copies if closest(words) == {label}]
     vocabulary = sorted({w for n in TEMPLATES.values() for t in n for w in words_of(t)})
     # Words of licences in no order name none.
     rows += [([str(w) for w in rng.choice(vocabulary, rng.integers(1, 12))], 0) for _ in range(10 * COPIES)]
     known = {(w,) for w in vocabulary} | {p for n in TEMPLATES.values() for t in n for p in pairs_of(words_of(t))}
     features = {f: i for i, f in enumerate(sorted(known))}
-    inputs = np.zeros((len(rows), len(features) + 1))
+    inputs = np.zeros((len(rows), len(features) + 1), np.float32)
     inputs[:, -1] = 1
     for i, (words, _) in enumerate(rows):
         for f in [*((w,) for w in words), *zip(words, words[1:])]:
             if f in features:
                 inputs[i, features[f]] = 1
-    wanted = np.eye(len(families))[[label for _, label in rows]]
+    wanted = np.eye(len(families), dtype=np.float32)[[label for _, label in rows]]
     held = rng.random(len(rows)) < 0.2
-    weights = np.zeros((inputs.shape[1], len(families)))
+    weights = np.zeros((inputs.shape[1], len(families)), np.float32)
 
     def shares(logits: np.ndarray) -> np.ndarray:
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
     x, y = inputs[~held], wanted[~held]
+    # With this momentum a step goes as far as ten plain ones.
+    change = np.zeros_like(weights)
     for _ in range(steps):
-        weights -= 2.0 * (x.T @ (shares(x @ weights) - y) / len(x) + 1e-5 * weights)
+        change = 0.9 * change - 2.0 * (x.T @ (shares(x @ weights) - y) / len(x) + 1e-5 * weights)
+        weights += change
     logits = inputs[held] @ weights
 
     def surprise(temperature: float) -> float:

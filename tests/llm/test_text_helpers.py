@@ -150,5 +150,26 @@ def test_license_notices_wrapped_over_lines():
     assert [(n["paragraph"], n["family"]) for n in model.notices(text)] == [(2, "GPL-3.0"), (7, "MIT"), (9, "CC-BY-4.0")]
 
 
+def test_close_relatives_among_licenses_are_told_apart():
+    model = license_scan.fit([["the", "road", "was", "long"], ["we", "sell", "fresh", "bread"]] * 50)
+    for family, notices in license_scan.TEMPLATES.items():
+        assert {model.classify(notice)[0] for notice in notices} == {family}
+    gnu = """it under the terms of the GNU {} as published by the
+Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+    for text, family in (
+        (gnu.format("Affero General Public License", "3"), "AGPL-3.0"),
+        (gnu.format("General Public License", "3"), "GPL-3.0"),
+        (gnu.format("General Public License", "2"), "GPL-2.0"),
+        (gnu.format("Lesser General Public License", "2.1"), "LGPL-2.1"),
+        ("Photos are licensed under CC BY 3.0.", "CC-BY-3.0"),
+        ("Photos are licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Text released under CC0 1.0.", "CC0-1.0"),
+        ("Released under the 2-clause BSD license", "BSD-2-Clause"),
+        ("Code licensed under the ISC license", "ISC"),
+    ):
+        assert [n["family"] for n in model.notices(text)] == [family]
+
+
 def test_tokenizer_folder_can_be_named():
     assert tokenizer_path("x.json", "/models") == os.path.join("/models", "x.json")
