@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-Every long run of key-like characters is a candidate. Its shape, how much of it
+Every long run of key-like characters is a candidate, and so is any value that
+is assigned to a credential name or stands in a URL's user part. Its shape, how much of it
 ordinary words cover, the path it was found under and the words beside it are
 the features of a forest trained on labelled findings. All steps are column
 expressions and JVM-side model code.
@@ -18,6 +19,12 @@ from pyspark.sql import functions as F
 LEAST_CHARS = 16
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{LEAST_CHARS},}}"
 SECRET_FROM = 0.5
+# What introduces a value of any length and characters, and the value: after a credential name, or in a URL before the @.
+GIVEN = (
+    r"""((?i:passw|passphrase|pwd|secret|token|credential|api[_-]?key|access[_-]?key|private[_-]?key)[\w.-]*["'`\]]*\s*(?::=|=>|[=:])\s*)"""
+    r"""("[^"\n]+|'[^'\n]+|`[^`\n]+|[^\s"'`]*[^\s"'`,;])"""
+    r"""|(://(?:[^\s/:@]*:)?)[^\s/@]+(?=@)"""
+)
 
 # Words that often stand before a secret, and before harmless values of the same shape.
 NAMED = "token|secret|passw|pwd|credential|bearer|auth|private|api|key"
@@ -30,13 +37,39 @@ WORD_PARTS = (
 )
 
 
+def _given_values(docs: DataFrame, path: Column) -> DataFrame:
+    """Values that their surroundings present as credentials, unless they are key-like runs anyway."""
+    docs = docs.where(F.col("text").rlike(GIVEN)).select(F.col("doc_id").cast("bigint").alias("doc_id"), path.alias("path"), "text")
+    whole, name, url = (F.regexp_extract_all("text", F.lit(GIVEN), F.lit(group)) for group in (0, 1, 3))
+    between = F.split("text", GIVEN, -1)
+    found = docs.select("*", F.posexplode(F.arrays_zip(whole.alias("whole"), name.alias("name"), url.alias("url"))).alias("n", "hit"), between.alias("between"))
+    earlier = F.slice(F.regexp_extract_all("text", F.lit(GIVEN), F.lit(0)), F.lit(1), F.col("n"))
+    start = F.length(F.array_join(F.slice("between", F.lit(1), F.col("n") + 1), "")) + F.length(F.array_join(earlier, ""))
+    lead = F.length("hit.name") + F.length("hit.url")
+    quote = F.when((F.length("hit.name") > 0) & F.substring("hit.whole", lead + 1, F.lit(1)).isin('"', "'", "`"), 1).otherwise(0)
+    found = found.withColumn("start", start + lead + quote).withColumn("candidate", F.substring("hit.whole", lead + quote + 1, F.length("hit.whole")))
+    found = found.withColumn("front", F.substring("text", F.lit(1), F.col("start")))
+    found = found.where(~(F.col("candidate").rlike(f"^{CANDIDATE}$") & ~F.col("front").rlike("[A-Za-z0-9+/_=-]$")))
+    words = F.split("front", r"\s+")
+    rest = F.substring("text", F.col("start") + F.length("candidate") + 1, F.length("text"))
+    return found.select(
+        "doc_id",
+        "path",
+        (F.size(words) - 1).alias("position"),
+        "candidate",
+        F.array_join(F.slice(words, F.greatest(F.size(words) - 2, F.lit(1)), F.lit(3)), " ").alias("before"),
+        F.regexp_extract(rest, r"^\S*\s+(\S+)", 1).alias("after"),
+    )
+
+
 def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Key-like strings of the texts: doc_id, path, position (word number), candidate, before and after.
+    """Key-like strings and given credentials of the texts: doc_id, path, position (word number), candidate, before and after.
 
     ``before`` is the two words in front of it with anything attached to it,
     ``after`` the next word. Null and empty texts have none.
     """
     words = F.split(F.coalesce("text", F.lit("")), r"\s+")
+    given = _given_values(docs, F.col(path) if path else F.lit(""))
     docs = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         (F.col(path) if path else F.lit("")).alias("path"),
@@ -56,9 +89,10 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     # One word can hold several, as in key=value pairs without spaces.
     found = found.withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"))))
     attached = F.expr("substring_index(word, candidate, 1)")
-    return found.select(
+    runs = found.select(
         "doc_id", "path", "position", "candidate", F.concat_ws(" ", "b2", "b1", attached).alias("before"), "after"
     )
+    return runs.unionByName(given)
 
 
 def _share(pattern: str) -> Column:
@@ -83,6 +117,7 @@ def features() -> dict[str, Column]:
         "named": F.col("before").rlike(f"(?i)({NAMED})").cast("int"),
         "harmless": F.col("before").rlike(rf"(?i)\b({HARMLESS})\b").cast("int"),
         "assigned": F.col("before").rlike(r"""[=:]\s*["'(]?$""").cast("int"),
+        "in_url": F.col("before").rlike(r"://[^\s/@]*$").cast("int"),
         "quoted": F.col("before").rlike(r"""["'`]$""").cast("int"),
         "sample_path": F.coalesce(F.col("path").rlike(f"(?i)({SAMPLE_PATH})").cast("int"), F.lit(0)),
         "plain_after": F.col("after").rlike(r"^[a-z]+[.,]?$").cast("int"),

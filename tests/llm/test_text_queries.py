@@ -181,6 +181,18 @@ def test_secret_forest_keeps_keys_and_drops_lookalikes(spark):
     assert [(r["doc_id"], r["secret_sha256"]) for r in found] == [(1, hashlib.sha256(a.encode()).hexdigest())]
 
 
+def test_secret_candidates_include_given_credentials(spark):
+    # All passwords here are made up for the test.
+    text = 'so password = "Tr0ub4dor&3" and\npostgres://app:pw12345@host then pwd: \'two words\' end'
+    docs = spark.createDataFrame([(1, text), (2, "a plain text"), (3, None)], "doc_id long, text string")
+    found = {(r["position"], r["candidate"], r["before"], r["after"]) for r in secret_scan.candidates(docs).collect()}
+    assert {
+        (3, "Tr0ub4dor&3", 'password = "', "and"),
+        (5, "pw12345", '"Tr0ub4dor&3" and postgres://app:', "then"),
+        (8, "two words", "then pwd: '", "end"),
+    } <= found
+
+
 def test_every_text_operator_takes_an_empty_table(spark, docs, tmp_path):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
