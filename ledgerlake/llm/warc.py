@@ -49,9 +49,9 @@ def write_archive(pages: DataFrame, path: str, written_at: dt.datetime | None =
     digests = written(pages.select("page_id", digest.alias("digest"), F.octet_length("payload").alias("bytes")), "digests")
     digests = digests.where((F.col("bytes") >= LEAST_REVISIT_BYTES) & F.col("page_id").isNotNull())
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("page_id > first").select("page_id", "first").distinct()
-    # Two numbers per repeated page: small enough to be sent to the pages more often than not.
-    pages = pages.join(written(revisits, "revisits"), "page_id", "left")
+    revisits = digests.join(firsts, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
+    # An id may occur with several payloads, of which only some repeat an earlier page.
+    pages = pages.withColumn("digest", digest).join(written(revisits, "revisits"), ["page_id", "digest"], "left")
 
     again = F.col("first").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _line("Content-Length", F.octet_length("payload").cast("string")), F.lit("\r\n"))
@@ -62,7 +62,7 @@ def write_archive(pages: DataFrame, path: str, written_at: dt.datetime | None =
         _line("WARC-Record-ID", _urn("page_id")),
         _line("WARC-Target-URI", F.col("url")),
         _line("WARC-Date", at),
-        _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
+        _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(again, F.concat(_line("WARC-Refers-To", _urn("first")), _line("WARC-Profile", SAME_PAYLOAD))).otherwise(""),
         _line("Content-Type", "application/http; msgtype=response"),
     )

@@ -167,6 +167,13 @@ def test_archives_round_trip_payloads_that_quote_records(spark, tmp_path):
     assert len(found) == len(html)
 
 
+def test_archives_store_every_payload_of_a_repeated_id(spark, tmp_path):
+    rows = [(1, None, "a" * 200), (2, None, "a" * 200), (2, None, "b" * 200)]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    stored = "".join(r["value"] for r in spark.read.text(str(tmp_path / "a")).collect())
+    assert stored.count("a" * 200) == stored.count("b" * 200) == 1
+
+
 def test_secret_forest_keeps_keys_and_drops_lookalikes(spark):
     # All keys and hashes here are made up for the test.
     def findings(before, label, upper=False):
