@@ -28,7 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
-REMEMBERED = 800_000
+# What one worker remembers of chunks and of the words in them at most, in bytes.
+CHUNK_BYTES = 96 << 20
+WORD_BYTES = 64 << 20
+# Two objects' headers and their place in a table.
+ENTRY_BYTES = 180
 IDS_PER_BLOCK = 1 << 16
 
 # A merge is one integer: its rank above, the id of the merged token below.
@@ -76,16 +80,27 @@ def sufficient_lookahead(merges: list[tuple[int, int, int]]) -> int:
 
 
 class Remembered(dict):
-    """Results of a function by argument, computed on first use."""
+    """Results of a function by argument, computed on first use and kept within a number of bytes."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], limit: int):
         super().__init__()
-        self.compute = compute
+        self.compute, self.limit, self.held = compute, limit, 0
 
     def __missing__(self, key: str) -> bytes:
-        self[key] = value = self.compute(key)
+        value = self.compute(key)
+        size = ENTRY_BYTES + len(key) * (1 if key.isascii() else 2) + len(value)
+        if size < self.limit // 100:
+            self.held += size
+            if self.held > self.limit:
+                self.clear()
+                self.held = size
+            self[key] = value
         return value
 
+    def clear(self) -> None:
+        super().clear()
+        self.held = 0
+
 
 class BpeCodec:
     """Encoder and decoder for a tokenizer file with byte-level BPE and word-end symbols."""
@@ -111,11 +126,16 @@ class BpeCodec:
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.size = {i: len(t.removesuffix(WORD_END)) for t, i in self.vocab.items()}
-        self.known = Remembered(self._encode_chunk)
-        self.words = Remembered(lambda word: array("I", self.encode_word(word.encode())).tobytes())
+        self.known = Remembered(self._encode_chunk, CHUNK_BYTES)
+        self.words = Remembered(lambda word: array("I", self.encode_word(word.encode())).tobytes(), WORD_BYTES)
         self.spelling = {i: t.encode() for i, t in self.token.items()}
         self.letter_byte = {c: b for b, c in enumerate(letters)}
 
+    def forget(self) -> None:
+        """Give back what was remembered of the texts seen so far."""
+        self.known.clear()
+        self.words.clear()
+
     def _merge(self, ids: list[int]) -> list[int]:
         """Merge the earliest-ranked adjacent pair, leftmost first, until none is left."""
         rank = self.rank
@@ -163,11 +183,7 @@ class BpeCodec:
             controls = any(c in part for c in SEPARATOR_CONTROLS)
             chunks = WHITE_SPACE.split(part) if controls else part.split()
             for at in range(0, len(chunks), IDS_PER_BLOCK):
-                block = chunks[at : at + IDS_PER_BLOCK]
-                yield b"".join(map(known.__getitem__, block))
-                for table in (known, self.words):
-                    if len(table) > REMEMBERED:
-                        table.clear()
+                yield b"".join(map(known.__getitem__, chunks[at : at + IDS_PER_BLOCK]))
 
     def encode(self, text: str) -> list[int]:
         return array("I", b"".join(self.encode_blocks(text))).tolist()
@@ -244,6 +260,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, keep_ids: bool = True) ->
             if keep_ids:
                 columns["ids"] = pa.array(kept, pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(columns)
+        codec.forget()
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe_codec, decontamination, exact_dedup, license_scan, lm_scoring, simhash, toxicity, warc
+from ledgerlake.llm import (
+    bpe_codec,
+    byte_transducer,
+    decontamination,
+    exact_dedup,
+    license_scan,
+    lm_scoring,
+    simhash,
+    toxicity,
+    warc,
+)
 from ledgerlake.llm.tables import read_table, work_folder
 
 
@@ -21,6 +31,12 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return bpe_codec.encode_documents(read_table(spark, folder, "documents"), tokenizer, keep_ids=False)
 
 
+def multilingual_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the vocabulary for many languages."""
+    ranks = bpe_codec.tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    return byte_transducer.encode_documents(read_table(spark, folder, "documents"), ranks, keep_ids=False)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
