@@ -12,6 +12,7 @@ from ledgerlake.llm import (
     exact_dedup,
     license_scan,
     lm_scoring,
+    periodic_runs,
     simhash,
     toxicity,
     warc,
@@ -88,3 +89,19 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices of every document."""
     docs = read_table(spark, folder, "documents")
     return license_scan.find_licenses(docs, license_scan.train(docs))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, with digests of all its runs and of its text without repeats."""
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    best = F.col("strongest")
+    return periodic_runs.detect_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        best["start"].alias("start"),
+        best["length"].alias("length"),
+        best["period"].alias("period"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
