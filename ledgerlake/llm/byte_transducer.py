@@ -39,9 +39,9 @@ SPLIT = regex.compile(
 GAP = regex.compile(r"\p{White_Space}+(?!\P{White_Space})|[^\P{White_Space} ]")
 WORDS_AT_ONCE = 1 << 14
 # What one worker keeps at most: states, pairs of neighbours, and bytes of remembered words.
-STATES = 100_000
+STATES = 200_000
 PAIRS = 400_000
-WORD_BYTES = 80 << 20
+WORD_BYTES = 128 << 20
 LATER = 1 << 62
 # Bytes read before the tokens that all paths agree on leave.
 WINDOW = 512
@@ -166,10 +166,9 @@ class ByteTransducer:
         self.states.clear()
 
     def forget(self) -> None:
-        """Give back what was remembered of the texts seen so far."""
-        self.forget_states()
-        for table in (self.fitting, self.spaced, self.other):
-            table.clear()
+        """Give back what was remembered of the words seen so far; the states stay for further texts."""
+        self.spaced.clear()
+        self.other.clear()
 
     def transduce(self, data: bytes) -> Iterator[list[int]]:
         """Token ids of one piece, group by group, once no later byte can change them."""
@@ -197,7 +196,7 @@ class ByteTransducer:
     def encode_stretch(self, text: str) -> bytes:
         """Ids of some text that begins and ends with a piece, as 32-bit integers."""
         ids = array("I")
-        for piece in SPLIT.findall(text):
+        for piece in [text] if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()) else SPLIT.findall(text):
             data = piece.encode()
             # A piece that is itself a token stays whole, even if merging would not make it.
             whole = self.rank.get(data)
