@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import work_folder, written
+from ledgerlake.llm.tables import unused_name, work_folder, written
 
 # State on disk; without preallocated files, as each partition's share may be small.
 STATE_STORE = {
@@ -156,5 +156,6 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     docs.write.parquet(path)
     stored = spark.read.schema(docs.schema).parquet(path)
     leave = deduplicate(spark, path).where(~F.col("kept")).select("file", "row")
-    at = stored.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    return at.join(leave, (at["_file"] == leave["file"]) & (at["_row"] == leave["row"]), "left_anti").select(docs.columns)
+    file, row = (unused_name(stored, name) for name in ("_file", "_row"))
+    at = stored.withColumns({file: F.col("_metadata.file_path"), row: F.col("_metadata.row_index")})
+    return at.join(leave, (at[file] == leave["file"]) & (at[row] == leave["row"]), "left_anti").select(docs.columns)

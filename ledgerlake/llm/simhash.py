@@ -34,6 +34,7 @@ SEGMENTS = ((0, 21), (21, 21), (42, 22))
 GOLAY_POLYNOMIAL = 0b101011100011
 BLOCK = 2048
 SHINGLES_AT_ONCE = 1 << 16
+WORDS_AT_ONCE = 1 << 18
 
 
 def fingerprint(text: bytes | None, size: int = SHINGLE_WORDS) -> int:
@@ -64,17 +65,25 @@ def golay_decoder() -> np.ndarray:
     Every syndrome belongs to exactly one error pattern of up to three bits.
     A codeword is named by its upper 12 bits.
     """
-    remainder = np.arange(1 << 23, dtype=np.int32)
-    for bit in range(22, 10, -1):
-        remainder ^= np.where(remainder >> bit & 1, GOLAY_POLYNOMIAL << (bit - 11), 0).astype(np.int32)
-    single = 1 << np.arange(23)
+    error = np.zeros(1 << 11, np.int32)
+    single = 1 << np.arange(23, dtype=np.int32)
     pairs = (single[:, None] | single)[np.triu_indices(23, 1)]
     triples = (pairs[:, None] | single).ravel()
     triples = triples[np.bitwise_count(triples) == 3]
-    error = np.zeros(1 << 11, np.int32)
     for pattern in (single, pairs, triples):
-        error[remainder[pattern]] = pattern
-    return ((np.arange(1 << 23, dtype=np.int32) ^ error[remainder]) >> 11).astype(np.int16)
+        error[_golay_remainder(pattern)] = pattern
+    nearest = np.empty(1 << 23, np.int16)
+    for at in range(0, 1 << 23, WORDS_AT_ONCE):
+        words = np.arange(at, at + WORDS_AT_ONCE, dtype=np.int32)
+        nearest[at : at + WORDS_AT_ONCE] = (words ^ error[_golay_remainder(words)]) >> 11
+    return nearest
+
+
+def _golay_remainder(words: np.ndarray) -> np.ndarray:
+    rest = words.copy()
+    for bit in range(22, 10, -1):
+        rest ^= (rest >> bit & 1) * np.int32(GOLAY_POLYNOMIAL << (bit - 11))
+    return rest
 
 
 def golay_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 TOXIC_FROM = 0.7
-REMEMBERED_WORDS = 1_000_000
+# Words whose weight a worker remembers at most, about 130 bytes each.
+REMEMBERED_WORDS = 400_000
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (3, 4, 5, 6, 7)
 
@@ -186,19 +187,21 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, how:
     return fit(positive, unlabelled, prior, how)
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs`` plus ``score``, from 0 to 1; higher means likelier toxic.
+def score_documents(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """All columns of ``docs`` plus ``column``, from 0 to 1; higher means likelier toxic.
 
     A null or empty text has no words and gets the model's base rate. A column
-    already named score is replaced.
+    that already has that name is replaced.
     """
     shared: Broadcast = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("score")
+    docs = docs.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             scores = pa.array([model.score(t.as_py()) for t in batch.column("text")], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, column])
+        # The worker goes on to other tasks; what it remembers of these texts must not stay with it.
+        model.known.clear()
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(column, DoubleType())]))

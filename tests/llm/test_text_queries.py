@@ -228,3 +228,8 @@ def test_pipeline_stages_follow_each_other(spark, docs, tmp_path):
     assert {"doc_id", "n_tokens", "ids"} <= set(out.columns)
     assert np.array_equal([len(r["ids"]) for r in out.collect()], [r["n_tokens"] for r in out.collect()])
     assert 0 < out.count() < docs.count()
+
+
+def test_exact_dedup_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "a", "mine", 5), (2, "a", "mine", 6)], "doc_id long, text string, _file string, _row int")
+    assert [tuple(r) for r in exact_dedup.drop_repeats(docs).collect()] == [(1, "a", "mine", 5)]
