@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import bpe_codec, decontamination, exact_dedup, simhash, toxicity
-from ledgerlake.llm.tables import read_table, written
+from ledgerlake.llm.tables import read_table, unused_name, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on all labels, does not reject."""
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
-    return toxicity.score_documents(docs, model).where(F.col("score") < toxicity.TOXIC_FROM).select(docs.columns)
+    score = unused_name(docs, "toxicity")
+    return toxicity.score_documents(docs, model, score).where(F.col(score) < toxicity.TOXIC_FROM).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
