@@ -389,3 +389,32 @@ def undo_deliveries(dim: DataFrame, since: dt.date) -> DataFrame:
             "is_current": reopened,
         }
     )
+
+
+def keep_keys(existing: DataFrame, corrected: DataFrame) -> DataFrame:
+    """A corrected history with the surrogate keys of the existing one.
+
+    A version that began for the same customer on the same date keeps its key.
+    All others get keys after the largest existing one, by effective date, then
+    customer id, so that keys of versions that disappeared are not used again.
+    """
+    identity = ["customer_id", "effective_date"]
+    most = existing.agg(F.coalesce(F.max("customer_key"), F.lit(0)).alias("m")).first()["m"]
+    keyed = corrected.drop("customer_key").join(existing.select(*identity, "customer_key"), identity, "left")
+    fresh = keyed.where(F.col("customer_key").isNull()).drop("customer_key")
+    fresh = dense_keys(fresh, ["effective_date", "customer_id"], "customer_key", start=int(most))
+    known = keyed.where(F.col("customer_key").isNotNull())
+    return known.select(*DIM_CUSTOMER_COLUMNS).unionByName(fresh.select(*DIM_CUSTOMER_COLUMNS))
+
+
+def apply_late_deliveries(existing: DataFrame, daily: DataFrame, ctx: RunContext) -> DataFrame:
+    """Correct the dimension by deliveries that arrived after later-dated ones, as if they had come in time.
+
+    ``daily`` holds all deliveries from the first late one on, those already
+    applied included. Existing versions keep their keys (see :func:`keep_keys`),
+    and applying the same deliveries again changes nothing.
+    """
+    since = daily.agg(F.min("snapshot_date").alias("d")).first()["d"]
+    if since is None:
+        return existing
+    return keep_keys(existing, apply_deliveries(undo_deliveries(existing, since), daily, ctx))

@@ -2,19 +2,18 @@
 
 The warehouse keeps narrower columns than the lake: amounts in cents,
 category as level one, and a -1 member in each dimension so every fact key
-resolves. Dimensions are written before the fact so that foreign keys hold
-at every point. Each table is replaced with one JDBC write (``truncate`` and
-insert run as a single statement batch per table).
+resolves. :mod:`ledgerlake.plans.warehouse` loads the tables into a database.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ledgerlake.operators.changes import table_changes
 from ledgerlake.operators.dimensions import CALENDAR_START
 from ledgerlake.operators.keys import dense_keys
 from ledgerlake.schemas import OPEN_END_DATE, UNKNOWN_KEY
@@ -23,12 +22,9 @@ UNKNOWN_ID = "UNKNOWN"
 UNKNOWN_NAME = "Unknown"
 
 
-def export_fact_rows(fact: DataFrame) -> DataFrame:
-    """Fact rows the warehouse accepts: dated rows, amounts rounded half up to cents, with sale keys."""
-    dated = fact.where(F.col("date_key").isNotNull())
-    keyed = dense_keys(dated, ["order_id"], "sale_key")
-    return keyed.select(
-        F.col("sale_key").cast("bigint"),
+def warehouse_sales(fact: DataFrame) -> DataFrame:
+    """Fact rows the warehouse accepts, without sale keys: dated rows, amounts rounded half up to cents."""
+    return fact.where(F.col("date_key").isNotNull()).select(
         "date_key",
         "customer_key",
         "product_key",
@@ -43,6 +39,18 @@ def export_fact_rows(fact: DataFrame) -> DataFrame:
     )
 
 
+def export_fact_rows(fact: DataFrame) -> DataFrame:
+    """The warehouse's sales rows with sale keys 1..n in the order of their order ids."""
+    rows = warehouse_sales(fact)
+    return dense_keys(rows, ["order_id"], "sale_key").select(F.col("sale_key").cast("bigint"), *rows.columns)
+
+
+def sales_changes(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
+    """Sales rows to insert, update or delete in a warehouse that holds ``old_fact``; run values do not count as changes."""
+    old, new = (warehouse_sales(fact).drop("created_at", "batch_id") for fact in (old_fact, new_fact))
+    return table_changes(old, new, "order_id")
+
+
 def _with_unknown_member(dim: DataFrame, values: dict[str, object]) -> DataFrame:
     """Add the one row that fact rows with key -1 point at; attributes not in ``values`` are NULL."""
     nullable = StructType([StructField(f.name, f.dataType, True) for f in dim.schema.fields])
@@ -93,28 +101,11 @@ def unknown_members(fact: DataFrame, dim_customer: DataFrame, dim_product: DataF
     return counts.join(F.broadcast(members), "table_name")
 
 
-def write_warehouse(
-    tables: dict[str, DataFrame],
-    url: str | None = None,
-    properties: dict[str, str] | None = None,
-    path: str | None = None,
-) -> dict[str, int]:
-    """Write the export tables in the given order (dimensions first), to JDBC or to Parquet under ``path``.
-
-    Returns the row count written per table.
-    """
+def write_parquet(tables: dict[str, DataFrame], path: str) -> dict[str, int]:
+    """Write the export tables in the given order (dimensions first) under ``path``; returns the rows per table."""
     counts: dict[str, int] = {}
     for name, df in tables.items():
-        if url:
-            (
-                df.write.mode("overwrite")
-                .option("truncate", "true")
-                .option("isolationLevel", "SERIALIZABLE")
-                .jdbc(url, name, properties=properties or {})
-            )
-        elif path:
-            df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
-        else:
-            raise ValueError("give a JDBC url or a path")
-        counts[name] = df.sparkSession.read.parquet(f"{path.rstrip('/')}/{name}").count() if path and not url else -1
+        written = Observation(name)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
+        counts[name] = written.get["rows"]
     return counts

@@ -32,10 +32,24 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import clean, facts, lineage, quality, scd2
 from ledgerlake.operators.clean import latest_per_key
-from ledgerlake.operators.dimensions import date_dimension, merge_product_dimension, product_dimension
+from ledgerlake.operators.changes import table_changes
+from ledgerlake.operators.dimensions import (
+    date_dimension,
+    insert_missing_dates,
+    merge_product_dimension,
+    product_dimension,
+)
 from ledgerlake.operators.upsert import refresh_fact, upsert_latest
 from ledgerlake.plans import reports
-from ledgerlake.plans.export import export_dim_customer, export_dim_product, export_fact_rows, write_warehouse
+from ledgerlake.plans.export import (
+    export_dim_customer,
+    export_dim_product,
+    export_fact_rows,
+    sales_changes,
+    warehouse_sales,
+    write_parquet,
+)
+from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import CORRUPT_RECORD_COLUMN, CUSTOMER_FIELDS, ORDER_FIELDS, SILVER_CUSTOMER_COLUMNS
 from ledgerlake.functions.parsing import yyyymmdd_to_date
 from ledgerlake.session import RunContext, configure
@@ -43,6 +57,14 @@ from ledgerlake.sources.deliveries import read_customer_json, read_order_csv
 from ledgerlake.sources.snapshots import SnapshotTable
 
 MONTH = ["order_year", "order_month"]
+# The dimensions that the fact takes its keys from, as they are before their first delivery.
+NO_DIMENSION = {
+    "gold/dim_customer": (
+        "customer_key bigint, customer_id string, effective_date date, expiry_date date, is_current boolean, version int"
+    ),
+    "gold/dim_product": "product_key bigint, product_id string",
+}
+FACT_DIMENSIONS = tuple(NO_DIMENSION)
 RAW_ORDER_COLUMNS = [
     *ORDER_FIELDS, "_source_system", "_ingested_at", "_ingestion_date", "_file_name", "_batch_id", "_row_hash",
 ]
@@ -271,10 +293,9 @@ def land_products(catalog: DataFrame, lake: LakePaths) -> int:
 
 def gate_raw_orders(spark: SparkSession, lake: LakePaths) -> dict[str, int]:
     """Raise QualityGateError unless the raw orders are non-empty with no NULL order id."""
-    raw = read_or_none(spark, lake.raw_orders)
-    if raw is None:
+    if read_or_none(spark, lake.raw_orders) is None or read_or_none(spark, lake.raw_orders_landed) is None:
         raise quality.QualityGateError("quality gate failed: not_empty (no raw orders table)")
-    return quality.enforce_gate(quality.raw_orders_gate(raw))
+    return quality.enforce_gate(quality.raw_orders_gate(read_raw_orders(spark, lake)))
 
 
 # Clean layer ---------------------------------------------------------------------------
@@ -295,27 +316,33 @@ def mark_merged(lake: LakePaths, deliveries: DataFrame) -> None:
     deliveries.write.mode("append").parquet(lake.path("runs", "merged_orders"))
 
 
-def pending_customer_dates(spark: SparkSession, lake: LakePaths, run_date: dt.date) -> list[dt.date]:
-    """Dates of landed CRM deliveries from the last one applied up to the run date, in order.
+def applied_customer_dates(table: SnapshotTable, landed: Sequence[dt.date]) -> set[dt.date]:
+    """Dates of the CRM deliveries that the customer dimension holds.
 
-    The last one is applied again, which changes nothing unless its run had stopped half-way.
+    Each snapshot lists them. One without a list was written by jobs that only
+    ever went forward, and holds what was landed up to its run date.
     """
+    props = table.props() if table.exists() else {}
+    if "applied" in props:
+        return {dt.date.fromisoformat(d) for d in props["applied"].split(",") if d}
+    return {d for d in landed if d.isoformat() <= props.get("run_date", "")}
+
+
+def pending_customer_dates(spark: SparkSession, lake: LakePaths, run_date: dt.date) -> list[dt.date]:
+    """Dates of landed CRM deliveries up to the run date that the customer dimension does not hold yet, in order."""
     raw = read_or_none(spark, lake.raw_customers)
     if raw is None:
         return []
-    table = lake.table(spark, "gold/dim_customer")
-    last = table.props().get("run_date", run_date.isoformat()) if table.exists() else dt.date.min.isoformat()
-    dates = raw.select("_ingestion_date").where(F.col("_ingestion_date") <= F.lit(run_date)).distinct().collect()
-    return sorted(r[0] for r in dates if r[0].isoformat() >= last)
+    landed = [r[0] for r in raw.select("_ingestion_date").distinct().collect()]
+    applied = applied_customer_dates(lake.table(spark, "gold/dim_customer"), landed)
+    return sorted(d for d in landed if d <= run_date and d not in applied)
 
 
 def rebuild_silver_orders(spark: SparkSession, lake: LakePaths, ctx: RunContext) -> dict[str, int]:
     """Full rebuild of the clean order table as a new snapshot."""
     raw = read_raw_orders(spark, lake)
-    pending = pending_deliveries(spark, lake).checkpoint()
     silver = clean.clean_orders(raw, ctx)
     lake.table(spark, "silver/orders").commit(silver, props={"batch_id": ctx.batch_id})
-    mark_merged(lake, pending)
     read = raw.count()
     written = lake.table(spark, "silver/orders").read().count()
     return {"read": read, "written": written, "dropped": read - written}
@@ -403,8 +430,8 @@ def merge_customer_dimension(
     props: dict[str, str] | None = None,
 ) -> dict[str, int]:
     """Apply the CRM delivery of ``day`` to the customer dimension (first load when there is none)."""
-    commit_props = {"run_date": day.isoformat(), **(props or {})}
     table = lake.table(spark, "gold/dim_customer")
+    commit_props = {**_with_applied(spark, lake, table, [day]), **(props or {})}
     raw_day = raw_customers_on(spark, lake, day)
     incoming = clean.clean_customers(raw_day, ctx)
     full = raw_day.where(F.col("delivery") == "full").limit(1).count() > 0
@@ -424,6 +451,40 @@ def merge_customer_dimension(
     return out
 
 
+def _with_applied(spark: SparkSession, lake: LakePaths, table: SnapshotTable, days: Sequence[dt.date]) -> dict[str, str]:
+    """Properties of a dimension snapshot that adds the deliveries of ``days``."""
+    landed = spark.read.parquet(lake.raw_customers).select("_ingestion_date").distinct().collect()
+    applied = applied_customer_dates(table, [r[0] for r in landed]) | set(days)
+    return {"run_date": max(applied).isoformat(), "applied": ",".join(sorted(d.isoformat() for d in applied))}
+
+
+def apply_customer_deliveries(
+    spark: SparkSession, lake: LakePaths, days: Sequence[dt.date], ctx: RunContext
+) -> dict[str, int]:
+    """Apply landed CRM deliveries to the customer dimension, late ones as if they had come in time.
+
+    Returns the versions added, changed and removed.
+    """
+    table = lake.table(spark, "gold/dim_customer")
+    last = table.props().get("run_date", "") if table.exists() else ""
+    late = [d for d in days if d.isoformat() <= last]
+    before = table.read() if table.exists() else None
+    if late:
+        props = _with_applied(spark, lake, table, late)
+        held = [dt.date.fromisoformat(d) for d in props["applied"].split(",") if d >= late[0].isoformat()]
+        raw = spark.read.parquet(lake.raw_customers).where(F.col("_ingestion_date").isin(held))
+        daily = clean.clean_customers(raw, ctx, per_snapshot=True)
+        table.commit(scd2.apply_late_deliveries(before, daily, ctx), props=props)
+    for day in days:
+        if day not in late:
+            merge_customer_dimension(spark, lake, day, ctx)
+    now = table.read()
+    changes = table_changes(now.limit(0) if before is None else before, now.drop("_updated_at"), "customer_key")
+    counts = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    report = {name: counts.get(kind, 0) for name, kind in (("added", "insert"), ("changed", "update"), ("removed", "delete"))}
+    return {**report, "late_deliveries": len(late)}
+
+
 def replay_customer_history(
     spark: SparkSession, lake: LakePaths, ctx: RunContext, stop_after: int | None = None, **options
 ) -> list[dt.date]:
@@ -467,29 +528,41 @@ def merge_product_dimension_job(spark: SparkSession, lake: LakePaths) -> dict[st
     return {"rows": table.read().count()}
 
 
+def read_dimension(spark: SparkSession, lake: LakePaths, name: str, seq: int | None = None) -> DataFrame:
+    """A snapshot of a dimension, by default the latest; without any, what the fact needs of it, with no rows."""
+    table = lake.table(spark, name)
+    if seq == 0 or not table.exists():
+        return spark.createDataFrame([], NO_DIMENSION[name])
+    return table.read(seq)
+
+
+def dimension_snapshots(spark: SparkSession, lake: LakePaths) -> dict[str, str]:
+    """Numbers of the dimension snapshots that a fact built now reads."""
+    return {name: str(lake.table(spark, name).latest_seq()) for name in FACT_DIMENSIONS}
+
+
 def refresh_fact_months(
     spark: SparkSession,
     lake: LakePaths,
     day: dt.date,
     ctx: RunContext,
-    dim_customer_before: DataFrame,
-    dim_product_before: DataFrame,
     landed: DataFrame | None = None,
 ) -> dict[str, int]:
     """Rebuild only the fact months touched by the orders landed on ``day`` or by re-keyed customers and products.
 
     ``landed`` gives the raw orders to refresh for instead of those of ``day``.
-
-    ``dim_customer_before`` and ``dim_product_before`` are the dimension
-    snapshots the current fact was built with (snapshot folders are never
-    removed, so they stay readable after the dimensions are merged).
+    Each fact snapshot records the dimension snapshots it was built from, and
+    keys are compared with those, whatever runs have stopped in between. A fact
+    without that record is rebuilt.
     """
     table = lake.table(spark, "gold/fact_sales")
-    silver = lake.table(spark, "silver/orders").read()
-    dim_c = lake.table(spark, "gold/dim_customer").read()
-    dim_p = lake.table(spark, "gold/dim_product").read()
-    if not table.exists():
+    used = table.props() if table.exists() else {}
+    if not all(name in used for name in FACT_DIMENSIONS):
         return rebuild_fact(spark, lake, ctx)
+    dim_customer_before, dim_product_before = (read_dimension(spark, lake, name, int(used[name])) for name in FACT_DIMENSIONS)
+    built_from = dimension_snapshots(spark, lake)
+    silver = lake.table(spark, "silver/orders").read()
+    dim_c, dim_p = (read_dimension(spark, lake, name) for name in FACT_DIMENSIONS)
     if landed is None:
         landed = read_raw_orders(spark, lake).where(F.col("_ingestion_date") == F.lit(day))
     touched = landed.select(F.trim("order_id").alias("order_id"))
@@ -502,20 +575,17 @@ def refresh_fact_months(
         F.col("_m_order_month")
     )
     rebuilt_months = refreshed.join(flag, on, "left_semi")
-    table.commit(rebuilt_months, replace=months, props={"day": day.isoformat(), "batch_id": ctx.batch_id})
+    table.commit(rebuilt_months, replace=months, props={"day": day.isoformat(), "batch_id": ctx.batch_id, **built_from})
     return {"months": months.count(), "rows": table.read().count()}
 
 
 def rebuild_fact(spark: SparkSession, lake: LakePaths, ctx: RunContext) -> dict[str, int]:
     """Full rebuild of the sales fact from the current clean orders and dimensions."""
-    fact = facts.build_fact(
-        lake.table(spark, "silver/orders").read(),
-        lake.table(spark, "gold/dim_customer").read(),
-        lake.table(spark, "gold/dim_product").read(),
-        ctx,
-    )
+    built_from = dimension_snapshots(spark, lake)
+    dimensions = (read_dimension(spark, lake, name) for name in FACT_DIMENSIONS)
+    fact = facts.build_fact(lake.table(spark, "silver/orders").read(), *dimensions, ctx)
     table = lake.table(spark, "gold/fact_sales")
-    table.commit(fact, props={"batch_id": ctx.batch_id})
+    table.commit(fact, props={"batch_id": ctx.batch_id, **built_from})
     r = table.read().agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("customer_key") == -1).alias("unknown_customer"),
@@ -524,21 +594,78 @@ def rebuild_fact(spark: SparkSession, lake: LakePaths, ctx: RunContext) -> dict[
     return {k: int(r[k]) for k in ("rows", "unknown_customer", "unknown_product")}
 
 
-def export_to_warehouse(
-    spark: SparkSession, lake: LakePaths, url: str | None = None, path: str | None = None,
-    properties: dict[str, str] | None = None,
-) -> dict[str, int]:
-    """Export dimensions first, then the fact; rows without a date key are withheld and counted."""
-    fact = lake.table(spark, "gold/fact_sales").read()
-    tables = {
-        "dim_date": date_dimension(spark),
+def refresh_calendar(spark: SparkSession, lake: LakePaths) -> dict[str, int]:
+    """Add missing days to the stored calendar; days it has stay as they are, holidays entered by hand included."""
+    table = lake.table(spark, "gold/dim_date")
+    days = date_dimension(spark)
+    before = table.read().count() if table.exists() else 0
+    if table.exists():
+        days = insert_missing_dates(table.read(), days)
+    added = days.count() - before
+    if added:
+        table.commit(days)
+    return {"added": added}
+
+
+def export_tables(spark: SparkSession, lake: LakePaths) -> dict[str, DataFrame]:
+    """The warehouse's tables without sale keys, dimensions first."""
+    return {
+        "dim_date": lake.table(spark, "gold/dim_date").read(),
         "dim_customer": export_dim_customer(lake.table(spark, "gold/dim_customer").read()),
         "dim_product": export_dim_product(lake.table(spark, "gold/dim_product").read()),
-        "fact_sales": export_fact_rows(fact),
+        "fact_sales": warehouse_sales(lake.table(spark, "gold/fact_sales").read()),
+    }
+
+
+def withheld_rows(spark: SparkSession, lake: LakePaths) -> int:
+    return lake.table(spark, "gold/fact_sales").read().where(F.col("date_key").isNull()).count()
+
+
+def export_to_path(spark: SparkSession, lake: LakePaths, path: str) -> dict[str, int]:
+    """Write the warehouse's tables as Parquet; rows without a date key are withheld and counted."""
+    refresh_calendar(spark, lake)
+    fact = export_fact_rows(lake.table(spark, "gold/fact_sales").read())
+    counts = write_parquet({**export_tables(spark, lake), "fact_sales": fact}, path)
+    return {**counts, "withheld": withheld_rows(spark, lake)}
+
+
+def export_to_warehouse(
+    spark: SparkSession, lake: LakePaths, warehouse: Warehouse, changes_only: bool = False
+) -> dict[str, int]:
+    """Load the serving warehouse in one transaction; rows without a date key are withheld and counted.
+
+    With ``changes_only`` only what changed since this warehouse's last load is
+    compared and sent: months whose files are the same are not read. It needs
+    product keys that never change. The snapshots a load was made from are
+    recorded after it; a load repeated for want of that record changes nothing.
+    """
+    refresh_calendar(spark, lake)
+    names = ("gold/dim_date", *FACT_DIMENSIONS, "gold/fact_sales")
+    loaded = {name: lake.table(spark, name).latest_seq() for name in names}
+    log = lake.path("runs", "warehouse_loads")
+    done = read_or_none(spark, log) if changes_only else None
+    last = done and done.where(F.col("warehouse") == warehouse.url).orderBy(F.desc("load")).first()
+    if last:
+        counts = warehouse.apply(_warehouse_changes(spark, lake, last["snapshots"]))
+    else:
+        counts = warehouse.replace(export_tables(spark, lake))
+    record = [(warehouse.url, dt.datetime.now(dt.timezone.utc), loaded)]
+    spark.createDataFrame(record, "warehouse string, load timestamp, snapshots map<string, int>").write.mode("append").parquet(log)
+    return {**counts, "withheld": withheld_rows(spark, lake)}
+
+
+def _warehouse_changes(spark: SparkSession, lake: LakePaths, loaded: dict[str, int]) -> dict[str, DataFrame]:
+    """Change sets between the snapshots of the last load and the current ones."""
+    views = {
+        "gold/dim_date": (lambda days: days, "date_key"),
+        "gold/dim_customer": (export_dim_customer, "customer_key"),
+        "gold/dim_product": (export_dim_product, "product_key"),
     }
-    counts = write_warehouse(tables, url=url, path=path, properties=properties)
-    counts["withheld"] = fact.where(F.col("date_key").isNull()).count()
-    return counts
+    changes = {}
+    for name, (view, key) in views.items():
+        old, new = lake.table(spark, name).changed_since(loaded[name])
+        changes[name.split("/")[1]] = table_changes(view(old), view(new), key)
+    return {**changes, "fact_sales": sales_changes(*lake.table(spark, "gold/fact_sales").changed_since(loaded["gold/fact_sales"]))}
 
 
 def nightly_run(
@@ -552,7 +679,7 @@ def nightly_run(
     order_deliveries: DataFrame | None = None,
     customer_deliveries: DataFrame | None = None,
     warehouse_path: str | None = None,
-    warehouse_url: str | None = None,
+    warehouse: Warehouse | None = None,
     stable_product_keys: bool = False,
     month_scoped_fact: bool = False,
 ) -> dict[str, dict[str, int]]:
@@ -563,7 +690,9 @@ def nightly_run(
     follow the largest key); with ``month_scoped_fact`` only the fact months
     touched by the new orders or by re-keyed customers and products are
     rebuilt. Orders and CRM deliveries that earlier nights left behind are
-    carried along.
+    carried along, and a CRM delivery that comes after later-dated ones
+    corrects the history. ``warehouse`` is loaded in one transaction, with
+    stable product keys only by what changed.
     """
     report: dict[str, dict[str, int]] = {}
     report["land_orders"] = land_order_files(spark, order_files, lake, order_deliveries)
@@ -571,30 +700,30 @@ def nightly_run(
         report["land_customers"] = {"rows": land_customer_files(spark, customer_folder, lake, customer_deliveries)}
     report["land_products"] = {"rows": land_products(catalog, lake)}
     report["gate"] = gate_raw_orders(spark, lake)
-    fact_table = lake.table(spark, "gold/fact_sales")
-    before = None
-    if month_scoped_fact and fact_table.exists():
-        before = (lake.table(spark, "gold/dim_customer").read(), lake.table(spark, "gold/dim_product").read())
     pending = pending_deliveries(spark, lake).checkpoint()
     landed = read_raw_orders(spark, lake).join(pending.select("_file_name"), "_file_name", "left_semi")
     report["silver_orders"] = merge_clean_orders(
         lake.table(spark, "silver/orders"), clean.clean_orders(landed, ctx), {"day": run_date.isoformat()}
     )
     report["silver_products"] = {"rows": rebuild_silver_products(spark, lake)}
-    for day in pending_customer_dates(spark, lake, run_date):
+    arrived = pending_customer_dates(spark, lake, run_date)
+    for day in arrived:
         report["silver_customers"] = upsert_silver_customers(spark, lake, day, ctx)
-        report["dim_customer"] = merge_customer_dimension(spark, lake, day, ctx)
+    if arrived:
+        report["dim_customer"] = apply_customer_deliveries(spark, lake, arrived, ctx)
     if stable_product_keys:
         report["dim_product"] = merge_product_dimension_job(spark, lake)
     else:
         report["dim_product"] = {"rows": rebuild_product_dimension(spark, lake)}
-    if before is not None:
-        report["fact_sales"] = refresh_fact_months(spark, lake, run_date, ctx, *before, landed=landed)
+    if month_scoped_fact:
+        report["fact_sales"] = refresh_fact_months(spark, lake, run_date, ctx, landed=landed)
     else:
         report["fact_sales"] = rebuild_fact(spark, lake, ctx)
     mark_merged(lake, pending)
-    if warehouse_path or warehouse_url:
-        report["export"] = export_to_warehouse(spark, lake, url=warehouse_url, path=warehouse_path)
+    if warehouse_path:
+        report["export"] = export_to_path(spark, lake, warehouse_path)
+    if warehouse:
+        report["warehouse"] = export_to_warehouse(spark, lake, warehouse, changes_only=stable_product_keys)
     daily = reports.daily_sales(lake.table(spark, "gold/fact_sales").read())
     lake.table(spark, "reports/daily_sales").commit(daily, props={"run_date": run_date.isoformat()})
     report["daily_sales"] = {"rows": lake.table(spark, "reports/daily_sales").read().count()}
@@ -642,8 +771,7 @@ def backfill(
             upsert_silver_customers(spark, lake, day, ctx)
             merge_customer_dimension(spark, lake, day, ctx)
         rebuild_product_dimension(spark, lake)
-        if lake.table(spark, "gold/dim_customer").exists():
-            rebuild_fact(spark, lake, ctx)
+        rebuild_fact(spark, lake, ctx)
         marker = spark.createDataFrame([(day, ctx.run_ts)], "run_date date, finished_at timestamp")
         overwrite_partitions(marker, lake.path("runs", "finished"), ["run_date"])
         ran.append(day)

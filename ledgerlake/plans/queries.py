@@ -20,12 +20,18 @@ from ledgerlake.operators import clean, facts, quality, scd2
 from ledgerlake.operators.dimensions import merge_product_dimension, product_dimension
 from ledgerlake.operators.upsert import refresh_fact, upsert_latest
 from ledgerlake.plans import audits, reports, summaries
-from ledgerlake.plans.export import export_fact_rows, unknown_members
+from ledgerlake.plans.export import export_fact_rows, sales_changes, unknown_members
 from ledgerlake.plans.lake import Lake, align_legacy
 from ledgerlake.schemas import ORDER_FIELDS, SILVER_CUSTOMER_COLUMNS
 from ledgerlake.session import configure
 from ledgerlake.sources import feeds
 
+# When the warehouse was last loaded, unless the caller says otherwise.
+LAST_WAREHOUSE_LOAD = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+WAREHOUSE_SALES_VALUES = (
+    "date_key", "customer_key", "product_key", "quantity", "unit_price", "discount_amount", "gross_amount", "net_amount",
+)
+
 # Raw layer ---------------------------------------------------------------------------
 
 
@@ -206,6 +212,16 @@ def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return Lake.open(spark, root).dim_customer
 
 
+def late_customer_delivery(
+    spark: SparkSession, root: str, first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2023, 3, 31)
+) -> DataFrame:
+    """The customer dimension once the deliveries dated ``first`` to ``last`` have come in after all others."""
+    lake = Lake.open(spark, root)
+    in_time = lake.history_input().where(~F.col("snapshot_date").between(first, last))
+    existing = scd2.rebuild_history(in_time, lake.ctx)
+    return scd2.apply_late_deliveries(existing, lake.history_input().where(F.col("snapshot_date") >= first), lake.ctx)
+
+
 def dim_customer_name_corrections(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
     return scd2.rebuild_history(lake.history_input(), lake.ctx, overwrite_names=True)
@@ -289,6 +305,23 @@ def warehouse_export(spark: SparkSession, root: str) -> DataFrame:
     return export_fact_rows(lake.fact_sales)
 
 
+def warehouse_delta_export(spark: SparkSession, root: str, last_load: dt.datetime = LAST_WAREHOUSE_LOAD) -> DataFrame:
+    """Sales rows to insert, update or delete in a warehouse loaded with all that had arrived before ``last_load``.
+
+    Products known by then keep their keys; a new current version of a
+    customer gives all of the customer's sales a new key.
+    """
+    lake = Lake.open(spark, root)
+    since = F.lit(last_load).cast("timestamp")
+    orders = clean.clean_orders(lake.raw_orders.where(F.col("_ingested_at") < since), lake.ctx)
+    customers = scd2.rebuild_history(lake.history_input().where(F.col("_ingested_at") < since), lake.ctx)
+    products = product_dimension(clean.clean_products(lake.raw_products.where(F.col("extracted_at") < since)))
+    old = facts.build_fact(orders, customers, products, lake.ctx)
+    products_now = merge_product_dimension(products, lake.silver_products)
+    new = facts.build_fact(lake.silver_orders, lake.dim_customer, products_now, lake.ctx)
+    return sales_changes(old, new).select("change", "order_id", *WAREHOUSE_SALES_VALUES)
+
+
 def fact_load_report(spark: SparkSession, root: str) -> DataFrame:
     """One row on the built fact: rows, rows with an unknown customer or product key, rows without a date key."""
     fact = Lake.open(spark, root).fact_sales

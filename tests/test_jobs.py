@@ -211,8 +211,6 @@ def test_month_scoped_fact_refresh_and_stable_product_keys(spark, scratch):
     jobs.merge_customer_dimension(spark, lake, dt.date(2024, 2, 1), CTX)
     jobs.merge_product_dimension_job(spark, lake)
     jobs.rebuild_fact(spark, lake, CTX)
-    dim_c_before = jobs.LakePaths.table(lake, spark, "gold/dim_customer").read()
-    dim_p_before = jobs.LakePaths.table(lake, spark, "gold/dim_product").read()
 
     # Day 2: ORD-1 moves to February; PROD-1 joins the catalog and is numbered after PROD-2.
     write_delivery(landing, DAY2_FILE, [order("ORD-1", date="2024-02-01 09:00:00", qty="3"), order("ORD-5")])
@@ -224,7 +222,7 @@ def test_month_scoped_fact_refresh_and_stable_product_keys(spark, scratch):
     jobs.merge_product_dimension_job(spark, lake)
     keys = {r["product_id"]: r["product_key"] for r in jobs.LakePaths.table(lake, spark, "gold/dim_product").read().collect()}
     assert keys == {"PROD-2": 1, "PROD-1": 2}
-    out = jobs.refresh_fact_months(spark, lake, dt.date(2024, 2, 2), CTX, dim_c_before, dim_p_before)
+    out = jobs.refresh_fact_months(spark, lake, dt.date(2024, 2, 2), CTX)
     fact = jobs.LakePaths.table(lake, spark, "gold/fact_sales").read()
     want = facts.build_fact(
         jobs.LakePaths.table(lake, spark, "silver/orders").read(),
