@@ -1,14 +1,20 @@
 """Secret scanning with a random forest that removes false positives.
 
 Every long run of key-like characters is a candidate, and so is any value that
-is assigned to a credential name or stands in a URL's user part. Its shape, how much of it
-ordinary words cover, the path it was found under and the words beside it are
-the features of a forest trained on labelled findings. All steps are column
-expressions and JVM-side model code.
+is assigned to a credential name or stands in a URL's user part. Its shape, how
+much of it frequent words of the corpus cover, how usual its letters follow each
+other there, the path it was found under and the words beside it are the
+features of a forest trained on labelled findings. All steps are column
+expressions and JVM-side model code, and their work grows with the length of a
+text, not with the number of findings times the length.
 """
 
 from __future__ import annotations
 
+import math
+import string
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,90 +25,126 @@ from pyspark.sql import functions as F
 LEAST_CHARS = 16
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{LEAST_CHARS},}}"
 SECRET_FROM = 0.5
-# What introduces a value of any length and characters, and the value: after a credential name, or in a URL before the @.
+# A value of any length and characters after a credential name (groups 1 and 2), or in a URL before the @ (groups 3 and 4).
 GIVEN = (
-    r"""((?i:passw|passphrase|pwd|secret|token|credential|api[_-]?key|access[_-]?key|private[_-]?key)[\w.-]*["'`\]]*\s*(?::=|=>|[=:])\s*)"""
-    r"""("[^"\n]+|'[^'\n]+|`[^`\n]+|[^\s"'`]*[^\s"'`,;])"""
-    r"""|(://(?:[^\s/:@]*:)?)[^\s/@]+(?=@)"""
+    r"""((?i:passw|passphrase|pwd|secret|token|credential|api[_-]?key|access[_-]?key|private[_-]?key)"""
+    r"""[\w.-]{0,64}["'`\]]{0,4}\s*(?:=>|[=:])\s*["'`]?)"""
+    r"""((?<=")[^"\n]+|(?<=')[^'\n]+|(?<=`)[^`\n]+|(?<!["'`])[^\s"'`]*[^\s"'`,;])"""
+    r"""|(://(?:[^\s/:@]*:)?)([^\s/@]+)(?=@)"""
 )
+# Stand before and behind each candidate while a text is cut up.
+OPEN, CLOSE = "\x01", "\x02"
+# So many characters in front of a candidate are looked at.
+CONTEXT = 80
 
 # Words that often stand before a secret, and before harmless values of the same shape.
 NAMED = "token|secret|passw|pwd|credential|bearer|auth|private|api|key"
 HARMLESS = "commit|sha|md5|digest|checksum|hash|etag|uuid|revision|image|id|ref"
 SAMPLE_PATH = "test|example|sample|mock|fixture|doc"
-# Frequent words and word parts of English, French, German and Spanish that random strings rarely hold.
-WORD_PARTS = (
-    "ation|tion|ment|able|ight|ough|ing|ent|the|and|her|ere|ati|hat|con|pre|pro|ver|ion|les|que|eau|eux|elle|our|ait"
-    "|ung|heit|keit|lich|sch|ein|ich|der|die|und|ado|ción|est|ara|los|example|sample|test|name|user|file|data"
-)
+DICTIONARY_WORDS = 2000
+
+
+@dataclass
+class Spelling:
+    """The most frequent words of a corpus, and log10 of how often one letter follows another in them."""
+
+    words: list[str]
+    follows: list[float]
+
+
+@dataclass
+class SecretModel:
+    """``forest`` is None if there was nothing to learn from; it then finds no secrets."""
 
+    forest: PipelineModel | None
+    spelling: Spelling
 
-def _given_values(docs: DataFrame, path: Column) -> DataFrame:
-    """Values that their surroundings present as credentials, unless they are key-like runs anyway."""
-    docs = docs.where(F.col("text").rlike(GIVEN)).select(F.col("doc_id").cast("bigint").alias("doc_id"), path.alias("path"), "text")
-    whole, name, url = (F.regexp_extract_all("text", F.lit(GIVEN), F.lit(group)) for group in (0, 1, 3))
-    between = F.split("text", GIVEN, -1)
-    found = docs.select("*", F.posexplode(F.arrays_zip(whole.alias("whole"), name.alias("name"), url.alias("url"))).alias("n", "hit"), between.alias("between"))
-    earlier = F.slice(F.regexp_extract_all("text", F.lit(GIVEN), F.lit(0)), F.lit(1), F.col("n"))
-    start = F.length(F.array_join(F.slice("between", F.lit(1), F.col("n") + 1), "")) + F.length(F.array_join(earlier, ""))
-    lead = F.length("hit.name") + F.length("hit.url")
-    quote = F.when((F.length("hit.name") > 0) & F.substring("hit.whole", lead + 1, F.lit(1)).isin('"', "'", "`"), 1).otherwise(0)
-    found = found.withColumn("start", start + lead + quote).withColumn("candidate", F.substring("hit.whole", lead + quote + 1, F.length("hit.whole")))
-    found = found.withColumn("front", F.substring("text", F.lit(1), F.col("start")))
-    found = found.where(~(F.col("candidate").rlike(f"^{CANDIDATE}$") & ~F.col("front").rlike("[A-Za-z0-9+/_=-]$")))
-    words = F.split("front", r"\s+")
-    rest = F.substring("text", F.col("start") + F.length("candidate") + 1, F.length("text"))
+
+def learn_spelling(docs: DataFrame, words: int = DICTIONARY_WORDS) -> Spelling:
+    """Count all words of three or more letters a-z in all texts; the ``words`` most frequent ones are kept."""
+    found = docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where(F.length("word").between(3, 20))
+    top = found.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(words).collect()
+    size = len(string.ascii_lowercase) + 1
+    counts = [[1] * size for _ in range(size)]
+    for word, n in top:
+        # Zero stands for anything but a letter, as on both sides of a word.
+        codes = [0, *(ord(c) - 96 for c in word), 0]
+        for a, b in zip(codes, codes[1:]):
+            counts[a][b] += n
+    return Spelling([r["word"] for r in top], [math.log10(n / sum(row)) for row in counts for n in row])
+
+
+def _found(docs: DataFrame, path: Column, pattern: str, marked: str) -> DataFrame:
+    """Every hit of ``pattern``; ``marked`` is its replacement with the value between ``OPEN`` and ``CLOSE``.
+
+    The text is cut once at the marks, and each hit meets only the pieces beside it.
+    """
+    text = F.regexp_replace(F.translate("text", OPEN + CLOSE, "  "), pattern, marked)
+    docs = docs.where(F.col("text").rlike(pattern)).select(F.col("doc_id").cast("bigint").alias("doc_id"), path.alias("path"), text.alias("text"))
+    words, pieces = F.split("text", r"\s+"), F.split("text", OPEN)
+    marks = lambda word: F.length(word) - F.length(F.replace(word, F.lit(OPEN), F.lit("")))
+    places = F.flatten(F.transform(words, lambda word, i: F.array_repeat(i, marks(word))))
+    fronts = F.transform(pieces, lambda piece: F.substring(piece, -CONTEXT, CONTEXT))
+    hits = F.arrays_zip(
+        places.alias("position"),
+        F.slice(pieces, 2, F.size(pieces)).alias("piece"),
+        fronts.alias("front"),
+        F.concat(F.array(F.lit("")), fronts).alias("earlier"),
+    )
+    found = docs.select("doc_id", "path", F.inline(hits)).where("position is not null")
+    front = F.split(F.translate(F.concat("earlier", "front"), CLOSE, ""), r"\s+")
+    found = found.select("*", front.alias("words"), F.substring_index("piece", CLOSE, 1).alias("candidate"))
     return found.select(
         "doc_id",
         "path",
-        (F.size(words) - 1).alias("position"),
+        "position",
         "candidate",
-        F.array_join(F.slice(words, F.greatest(F.size(words) - 2, F.lit(1)), F.lit(3)), " ").alias("before"),
-        F.regexp_extract(rest, r"^\S*\s+(\S+)", 1).alias("after"),
+        F.array_join(F.slice("words", F.greatest(F.size("words") - 2, F.lit(1)), F.lit(3)), " ").alias("before"),
+        F.regexp_extract(F.substring_index("piece", CLOSE, -1), r"^\S*\s+(\S+)", 1).alias("after"),
     )
 
 
 def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Key-like strings and given credentials of the texts: doc_id, path, position (word number), candidate, before and after.
 
-    ``before`` is the two words in front of it with anything attached to it,
-    ``after`` the next word. Null and empty texts have none.
+    ``before`` is the two words in front of it with anything attached to it, as
+    far as they lie within ``CONTEXT`` characters or follow the candidate before
+    the last; ``after`` is the next word, up to the value of another candidate.
+    Null and empty texts have none. The control characters U+0001 and U+0002
+    count as spaces.
     """
-    words = F.split(F.coalesce("text", F.lit("")), r"\s+")
-    given = _given_values(docs, F.col(path) if path else F.lit(""))
-    docs = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        (F.col(path) if path else F.lit("")).alias("path"),
-        words.alias("words"),
-    )
-    places = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        lambda i: (F.length(F.get("words", i)) >= LEAST_CHARS) & F.get("words", i).rlike(CANDIDATE),
-    )
-    found = docs.withColumn("position", F.explode(places)).select(
-        "doc_id",
-        "path",
-        "position",
-        F.get("words", F.col("position")).alias("word"),
-        *(F.coalesce(F.get("words", F.col("position") + n), F.lit("")).alias(name) for n, name in ((-2, "b2"), (-1, "b1"), (1, "after"))),
-    )
-    # One word can hold several, as in key=value pairs without spaces.
-    found = found.withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"))))
-    attached = F.expr("substring_index(word, candidate, 1)")
-    runs = found.select(
-        "doc_id", "path", "position", "candidate", F.concat_ws(" ", "b2", "b1", attached).alias("before"), "after"
-    )
-    return runs.unionByName(given)
+    source = F.col(path) if path else F.lit("")
+    runs = _found(docs, source, CANDIDATE, f"{OPEN}$0{CLOSE}")
+    given = _found(docs, source, GIVEN, f"$1$3{OPEN}$2$4{CLOSE}")
+    # A given value that is a whole run of key-like characters is among the runs already.
+    twice = F.col("candidate").rlike(f"^{CANDIDATE}$") & ~F.col("before").rlike("[A-Za-z0-9+/_=-]$")
+    return runs.unionByName(given.where(~twice))
 
 
 def _share(pattern: str) -> Column:
     return F.length(F.regexp_replace("candidate", pattern, "")) / F.length("candidate")
 
 
-def features() -> dict[str, Column]:
+def _covered(words: list[str]) -> Column:
+    """Share of the candidate that consists of the given words, which other characters or capitals set apart."""
+    parts = F.split(F.lower(F.regexp_replace("candidate", "(?<=[a-z])(?=[A-Z])", " ")), "[^a-z]+")
+    known = F.filter(parts, lambda part: part.isin(words))
+    return F.length(F.array_join(known, "")) / F.length("candidate")
+
+
+def _usual(follows: list[float]) -> Column:
+    """Mean of ``follows`` over neighbouring characters."""
+    size = len(string.ascii_lowercase) + 1
+    codes = F.transform(F.split(F.lower("candidate"), ""), lambda c: F.when(c.between("a", "z"), F.ascii(c) - 96).otherwise(0))
+    table = F.array(*map(F.lit, follows))
+    pairs = F.zip_with(F.concat(F.array(F.lit(0)), codes), F.concat(codes, F.array(F.lit(0))), lambda a, b: F.get(table, a * size + b))
+    return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0))) / F.size(pairs)
+
+
+def features(spelling: Spelling) -> dict[str, Column]:
     """What the forest sees of a candidate and its surroundings."""
     return {
-        "length": F.least(F.length("candidate"), F.lit(200)),
+        "length": F.log2(F.length("candidate") + 1),
         "digits": _share("[^0-9]"),
         "capitals": _share("[^A-Z]"),
         "symbols": _share("[A-Za-z0-9]"),
@@ -113,7 +155,8 @@ def features() -> dict[str, Column]:
         )
         / F.length("candidate"),
         "distinct": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
-        "covered": 1 - F.length(F.regexp_replace(F.lower("candidate"), WORD_PARTS, "")) / F.length("candidate"),
+        "covered": _covered(spelling.words),
+        "usual": _usual(spelling.follows),
         "named": F.col("before").rlike(f"(?i)({NAMED})").cast("int"),
         "harmless": F.col("before").rlike(rf"(?i)\b({HARMLESS})\b").cast("int"),
         "assigned": F.col("before").rlike(r"""[=:]\s*["'(]?$""").cast("int"),
@@ -124,24 +167,36 @@ def features() -> dict[str, Column]:
     }
 
 
-def train(findings: DataFrame, trees: int = 40, depth: int = 6) -> PipelineModel:
-    """Fit the forest on labelled findings: candidate, before, after, path, and label (1 for a real secret)."""
-    seen = features()
+def train(findings: DataFrame, docs: DataFrame, trees: int = 40, depth: int = 6) -> SecretModel:
+    """Fit the forest on labelled findings: candidate, before, after, path, and label (1 for a real secret).
+
+    ``docs`` are the texts that show how words are spelled. Without findings the
+    model has no forest.
+    """
+    spelling = learn_spelling(docs)
+    seen = features(spelling)
     assembler = VectorAssembler(inputCols=list(seen), outputCol="features")
-    rows = findings.withColumns(seen).select(*seen, F.col("label").cast("double").alias("label"))
+    rows = findings.where("label is not null").withColumns(seen).select(*seen, F.col("label").cast("double").alias("label"))
+    if rows.isEmpty():
+        return SecretModel(None, spelling)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=11).fit(assembler.transform(rows))
-    return PipelineModel([assembler, forest])
+    return SecretModel(PipelineModel([assembler, forest]), spelling)
 
 
-def find_secrets(docs: DataFrame, model: PipelineModel, path: str | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, model: SecretModel, path: str | None = None) -> DataFrame:
     """Candidates the forest takes for real secrets, one row each.
 
     Returns doc_id, position, secret_sha256, shown (the first four characters)
     and probability; the secret itself is not repeated. ``path`` names a column
     saying where a document comes from. Repeated rows are scanned each.
     """
-    scored = model.transform(candidates(docs, path).withColumns(features()))
-    return scored.withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= SECRET_FROM).select(
+    found = candidates(docs, path)
+    if model.forest is None:
+        scored = found.where(F.lit(False)).withColumn("probability", F.lit(0.0))
+    else:
+        scored = model.forest.transform(found.withColumns(features(model.spelling)))
+        scored = scored.withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= SECRET_FROM)
+    return scored.select(
         "doc_id",
         F.col("position").cast("bigint").alias("position"),
         F.sha2("candidate", 256).alias("secret_sha256"),

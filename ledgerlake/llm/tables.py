@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.session import checkpoint_dir
 
@@ -36,3 +37,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def some_documents(docs: DataFrame, number: int) -> DataFrame:
+    """The ``number`` rows with the smallest hashed ids, or fewer if ids repeat a lot; always the same ones.
+
+    Rows that cannot be among them are left out first, so that about twice the
+    number meet in one task, however many parts the table has.
+    """
+    place = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 62) - 1))
+    most = int(min(1.0, (2 * number + 100) / max(docs.count(), 1)) * ((1 << 62) - 1))
+    return docs.where(place <= most).orderBy(place, "doc_id").limit(number)

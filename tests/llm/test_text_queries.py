@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlake.llm import (
@@ -181,7 +182,8 @@ def test_secret_forest_keeps_keys_and_drops_lookalikes(spark):
         return [(v, before, "of", "src", label) for v in values]
 
     rows = findings('token = "', 1) + findings("see commit ", 0)
-    model = secret_scan.train(spark.createDataFrame(rows, "candidate string, before string, after string, path string, label int"))
+    findings = spark.createDataFrame(rows, "candidate string, before string, after string, path string, label int")
+    model = secret_scan.train(findings, spark.createDataFrame([(1, " ".join(WORDS))], "doc_id long, text string"))
     a, b = (hashlib.sha1(x).hexdigest() for x in (b"a", b"b"))
     docs = spark.createDataFrame([(1, f'the token = "{a}" of it'), (2, f"see commit {b} of it"), (3, None), (4, "")], "doc_id long, text string")
     found = secret_scan.find_secrets(docs, model).collect()
@@ -200,12 +202,30 @@ def test_secret_candidates_include_given_credentials(spark):
     } <= found
 
 
+def test_secret_candidates_of_a_long_configuration_dump(spark):
+    # Made up for the test: 60,000 short tokens in one text, and as many in one unbroken line.
+    lines = "".join(f"token: v{i}\n" for i in range(60_000))
+    line = ",".join(f'"token":"v{i}"' for i in range(60_000))
+    found = secret_scan.candidates(spark.createDataFrame([(1, lines), (2, line)], "doc_id long, text string"))
+    rows = found.groupBy("doc_id").agg(F.count_distinct("candidate"), F.max("position")).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, 60_000, 119_999), (2, 60_000, 0)]
+
+
+def test_secret_spelling_tells_words_from_random_letters(spark):
+    spelling = secret_scan.learn_spelling(spark.createDataFrame([(1, " ".join(WORDS * 3)), (2, None)], "doc_id long, text string"))
+    seen = secret_scan.features(spelling)
+    rows = spark.createDataFrame([("quietHarbour_stone",), ("xqzvkwjxqkzvbnxqzk",)], "candidate string")
+    (words, usual), (none, odd) = rows.select(seen["covered"], seen["usual"]).collect()
+    assert words == 17 / 18 and none == 0 and usual > odd + 0.5
+
+
 def test_every_text_operator_takes_an_empty_table(spark, docs, tmp_path):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
     edits = none.selectExpr("doc_id", "text", "cast(null as array<struct<at: int, removed: int, inserted: string>>) edits")
     none.write.parquet(str(tmp_path / "none"))
+    findings = spark.createDataFrame([], "candidate string, before string, after string, path string, label int")
     for found in (
         exact_dedup.deduplicate(spark, str(tmp_path / "none")),
         encode_documents(none, tokenizer_path("word_bpe_49k.json")),
@@ -215,6 +235,7 @@ def test_every_text_operator_takes_an_empty_table(spark, docs, tmp_path):
         toxicity.score_documents(none, toxicity.train(none, labels)),
         license_scan.find_licenses(none, license_scan.train(none)),
         token_counts.recount(token_counts.add_trees(edits, ranks), ranks),
+        secret_scan.find_secrets(none, secret_scan.train(findings, none)),
     ):
         assert found.count() == 0
 
