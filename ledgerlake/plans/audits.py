@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import parse_discount_rate, parse_order_timestamp, parse_quantity, yyyymmdd_to_date
 from ledgerlake.functions.text import email_is_valid, normalize_status
+from ledgerlake.operators.asof import as_of_join
 from ledgerlake.operators.clean import latest_per_key
 from ledgerlake.operators.facts import bounded_broadcast
 from ledgerlake.operators.quality import order_reject_reason
@@ -244,31 +245,16 @@ def price_deviation(silver_orders: DataFrame, product_catalog: DataFrame, max_ro
     The catalog is collapsed to one row per (product, extract) by the clean
     product rule; each extract is in force from its extraction time until
     the next one, and orders before the first extract take the product's
-    latest row. The catalog is bounded by the number of products times
-    extracts, so it is broadcast below a checked size.
+    latest row.
     """
     cat = product_catalog.withColumn("product_id", F.trim("product_id"))
-    per_extract = latest_per_key(
-        cat,
-        ["product_id", "extracted_at"],
-        [F.col("updated_at").desc_nulls_last(), F.col("list_price").desc_nulls_last()],
-    )
-    w = Window.partitionBy("product_id").orderBy("extracted_at")
-    spans = per_extract.select(
-        F.col("product_id").alias("_pid"),
-        F.col("extracted_at").alias("_from"),
-        F.lead("extracted_at").over(w).alias("_to"),
-        F.row_number().over(w.orderBy(F.col("extracted_at").desc())).alias("_latest"),
-        F.min("extracted_at").over(Window.partitionBy("product_id")).alias("_first"),
-        F.col("list_price").alias("_list"),
-    )
+    newest = [F.col("updated_at").desc_nulls_last(), F.col("list_price").desc_nulls_last()]
+    extracts = latest_per_key(cat, ["product_id", "extracted_at"], newest).select("product_id", "extracted_at", "list_price")
+    latest = extracts.groupBy("product_id").agg(F.max_by("list_price", "extracted_at").alias("_latest"))
     orders = silver_orders.where(F.col("order_date").isNotNull()).select("product_id", "order_date", "unit_price")
-    in_force = (F.col("order_date") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("order_date") < F.col("_to")))
-    before_first = (F.col("_latest") == 1) & (F.col("order_date") < F.col("_first"))
-    j = orders.join(
-        bounded_broadcast(spans, max_rows),
-        (F.col("product_id") == F.col("_pid")) & (in_force | before_first),
-    ).where(F.col("_list").isNotNull())
+    priced = as_of_join(orders, extracts, ["product_id"], "order_date", "extracted_at", ["list_price"], into="_extract")
+    in_force = F.when(F.col("_extract").isNull(), F.col("_latest")).otherwise(F.col("_extract.list_price"))
+    j = priced.join(bounded_broadcast(latest, max_rows), "product_id").withColumn("_list", in_force).where("_list is not null")
     agg = j.groupBy("product_id").agg(
         F.count_if(F.col("unit_price") < F.col("_list")).alias("below"),
         F.count_if(F.col("unit_price") == F.col("_list")).alias("at"),

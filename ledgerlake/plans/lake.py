@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import clean, facts, lineage, quality, scd2
 from ledgerlake.operators.dimensions import date_dimension, product_dimension
+from ledgerlake.plans import sketches
 from ledgerlake.schemas import LEGACY_ORDER_NAMES, ORDER_FIELDS
 from ledgerlake.session import RunContext, checkpoint_dir, configure
 from ledgerlake.sources import feeds
@@ -245,3 +246,11 @@ class Lake:
     @property
     def fact_sales_as_of(self) -> DataFrame:
         return facts.fact_of(self.sales, as_of=True)
+
+    @cached_property
+    def buyer_sketches(self) -> DataFrame:
+        return self._keep(sketches.buyer_sketches(self.sales), "buyer_sketches")
+
+    @cached_property
+    def order_value_sketches(self) -> DataFrame:
+        return self._keep(sketches.order_value_sketches(self.fact_sales, self.dim_customer), "order_value_sketches")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import clean, facts, quality, scd2
 from ledgerlake.operators.dimensions import merge_product_dimension, product_dimension
 from ledgerlake.operators.upsert import refresh_fact, upsert_latest
-from ledgerlake.plans import audits, reports, summaries
+from ledgerlake.plans import audits, reports, sketches, summaries
 from ledgerlake.plans.export import export_fact_rows, sales_changes, unknown_members
 from ledgerlake.plans.lake import Lake, align_legacy
 from ledgerlake.schemas import ORDER_FIELDS, SILVER_CUSTOMER_COLUMNS
@@ -512,6 +512,14 @@ def price_deviation(spark: SparkSession, root: str) -> DataFrame:
     return audits.price_deviation(lake.silver_orders, lake.product_catalog)
 
 
+def returning_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.returning_buyers(Lake.open(spark, root).buyer_sketches)
+
+
+def quarterly_order_values(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.order_value_quantiles(Lake.open(spark, root).order_value_sketches)
+
+
 def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_daily_buyers(Lake.open(spark, root).sales)
 

@@ -632,14 +632,19 @@ def approx_product_reach(sales: DataFrame) -> DataFrame:
     return agg.select("product_key", F.col("orders").cast("bigint"), F.col("b").cast("double").alias("buyers_estimate"))
 
 
-def approx_order_value_quantiles(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def net_by_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Net value of every dated order with its customer's segment and its month."""
     dated = fact.where(F.col("order_date").isNotNull())
     cols = ["segment", "order_year", "order_month", "net_amount"]
     is_known = F.col("customer_key") != UNKNOWN_KEY
     known = dated.where(is_known).join(dim_customer.select("customer_key", "segment"), "customer_key", "left")
     # Guests and unknown customers share one key and stay out of the join.
     others = dated.where(~is_known).withColumn("segment", F.lit(UNKNOWN))
-    j = known.select(*cols).unionByName(others.select(*cols))
+    return known.select(*cols).unionByName(others.select(*cols))
+
+
+def approx_order_value_quantiles(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    j = net_by_segment(fact, dim_customer)
     value = F.col("net_amount").cast("double")
     agg = j.groupBy("segment", "order_year", "order_month").agg(
         F.count(F.lit(1)).alias("orders"),
