@@ -21,14 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import some_documents
 
 
-def _gnu(name: str, *versions: str) -> tuple[str, ...]:
+def _gnu(name: str, short: str, *versions: str) -> tuple[str, ...]:
     """Short notices and the file header of a GNU licence; versions as they are written."""
     return tuple(
         notice
         for version in versions
         for notice in (
+            f"GNU {name}, version {version}",
+            f"under {short}v{version}",
+            f"under the {short} version {version}",
             f"Licensed under the GNU {name}, version {version}.",
             f"This work is licensed under the GNU {name}, version {version}.",
             f"redistribute it and/or modify it under the terms of the GNU {name} version {version}",
@@ -55,22 +59,29 @@ def _creative_commons() -> dict[str, tuple[str, ...]]:
 # Common short notices by SPDX identifier of the licence.
 TEMPLATES = {
     "0BSD": ("Released under the Zero-Clause BSD License", "Licensed under the BSD Zero Clause License"),
-    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3"),
     "Apache-1.1": ("Licensed under the Apache Software License, Version 1.1",),
     "Apache-2.0": (
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance",
         "This project is released under the Apache 2.0 license",
     ),
     "Artistic-2.0": ("Licensed under the Artistic License 2.0", "under the terms of the Artistic License, version 2.0"),
+    # Notices that leave open which BSD licence they mean.
+    "BSD": ("BSD License", "BSD-style license"),
     "BSD-2-Clause": (
+        "2-clause BSD License",
+        "BSD 2-Clause",
         "Released under the 2-clause BSD License",
         "Licensed under the BSD 2-Clause License",
         "Licensed under the Simplified BSD License",
     ),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Use of this source code is governed by a BSD-style license",
+        "3-clause BSD License",
+        "BSD 3-Clause",
         "Released under the 3-clause BSD License",
         "Licensed under the BSD 3-Clause License",
     ),
@@ -90,18 +101,20 @@ TEMPLATES = {
     "EUPL-1.2": ("Licensed under the European Union Public Licence, Version 1.2",),
     "GFDL-1.2": ("under the terms of the GNU Free Documentation License, Version 1.2",),
     "GFDL-1.3": ("under the terms of the GNU Free Documentation License, Version 1.3",),
-    "GPL-2.0": _gnu("General Public License", "2"),
-    "GPL-3.0": _gnu("General Public License", "3"),
+    "GPL-2.0": _gnu("General Public License", "GPL", "2"),
+    "GPL-3.0": _gnu("General Public License", "GPL", "3"),
     "ISC": (
+        "ISC License",
         "Released under the ISC License",
         "Licensed under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
-    "LGPL-2.0": _gnu("Library General Public License", "2"),
-    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "LGPL", "2"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3"),
     "MIT": (
+        "MIT License",
         "Released under the MIT License.",
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
@@ -114,16 +127,20 @@ TEMPLATES = {
     "MS-PL": ("Licensed under the Microsoft Public License",),
     "ODbL-1.0": ("made available under the Open Database License",),
     "OFL-1.1": ("This Font Software is licensed under the SIL Open Font License, Version 1.1.",),
-    "PostgreSQL": ("Released under the PostgreSQL License",),
+    "PostgreSQL": ("PostgreSQL License", "Released under the PostgreSQL License"),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
     "WTFPL": ("under the terms of the Do What The Fuck You Want To Public License",),
     "Zlib": (
+        "zlib License",
         "Released under the zlib License",
         "Permission is granted to anyone to use this software for any purpose, including commercial applications",
     ),
 }
+# Package metadata and "SPDX-License-Identifier:" lines give the identifier itself.
+TEMPLATES = {family: (*notices, f"Identifier: {family}", f"License: {family}") for family, notices in TEMPLATES.items()}
 UNKNOWN = ""
 WORD = re.compile(r"[a-z]+|\d+")
+SPDX_LINE = re.compile("spdx-license-identifier:[^\n]*")
 # So many words may stand between two parts of a wrapped notice.
 NEAR = 8
 COPIES = 40
@@ -131,7 +148,11 @@ BACKGROUND = 4000
 
 
 def words_of(paragraph: str) -> list[str]:
-    return WORD.findall(paragraph.lower())
+    """Lower-cased words and numbers; the two spellings of licence, and GPLv3 and GPL version 3, come out alike."""
+    text = paragraph.lower().replace("licence", "license").replace("gplv", "gpl v").replace("version", "v")
+    # Each part of "SPDX-License-Identifier: A OR B" is an identifier.
+    text = SPDX_LINE.sub(lambda line: line[0].replace(" or ", " identifier ").replace(" and ", " identifier "), text)
+    return WORD.findall(text)
 
 
 def pairs_of(words: list[str]) -> set[tuple[str, ...]]:
@@ -181,8 +202,8 @@ class LicenseModel:
             family = UNKNOWN
         return family, float(odds[best]), overlap
 
-    def _runs(self, words: list[str], lines: list[int], template: dict[tuple[str, ...], int]) -> Iterator[tuple[int, int, int]]:
-        """Shortest runs of words that hold enough of a template, with what follows closely: pairs held, first and last line."""
+    def _runs(self, words: list[str], template: dict[tuple[str, ...], int]) -> Iterator[tuple[int, ...]]:
+        """Shortest runs of words that hold enough of a template, with what follows closely: where its pairs stand."""
         hits = [(i, p) for i, p in enumerate(zip(words, words[1:])) if p in template]
         held: Counter[tuple[str, ...]] = Counter()
         first = 0
@@ -197,7 +218,7 @@ class LicenseModel:
                 first += 1
             if len(+held) < self.least_overlap * len(template):
                 continue
-            # The rest of the notice may stand on the lines around, in the template's order.
+            # The rest of the notice may stand around it, in the template's order.
             start, end, seen = first, last, set(+held)
             while end + 1 < len(hits) and follows(end, end + 1) and hits[end + 1][1] not in seen:
                 end += 1
@@ -205,7 +226,7 @@ class LicenseModel:
             while start and follows(start - 1, start) and hits[start - 1][1] not in seen:
                 start -= 1
                 seen.add(hits[start][1])
-            yield len(seen), lines[hits[start][0]], lines[hits[end][0] + 1]
+            yield tuple(place for place, _ in hits[start : end + 1])
             held[hits[first][1]] -= 1
             first += 1
 
@@ -213,27 +234,37 @@ class LicenseModel:
         """Confirmed notices of a text, each with the number of its first line, from zero.
 
         A notice may be wrapped over neighbouring lines; a line without words,
-        such as an empty comment, ends it. Of notices that share a line the one
-        closest to its template counts.
+        such as an empty comment, ends it. Of notices that share words the one
+        closest to its template counts, so one line can hold several.
         """
         if not self.fitting(words_of(text or "")):
             return []
         of_line = [words_of(line) for line in text.split("\n")]
-        runs = set()
+        found = []
         for wordy, block in groupby(range(len(of_line)), lambda i: bool(of_line[i])):
             if wordy:
                 lines = [i for i in block for _ in of_line[i]]
                 words = [w for i in range(lines[0], lines[-1] + 1) for w in of_line[i]]
-                for template in self.fitting(words):
-                    runs |= {(-n / len(template), -n, end - start, start, end) for n, start, end in self._runs(words, lines, template)}
+                found += self._notices_of_block(words, lines)
+        return found
+
+    def _notices_of_block(self, words: list[str], lines: list[int]) -> list[dict]:
+        runs = set()
+        for template in self.fitting(words):
+            runs |= {(-len(run) / len(template), -len(run), run[-1] - run[0], run) for run in self._runs(words, template)}
         found, taken = [], set()
-        for *_, start, end in sorted(runs):
-            if taken.isdisjoint(range(start, end + 1)):
-                family, probability, overlap = self.classify(" ".join(w for i in range(start, end + 1) for w in of_line[i]))
-                if family:
-                    found.append({"paragraph": start, "family": family, "probability": probability, "overlap": overlap})
-                    taken.update(range(start, end + 1))
-        return sorted(found, key=lambda n: n["paragraph"])
+        for *_, run in sorted(runs):
+            held = {place + i for place in run for i in (0, 1)}
+            if taken.isdisjoint(held):
+                # Another notice may stand between the parts of this one; then its own words decide.
+                for part in (range(run[0], run[-1] + 2), sorted(held)):
+                    family, probability, overlap = self.classify(" ".join(words[i] for i in part))
+                    if family:
+                        notice = {"paragraph": lines[run[0]], "family": family, "probability": probability, "overlap": overlap}
+                        found.append((run[0], notice))
+                        taken |= held
+                        break
+        return [notice for _, notice in sorted(found, key=lambda n: n[0])]
 
 
 def varied(notice: str, rng: np.random.Generator, filler: np.ndarray) -> list[str]:
@@ -254,7 +285,8 @@ def fit(background: list[list[str]], steps: int = 200, seed: int = 7) -> License
 
     def closest(words: list[str]) -> set[int]:
         held = pairs_of(words)
-        fits = [(len(t & held) / len(t), label) for label, t in templates]
+        # Of templates held whole, the longest says most.
+        fits = [((len(t & held) / len(t), len(t)), label) for label, t in templates]
         best = max(fits)[0]
         return {label for fit, label in fits if fit == best}
 
@@ -298,16 +330,12 @@ def fit(background: list[list[str]], steps: int = 200, seed: int = 7) -> License
 def train(docs: DataFrame, background: int = BACKGROUND) -> LicenseModel:
     """Train with the first paragraphs of a bounded sample of documents as background.
 
-    The sample is the ``background`` documents with the smallest hashed ids. A
-    first paragraph that holds a notice itself is left out.
+    The sample is the ``background`` documents with the smallest hashed ids, and
+    the first 500 characters of their first paragraphs. One that holds a notice
+    itself is left out.
     """
-    # Cut before the sample is taken, so that no whole texts reach the driver.
-    firsts = docs.where("text is not null").select(
-        F.xxhash64("doc_id").alias("place"),
-        "doc_id",
-        F.substring(F.substring_index("text", "\n", 1), 1, 500).alias("line"),
-    )
-    firsts = firsts.orderBy("place", "doc_id").limit(background)
+    firsts = docs.where("text is not null").select("doc_id", F.substring(F.substring_index("text", "\n", 1), 1, 500).alias("line"))
+    firsts = some_documents(firsts, background)
     lines = [words_of(r["line"]) for r in firsts.collect()]
     notices = [pairs_of(words_of(t)) for n in TEMPLATES.values() for t in n]
     return fit([ws for ws in lines if not any(len(t & pairs_of(ws)) > len(t) / 2 for t in notices)])

@@ -150,6 +150,23 @@ def test_license_notices_wrapped_over_lines():
     assert [(n["paragraph"], n["family"]) for n in model.notices(text)] == [(2, "GPL-3.0"), (7, "MIT"), (9, "CC-BY-4.0")]
 
 
+def test_short_license_notices_and_several_on_a_line():
+    model = license_scan.fit([["the", "road", "was", "long"], ["we", "sell", "fresh", "bread"]] * 50)
+    for text, families in (
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("SPDX-License-Identifier: (Apache-2.0 OR MIT) AND ISC", ["Apache-2.0", "ISC", "MIT"]),
+        ("SPDX-License-Identifier: Unheard-Of", []),
+        ("MIT License", ["MIT"]),
+        ("License: MIT", ["MIT"]),
+        ("Licensed under GPLv3", ["GPL-3.0"]),
+        ("This is distributed under the MIT licence", ["MIT"]),
+        ("It uses the BSD license", ["BSD"]),
+        ("Dual licensed under the MIT License and the Apache License, Version 2.0", ["Apache-2.0", "MIT"]),
+    ):
+        assert sorted(n["family"] for n in model.notices(text)) == families, text
+
+
 def test_close_relatives_among_licenses_are_told_apart():
     model = license_scan.fit([["the", "road", "was", "long"], ["we", "sell", "fresh", "bread"]] * 50)
     for family, notices in license_scan.TEMPLATES.items():
