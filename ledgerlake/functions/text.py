@@ -22,15 +22,21 @@ VALID_SEGMENTS = ("Gold", "Silver", "Bronze", "New")
 DEFAULT_SEGMENT = "New"
 
 HASH_SEPARATOR = "|"
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """Text without the white space around it: spaces, tabs and line breaks."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def normalize_status(c: Column | str, synonyms: Mapping[str, str] = STATUS_SYNONYMS) -> Column:
     """Trim and lower-case a status, then fold synonyms onto their canonical name. NULL stays NULL."""
-    s = F.lower(F.trim(_col(c)))
+    s = F.lower(strip(c))
     out = s
     for canonical in sorted(set(synonyms.values())):
         spellings = sorted(k for k, v in synonyms.items() if v == canonical)
@@ -40,11 +46,11 @@ def normalize_status(c: Column | str, synonyms: Mapping[str, str] = STATUS_SYNON
 
 def title_case(c: Column | str) -> Column:
     """Trim, lower-case everything, upper-case the first letter of each space-separated word."""
-    return F.initcap(F.trim(_col(c)))
+    return F.initcap(strip(c))
 
 
 def clean_email(c: Column | str) -> Column:
-    return F.lower(F.trim(_col(c)))
+    return F.lower(strip(c))
 
 
 def validate_segment(

@@ -22,7 +22,7 @@ from ledgerlake.functions.parsing import (
     parse_price,
     parse_quantity,
 )
-from ledgerlake.functions.text import clean_email, normalize_status, title_case, validate_segment
+from ledgerlake.functions.text import clean_email, normalize_status, strip, title_case, validate_segment
 from ledgerlake.schemas import CUSTOMER_FIELDS, SILVER_CUSTOMER_COLUMNS, SILVER_ORDER_COLUMNS
 from ledgerlake.session import RunContext
 
@@ -47,9 +47,9 @@ def type_order_rows(landed: DataFrame) -> DataFrame:
     own projection rather than copying it into every use.
     """
     parsed = landed.select(
-        F.trim("order_id").alias("order_id"),
-        F.trim("customer_id").alias("customer_id"),
-        F.trim("product_id").alias("product_id"),
+        strip("order_id").alias("order_id"),
+        strip("customer_id").alias("customer_id"),
+        strip("product_id").alias("product_id"),
         parse_order_timestamp("order_date").alias("order_date"),
         parse_quantity("quantity").alias("quantity"),
         parse_price("unit_price").alias("unit_price"),
@@ -168,5 +168,5 @@ SILVER_PRODUCT_COLUMNS = (
 
 def clean_products(landed: DataFrame) -> DataFrame:
     """Clean product table: trimmed id, latest extract per product; inactive and uncategorised kept."""
-    trimmed = landed.withColumn("product_id", F.trim("product_id"))
+    trimmed = landed.withColumn("product_id", strip("product_id"))
     return latest_per_key(trimmed, ["product_id"], product_version_order()).select(*SILVER_PRODUCT_COLUMNS)

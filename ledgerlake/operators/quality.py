@@ -18,6 +18,7 @@ from ledgerlake.functions.parsing import (
     parse_discount_rate,
     parse_order_timestamp,
 )
+from ledgerlake.functions.text import strip
 
 
 class QualityGateError(RuntimeError):
@@ -52,8 +53,8 @@ def order_rules(strict: bool = False) -> list[tuple[str, Column]]:
     if strict:
         rate = parse_discount_rate("discount_pct")
         rules += [
-            ("blank_order_id", F.trim("order_id") == ""),
-            ("blank_product_id", F.trim("product_id") == ""),
+            ("blank_order_id", strip("order_id") == ""),
+            ("blank_product_id", strip("product_id") == ""),
             ("bad_order_date", parse_order_timestamp("order_date").isNull()),
             (
                 "bad_discount",

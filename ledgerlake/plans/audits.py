@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import parse_discount_rate, parse_order_timestamp, parse_quantity, yyyymmdd_to_date
-from ledgerlake.functions.text import email_is_valid, normalize_status
+from ledgerlake.functions.text import email_is_valid, normalize_status, strip
 from ledgerlake.operators.asof import as_of_join
 from ledgerlake.operators.clean import latest_per_key
 from ledgerlake.operators.facts import bounded_broadcast
@@ -28,7 +28,7 @@ def delivery_manifest(tagged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(valid).alias("valid_rows"),
         F.count_if(~valid).alias("rejected_rows"),
-        F.count_distinct(F.trim("order_id")).alias("order_ids"),
+        F.count_distinct(strip("order_id")).alias("order_ids"),
     )
     return agg.select(
         "file_name",
@@ -50,7 +50,7 @@ def daily_quality_report(tagged: DataFrame, silver_products: DataFrame) -> DataF
         silver_products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_known")),
         PRODUCT_LOOKUP_MAX_ROWS,
     )
-    rows = tagged.join(known, F.trim(F.col("product_id")) == F.col("_pid"), "left")
+    rows = tagged.join(known, strip("product_id") == F.col("_pid"), "left")
     valid = F.col("reason").isNull()
     ts = parse_order_timestamp("order_date")
     day = export_date("_file_name")
@@ -69,7 +69,7 @@ def daily_quality_report(tagged: DataFrame, silver_products: DataFrame) -> DataF
 def late_order_arrivals(raw_orders: DataFrame) -> DataFrame:
     ts = parse_order_timestamp("order_date")
     rows = raw_orders.where(ts.isNotNull()).select(
-        F.datediff(export_date("_file_name"), F.to_date(ts)).alias("lag_days"), F.trim("order_id").alias("oid")
+        F.datediff(export_date("_file_name"), F.to_date(ts)).alias("lag_days"), strip("order_id").alias("oid")
     )
     agg = rows.groupBy("lag_days").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("oid").alias("orders"))
     return agg.select(
@@ -83,13 +83,13 @@ def late_order_arrivals(raw_orders: DataFrame) -> DataFrame:
 def _versions(raw_orders: DataFrame) -> DataFrame:
     """One row per (trimmed order id, delivery time): the row the clean-layer rule picks there."""
     trimmed = raw_orders.withColumns(
-        {"order_id": F.trim("order_id"), "status_n": normalize_status("status"), "qty": parse_quantity("quantity")}
+        {"order_id": strip("order_id"), "status_n": normalize_status("status"), "qty": parse_quantity("quantity")}
     )
     return latest_per_key(trimmed, ["order_id", "_ingested_at"], [F.col("_row_hash").desc()])
 
 
 def order_corrections(raw_orders: DataFrame, silver_orders: DataFrame) -> DataFrame:
-    trimmed = raw_orders.withColumn("order_id", F.trim("order_id"))
+    trimmed = raw_orders.withColumn("order_id", strip("order_id"))
     stats = trimmed.groupBy("order_id").agg(
         F.count_distinct("_row_hash").alias("versions"),
         F.min("_ingested_at").alias("first_delivered"),
@@ -247,7 +247,7 @@ def price_deviation(silver_orders: DataFrame, product_catalog: DataFrame, max_ro
     the next one, and orders before the first extract take the product's
     latest row.
     """
-    cat = product_catalog.withColumn("product_id", F.trim("product_id"))
+    cat = product_catalog.withColumn("product_id", strip("product_id"))
     newest = [F.col("updated_at").desc_nulls_last(), F.col("list_price").desc_nulls_last()]
     extracts = latest_per_key(cat, ["product_id", "extracted_at"], newest).select("product_id", "extracted_at", "list_price")
     latest = extracts.groupBy("product_id").agg(F.max_by("list_price", "extracted_at").alias("_latest"))

@@ -30,6 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import strip
 from ledgerlake.operators import clean, facts, lineage, quality, scd2
 from ledgerlake.operators.clean import latest_per_key
 from ledgerlake.operators.changes import table_changes
@@ -160,7 +161,7 @@ def delivery_records(tagged: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNull()).cast("bigint").alias("valid_rows"),
         F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rejected_rows"),
         F.count_if(F.col("reason") == CORRUPT_REASON).cast("bigint").alias("corrupt_rows"),
-        F.count_distinct(F.trim("order_id")).cast("bigint").alias("order_ids"),
+        F.count_distinct(strip("order_id")).cast("bigint").alias("order_ids"),
     )
 
 
@@ -565,7 +566,7 @@ def refresh_fact_months(
     dim_c, dim_p = (read_dimension(spark, lake, name) for name in FACT_DIMENSIONS)
     if landed is None:
         landed = read_raw_orders(spark, lake).where(F.col("_ingestion_date") == F.lit(day))
-    touched = landed.select(F.trim("order_id").alias("order_id"))
+    touched = landed.select(strip("order_id").alias("order_id"))
     refreshed, months = refresh_fact(
         table.read(), silver, dim_customer_before, dim_c, dim_product_before, dim_p, touched, ctx
     )

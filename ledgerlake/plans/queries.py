@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import strip
 from ledgerlake.operators import clean, facts, quality, scd2
 from ledgerlake.operators.dimensions import merge_product_dimension, product_dimension
 from ledgerlake.operators.upsert import refresh_fact, upsert_latest
@@ -273,7 +274,7 @@ def fact_sales_incremental(spark: SparkSession, root: str, day: dt.date | None =
     now = _lake_as_of(lake, day, inclusive=True)
     existing = facts.build_fact(before["silver"], before["dim_customer"], before["dim_product"], lake.ctx)
     touched = lake.raw_orders.where(F.col("_ingestion_date") == F.lit(day)).select(
-        F.trim("order_id").alias("order_id")
+        strip("order_id").alias("order_id")
     )
     refreshed, _ = refresh_fact(
         existing,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.calendar import month_start
+from ledgerlake.functions.text import strip
 from ledgerlake.operators import clean
 from ledgerlake.operators.dimensions import calendar_rows, date_dimension, insert_missing_dates
 from ledgerlake.operators.facts import PRODUCT_BROADCAST_MAX_ROWS, bounded_broadcast
@@ -130,7 +131,7 @@ def lost_orders(tagged_orders: DataFrame) -> DataFrame:
     """Orders of which no delivery was ever valid, with the rules their rows failed."""
     rejected = F.col("reason").isNotNull()
     per_order = (
-        tagged_orders.select(F.trim("order_id").alias("order_id"), "reason", "_ingested_at")
+        tagged_orders.select(strip("order_id").alias("order_id"), "reason", "_ingested_at")
         .where(F.col("order_id") != "")
         .groupBy("order_id")
         .agg(

@@ -17,7 +17,7 @@ from ledgerlake.functions.parsing import (
     parse_price,
     yyyymmdd_to_date,
 )
-from ledgerlake.functions.text import email_is_valid, normalize_status, title_case, validate_segment
+from ledgerlake.functions.text import email_is_valid, normalize_status, strip, title_case, validate_segment
 
 
 def one_col(spark, values, expr):
@@ -86,3 +86,8 @@ def test_iso_calendar(spark, day, dow, week, year, monday):
     df = spark.createDataFrame([(day,)], "d date")
     r = df.select(iso_day_of_week("d"), iso_week("d"), iso_year("d"), week_start("d")).first()
     assert tuple(r) == (dow, week, year, monday)
+
+
+def test_white_space_around_ids_and_states(spark):
+    row = spark.createDataFrame([("\t O1\r\n", " Done\t", None)], "id string, state string, none string")
+    assert tuple(row.select(strip("id"), normalize_status("state"), strip("none")).first()) == ("O1", "completed", None)
