@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+import glob
 import json
 import os
 
@@ -330,3 +331,13 @@ def test_daily_totals_survive_a_stop_between_state_and_totals(spark, scratch, mo
     monkeypatch.setattr(stream, "refresh_daily_totals", refresh)
     run()
     assert {(r["date_key"], r["orders"]) for r in totals.read().collect()} == {(20240131, 2)}
+
+
+def test_every_core_writes_delivery_records(spark, scratch):
+    landing, lake = os.path.join(scratch, "landing"), jobs.LakePaths(os.path.join(scratch, "lake"))
+    for n in range(24):
+        write_delivery(landing, f"orders_20240101_s{n:03d}.csv", [order(f"ORD-{n}")])
+    jobs.land_order_files(spark, os.path.join(landing, "*.csv"), lake)
+    written = glob.glob(os.path.join(lake.raw_orders_landed, "*", "part-*.parquet"))
+    tasks = {os.path.basename(f).split("-")[1] for f in written}
+    assert len(written) == 24 and len(tasks) > 1
