@@ -341,3 +341,18 @@ def test_every_core_writes_delivery_records(spark, scratch):
     written = glob.glob(os.path.join(lake.raw_orders_landed, "*", "part-*.parquet"))
     tasks = {os.path.basename(f).split("-")[1] for f in written}
     assert len(written) == 24 and len(tasks) > 1
+
+
+def test_alerts_do_not_read_the_deliveries_again(spark, scratch, monkeypatch):
+    from ledgerlake.streaming import orders as stream
+
+    counted, alerts = [], []
+    records = jobs.delivery_records
+    monkeypatch.setattr(jobs, "delivery_records", lambda tagged: counted.append(1) or records(tagged))
+    landing, lake = os.path.join(scratch, "landing"), jobs.LakePaths(os.path.join(scratch, "lake"))
+    write_delivery(landing, DAY1_FILE, [order("ORD-1"), order("ORD-2", qty="abc")])
+    stream.land_orders_stream(
+        spark, landing, lake, os.path.join(scratch, "progress"), available_now=True,
+        reject_alert_share=0.4, on_alert=lambda *alert: alerts.append(alert),
+    ).awaitTermination()
+    assert alerts == [(DAY1_FILE, 2, 1)] and len(counted) == 1
