@@ -356,3 +356,29 @@ def test_alerts_do_not_read_the_deliveries_again(spark, scratch, monkeypatch):
         reject_alert_share=0.4, on_alert=lambda *alert: alerts.append(alert),
     ).awaitTermination()
     assert alerts == [(DAY1_FILE, 2, 1)] and len(counted) == 1
+
+
+def test_merging_evaluates_a_batch_once(spark, scratch):
+    table = jobs.LakePaths(scratch).table(spark, "silver/orders")
+    seen = spark.sparkContext.accumulator(0)
+
+    def rows(*orders):
+        stamped = [(i, qty, dt.datetime(2024, 1, day), f"hash-{i}-{day}") for i, qty, day in orders]
+        landed = spark.createDataFrame(stamped, "order_id string, quantity string, _ingested_at timestamp, _row_hash string")
+        fixed = {
+            "customer_id": "CUST-1", "order_date": "2024-01-01 10:00:00", "product_id": "PROD-1", "unit_price": "1.00",
+            "discount_pct": "0", "shipping_address": "1 Main St", "status": "completed", "_source_system": "s", "_batch_id": "b",
+        }
+        return clean.clean_orders(landed.withColumns({k: F.lit(v) for k, v in fixed.items()}), CTX)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    jobs.merge_clean_orders(table, rows(("A", "1", 2), ("B", "1", 5)))
+    batch = rows(("A", "2", 3), ("B", "2", 4), ("C", "2", 4))
+    report = jobs.merge_clean_orders(table, batch.mapInArrow(counting, batch.schema))
+    assert report == {"inserted": 1, "replaced": 1, "months": 1}
+    assert {(r["order_id"], r["quantity"]) for r in table.read().collect()} == {("A", 2), ("B", 1), ("C", 2)}
+    assert seen.value == 3
