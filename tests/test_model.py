@@ -153,3 +153,15 @@ def test_reports_read_only_their_columns_and_months(spark, data_dir):
     plan = reports.daily_sales(fact.where("order_year = 2023"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_year" in plan
     assert "net_amount" in plan and "batch_id" not in plan and "customer_id" not in plan
+
+
+def test_a_fact_build_stores_no_copy_of_the_orders(spark, data_dir):
+    from pathlib import Path
+
+    from ledgerlake.plans.lake import Lake
+
+    lake = Lake(spark, f"{data_dir}/sf0.001", shared=True)
+    assert lake.fact_sales.count() == lake.silver_orders.count()
+    stored = {p.name for p in Path(lake._folder.removeprefix("file:")).iterdir()}
+    lake.close()
+    assert "sales" in stored and not {n for n in stored if n.endswith("orders")}

@@ -92,3 +92,14 @@ def test_csv_round_trip(spark, rows):
             f.write(",".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in r) + "\n")
     back = read_order_csv(spark, path).where(F.col("_corrupt_record").isNull()).select(*ORDER_FIELDS).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
+
+
+def test_clean_orders_derive_amounts_after_the_latest_version_is_chosen(spark):
+    from ledgerlake.operators import clean
+    from ledgerlake.session import RunContext
+
+    columns = (*ORDER_FIELDS, "_ingested_at", "_source_system", "_row_hash", "_batch_id")
+    landed = spark.createDataFrame([], ", ".join(f"{c} {'timestamp' if c == '_ingested_at' else 'string'}" for c in columns))
+    orders = clean.clean_orders(landed, RunContext.now())
+    plan = orders._jdf.queryExecution().analyzed().toString()
+    assert "gross_amount" in plan and "gross_amount" not in plan[plan.index("Window [") :]
