@@ -17,6 +17,7 @@ from ledgerlake.operators.facts import PRODUCT_BROADCAST_MAX_ROWS, bounded_broad
 from ledgerlake.operators.keys import dense_keys
 from ledgerlake.plans.reports import UNKNOWN, buyer_months, cents, ratio
 from ledgerlake.schemas import UNKNOWN_KEY
+from ledgerlake.session import checkpoint_dir
 
 CUBE = ("month", "country", "category")
 
@@ -116,6 +117,9 @@ def customer_rfm(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     per_id = per_key.join(dim_customer.select("customer_key", "customer_id"), "customer_key").groupBy("customer_id").agg(
         F.sum("orders").alias("orders"), F.sum("exact_net").alias("exact_net"), F.max("last_day").alias("last_day")
     )
+    # Each score reads the customers twice; they are kept, so that the fact is read once.
+    checkpoint_dir(fact.sparkSession)
+    per_id = per_id.checkpoint()
     bounds = per_id.agg(F.max("last_day").alias("latest"), F.count(F.lit(1)).alias("n")).first()
     out = per_id.withColumn("recency_days", F.datediff(F.lit(bounds["latest"]).cast("date"), "last_day"))
     out = _with_score(out, "recency_days", F.col("recency_days").desc(), bounds["n"], "r_score")

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from ledgerlake.operators import clean
+from ledgerlake.plans import summaries
 from ledgerlake.plans.lake import Lake
 
 
@@ -15,3 +20,20 @@ def test_clean_orders_are_sorted_only_after_they_are_dealt_by_order_id(spark, da
     plan = plan_of(clean.clean_orders(lake.raw_orders, lake.ctx))
     assert plan.count("Sort [") == 1
     assert plan.index("Sort [") < plan.index("Exchange hashpartitioning(order_id")
+
+
+def test_customer_scores_read_the_fact_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [(i % 4 + 1, dt.datetime(2024, 1, 1 + i), i) for i in range(12)]
+    fact = spark.createDataFrame(rows, "customer_key bigint, order_date timestamp, net_amount int")
+    fact = fact.withColumn("net_amount", F.col("net_amount").cast("decimal(28,6)"))
+    dim = spark.createDataFrame([(k, f"C{k}") for k in range(1, 5)], "customer_key bigint, customer_id string")
+    scores = summaries.customer_rfm(fact.mapInArrow(counting, fact.schema), dim).collect()
+    assert {(r["customer_id"], r["orders"], r["r_score"]) for r in scores} == {("C1", 3, 1), ("C2", 3, 2), ("C3", 3, 3), ("C4", 3, 4)}
+    assert seen.value == 12
