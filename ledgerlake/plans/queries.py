@@ -510,7 +510,7 @@ def unknown_product_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def price_deviation(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
-    return audits.price_deviation(lake.silver_orders, lake.product_catalog)
+    return audits.price_deviation(lake.order_prices, lake.product_catalog)
 
 
 def returning_buyers(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import clean
-from ledgerlake.plans import summaries
+from ledgerlake.plans import queries, summaries
 from ledgerlake.plans.lake import Lake
 
 
@@ -37,3 +38,9 @@ def test_customer_scores_read_the_fact_once(spark):
     scores = summaries.customer_rfm(fact.mapInArrow(counting, fact.schema), dim).collect()
     assert {(r["customer_id"], r["orders"], r["r_score"]) for r in scores} == {("C1", 3, 1), ("C2", 3, 2), ("C3", 3, 3), ("C4", 3, 4)}
     assert seen.value == 12
+
+
+@pytest.mark.parametrize("name", ["price_deviation"])
+def test_orders_are_cleaned_once_and_read_again_from_storage(spark, data_dir, name):
+    plan = plan_of(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
+    assert "windowspecdefinition(order_id" not in plan
