@@ -272,13 +272,14 @@ def fact_sales_incremental(spark: SparkSession, root: str, day: dt.date | None =
     day = day or last_delivery_day(lake)
     before = _lake_as_of(lake, day, inclusive=False)
     now = _lake_as_of(lake, day, inclusive=True)
-    existing = facts.build_fact(before["silver"], before["dim_customer"], before["dim_product"], lake.ctx)
+    existing = lake.stored(facts.build_fact(before["silver"], before["dim_customer"], before["dim_product"], lake.ctx))
+    orders = lake.stored(now["silver"].select(*facts.ORDER_COLUMNS))
     touched = lake.raw_orders.where(F.col("_ingestion_date") == F.lit(day)).select(
         strip("order_id").alias("order_id")
     )
     refreshed, _ = refresh_fact(
         existing,
-        now["silver"],
+        orders,
         before["dim_customer"],
         now["dim_customer"],
         before["dim_product"],

@@ -40,7 +40,7 @@ def test_customer_scores_read_the_fact_once(spark):
     assert seen.value == 12
 
 
-@pytest.mark.parametrize("name", ["price_deviation"])
+@pytest.mark.parametrize("name", ["price_deviation", "fact_sales_incremental"])
 def test_orders_are_cleaned_once_and_read_again_from_storage(spark, data_dir, name):
     plan = plan_of(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
     assert "windowspecdefinition(order_id" not in plan
