@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import clean
+from ledgerlake.operators import clean, scd2
 from ledgerlake.plans import queries, summaries
 from ledgerlake.plans.lake import Lake
 
@@ -44,3 +44,14 @@ def test_customer_scores_read_the_fact_once(spark):
 def test_orders_are_cleaned_once_and_read_again_from_storage(spark, data_dir, name):
     plan = plan_of(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
     assert "windowspecdefinition(order_id" not in plan
+
+
+def test_amounts_of_the_fact_are_derived_after_its_last_shuffle(spark, data_dir):
+    lake = Lake(spark, f"{data_dir}/sf0.001")
+    plan = plan_of(lake.sales)
+    assert "gross_amount" in plan and "gross_amount" not in plan[plan.index("Exchange") :]
+
+
+def test_customer_deliveries_are_dealt_once_for_the_history(spark, data_dir):
+    plan = plan_of(scd2.classify_deliveries(Lake(spark, f"{data_dir}/sf0.001").history_input()))
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
