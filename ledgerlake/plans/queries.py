@@ -315,12 +315,11 @@ def warehouse_delta_export(spark: SparkSession, root: str, last_load: dt.datetim
     """
     lake = Lake.open(spark, root)
     since = F.lit(last_load).cast("timestamp")
-    orders = clean.clean_orders(lake.raw_orders.where(F.col("_ingested_at") < since), lake.ctx)
     customers = scd2.rebuild_history(lake.history_input().where(F.col("_ingested_at") < since), lake.ctx)
     products = product_dimension(clean.clean_products(lake.raw_products.where(F.col("extracted_at") < since)))
-    old = facts.build_fact(orders, customers, products, lake.ctx)
+    old = lake.fact_from(lake.raw_orders.where(F.col("_ingested_at") < since), customers, products)
     products_now = merge_product_dimension(products, lake.silver_products)
-    new = facts.build_fact(lake.silver_orders, lake.dim_customer, products_now, lake.ctx)
+    new = lake.fact_from(lake.raw_orders, lake.dim_customer, products_now)
     return sales_changes(old, new).select("change", "order_id", *WAREHOUSE_SALES_VALUES)
 
 
