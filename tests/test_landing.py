@@ -99,3 +99,17 @@ def test_gate(spark):
         quality.enforce_gate(quality.raw_orders_gate(empty))
     ok = quality.enforce_gate(quality.raw_orders_gate(frame(spark, [order_row()])))
     assert ok["not_empty"] == 1
+
+
+def test_landed_files_are_not_opened_again(spark, scratch):
+    from ledgerlake.plans import jobs
+    from ledgerlake.sources.deliveries import read_order_csv
+
+    for i in range(4):
+        with open(f"{scratch}/orders_2024010{i + 1}_s000.csv", "w") as f:
+            f.write(",".join(ORDER_FIELDS) + f"\nORD-{i}" + ",1" * (len(ORDER_FIELDS) - 1) + "\n")
+    landed = spark.createDataFrame([(f"orders_2024010{i}_s000.csv",) for i in (1, 2, 4)], "file_name string")
+    rest = jobs.without_landed(read_order_csv(spark, f"{scratch}/*.csv"), landed)
+    assert [r["order_id"] for r in rest.collect()] == ["ORD-2"]
+    scan = rest._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().get("numFiles").get().value() == 1
