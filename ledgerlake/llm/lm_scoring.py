@@ -1,7 +1,7 @@
 """Language-model scores by deleted interpolation of n-gram estimates.
 
 Every word and every pair of neighbouring words of all training texts is
-counted, and the counts stay in tables, so the model grows with the corpus:
+counted:
 
     P(word | before) = k * n(before, word) / n(before) + (1 - k) * P(word)
     P(word)          = s * n(word) / tokens            + (1 - s) / (distinct words + 1)
@@ -10,32 +10,37 @@ counted, and the counts stay in tables, so the model grows with the corpus:
 expectation-maximisation on the counts of training texts that were held out of
 the estimates.
 
-The logarithm of a text's probability is a sum over its words, plus a gain for
-every pair that was seen in training. Values of the most frequent words and
-pairs are broadcast; by their threshold there can be at most ``FREQUENT`` of
-each. All others meet their values in a join in which, for the same reason,
-none is hot.
+Texts are handled in blocks. A block sends each of its words and pairs once, as
+a 64-bit hash, to the shard that adds up the counts of all blocks, and gets the
+totals back in the same order. So only hashes and small numbers are shuffled,
+no table of pairs is stored, and no word is hot, however frequent. (Two of four
+billion different pairs share a hash with a chance of about one in three.)
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import written
 
 END = b""
+# Word hashes that a task remembers; the most recently used ones are mostly those of frequent words.
 FREQUENT = 1 << 16
 BUCKETS = 32
 ROUNDS = 30
-TOKENS_AT_ONCE = 1 << 19
+TOKENS_AT_ONCE = 1 << 20
+TOKENS_PER_SHARD = 1 << 21
+# What a text is for: only to be scored, to give the estimates, or to set their weights.
+SCORED, KEPT, HELD = range(3)
+PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -44,11 +49,10 @@ def tokens_of(text: bytes | None) -> list[bytes]:
 
 
 class Vocabulary(dict):
-    """Code of each word: its place among the given words, the end first, or a new one until ``forget``."""
+    """Code of each word of a block, in the order of their first places; the end comes first."""
 
-    def __init__(self, words: list[bytes]):
-        super().__init__((word, i) for i, word in enumerate(words))
-        self.size = len(words)
+    def __init__(self):
+        super().__init__({END: 0})
 
     def __missing__(self, word: bytes) -> int:
         self[word] = code = len(self)
@@ -57,63 +61,161 @@ class Vocabulary(dict):
     def codes(self, tokens: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
 
-    def forget(self) -> None:
-        while len(self) > self.size:
-            self.popitem()
-
 
 def contexts_of(codes: np.ndarray) -> np.ndarray:
     """The word before each word of whole texts in a row; as every text closes with an end, each also starts after one."""
     return np.concatenate(([0], codes[:-1]))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers with as many bytes each as the largest needs, after that number of bytes."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    digits = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], (len(data) - 1) // data[0])
+    numbers = np.zeros((digits.shape[1], 8), np.uint8)
+    numbers[:, : data[0]] = digits.T
+    return numbers.view("<u8").ravel()
+
+
 @dataclass
 class LanguageModel:
-    """Values of words and seen pairs: the frequent ones as lists, all others as the table ``values``."""
+    """Training texts; their words and pairs are counted together with the words and pairs of the texts to score."""
+
+    texts: DataFrame
 
-    words: list[tuple[bytes, float, float]]
-    pairs: list[tuple[bytes, bytes, float]]
-    values: DataFrame
-    tokens: int
-    distinct: int
-    unseen: float
 
+def _texts(docs: DataFrame, purpose: Column, scored: bool) -> DataFrame:
+    text, doc_id = F.col("text").cast("binary").alias("text"), F.col("doc_id").cast("bigint").alias("doc_id")
+    return docs.select(text, doc_id, purpose.alias("purpose"), F.lit(scored).alias("scored"))
+
+
+def _training_purpose() -> Column:
+    """A fifth of the training texts, by hashed id, sets the weights."""
+    return F.when(F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0, HELD).otherwise(KEPT)
+
+
+def train(docs: DataFrame) -> LanguageModel:
+    """A model that learns from all rows of ``docs``; null texts count as empty."""
+    return LanguageModel(_texts(docs, _training_purpose(), False))
 
-def _texts(docs: DataFrame, *more: Column) -> DataFrame:
-    return docs.select(F.col("text").cast("binary").alias("text"), *more)
 
+BLOCKS = pa.schema(
+    [
+        ("purpose", pa.int32()),
+        ("scored", pa.bool_()),
+        ("tokens", pa.int64()),
+        ("codes", pa.binary()),
+        ("hashes", pa.binary()),
+        ("lengths", pa.binary()),
+        ("doc_ids", pa.list_(pa.int64())),
+    ]
+)
 
-def count_pairs(docs: DataFrame, held: Column) -> DataFrame:
-    """Exact count of every pair of neighbouring words: ``held`` in the texts with that condition, ``kept`` in the others."""
+
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """Texts of one purpose in a row, as codes of their words, with the hash of each code's word."""
+    remembered = FREQUENT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, texts, parts, size = Vocabulary([END]), [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            codes = np.concatenate(texts)
-            part = np.repeat(parts, [len(t) for t in texts])
-            pairs, n = np.unique((contexts_of(codes) << 32 | codes) << 1 | part, return_counts=True)
-            words, held = pa.array(vocabulary, pa.binary()), pairs & 1
-            columns = [words.take(pa.array(pairs >> 33)), words.take(pa.array(pairs >> 1 & 0xFFFFFFFF))]
-            columns += [pa.array(n * (1 - held)), pa.array(n * held)]
-            vocabulary.forget()
-            texts.clear()
-            parts.clear()
-            return pa.RecordBatch.from_arrays(columns, ["before", "word", "kept", "held"])
+        word_hash = lru_cache(remembered)(lambda word: hashlib.blake2b(word, digest_size=8).digest())
+        started: dict[tuple[int, bool], tuple[Vocabulary, list, list]] = {}
+
+        def flush(kind: tuple[int, bool]) -> pa.RecordBatch:
+            vocabulary, texts, ids = started.pop(kind)
+            codes, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+            hashes = b"\x08" + np.frombuffer(b"".join(map(word_hash, vocabulary)), np.uint8).reshape(-1, 8).T.tobytes()
+            row = (*kind, len(codes), packed(codes), hashes, packed(lengths), ids)
+            return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, BLOCKS)], schema=BLOCKS)
 
+        sizes: dict[tuple[int, bool], int] = {}
         for batch in batches:
-            for text, part in zip(batch.column("text"), batch.column("held").to_pylist()):
+            columns = (batch.column(c).to_pylist() for c in ("doc_id", "purpose", "scored"))
+            for text, doc_id, *kind in zip(batch.column("text"), *columns):
+                kind = tuple(kind)
+                vocabulary, texts, ids = started.setdefault(kind, (Vocabulary(), [], []))
                 texts.append(vocabulary.codes(tokens_of(text.as_py())))
-                parts.append(part)
-                size += len(texts[-1])
-                if size > TOKENS_AT_ONCE:
-                    yield flush()
-                    size = 0
-        if texts:
-            yield flush()
+                ids.append(doc_id)
+                sizes[kind] = sizes.get(kind, 0) + len(texts[-1])
+                if sizes[kind] > TOKENS_AT_ONCE:
+                    yield flush(kind)
+                    sizes[kind] = 0
+        for kind in list(started):
+            yield flush(kind)
+
+    schema = "purpose int, scored boolean, tokens bigint, codes binary, hashes binary, lengths binary, doc_ids array<bigint>"
+    return texts.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+class BlockPairs:
+    """Distinct pairs of a block, and the keys of its words and then its pairs, in the order of their shards."""
+
+    def __init__(self, codes: bytes, hashes: bytes, shards: int):
+        self.codes, words = unpacked(codes).astype(np.int64), unpacked(hashes)
+        pairs, self.place, self.n = np.unique(contexts_of(self.codes) << 32 | self.codes, return_inverse=True, return_counts=True)
+        self.before, self.word, self.words = pairs >> 32, pairs & 0xFFFFFFFF, len(words)
+        keys = np.concatenate([words, words[self.before] * PAIR_FACTOR + words[self.word]])
+        # Words have the even shards, pairs the odd ones.
+        shard = (keys % np.uint64(shards)).astype(np.int64) * 2 + (np.arange(len(keys)) >= len(words))
+        self.order = np.argsort(shard, kind="stable")
+        self.keys, self.shard = keys[self.order], shard[self.order]
+
+    def counts(self) -> np.ndarray:
+        """How often the block has each key."""
+        return np.concatenate([np.bincount(self.codes, minlength=self.words), self.n])[self.order]
+
+    def totals(self, answers: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """Totals of the words and of the pairs, from the answers of all shards."""
+        found = np.empty(len(self.order))
+        found[self.order] = np.concatenate([unpacked(x) for x in answers.sort_by("shard")[column].to_pylist()])
+        return found[: self.words], found[self.words :]
+
+
+def shard_totals(blocks: DataFrame, shards: int) -> DataFrame:
+    """For each block and shard, how often all training texts (``n``) and those not held out (``kept``) have its keys.
+
+    ``n`` is given for blocks to score, ``kept`` for held-out ones. A row
+    without a block gives the distinct training words of a shard.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                pairs = BlockPairs(block["codes"], block["hashes"], shards)
+                counts = pairs.counts()
+                found, starts = np.unique(pairs.shard, return_index=True)
+                parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(counts)])]
+                kinds = (("block", pa.int64()), ("purpose", pa.int32()), ("scored", pa.bool_()))
+                same = [pa.array([block[c]] * len(found), t) for c, t in kinds]
+                sent = [pa.array([packed(x[part]) for part in parts], pa.binary()) for x in (pairs.keys, counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(found), *same, *sent], ["shard", "block", "purpose", "scored", "keys", "counts"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys, counts = ([unpacked(x) for x in asked[c].to_pylist()] for c in ("keys", "counts"))
+        purpose, shard = asked["purpose"].to_numpy(), asked["shard"][0].as_py()
+        ends = np.cumsum([len(k) for k in keys])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        uses, counts = np.repeat(purpose, [len(k) for k in keys]), np.concatenate(counts)
+        kept, n = (np.bincount(place, counts * use, len(distinct)) for use in (uses == KEPT, uses != SCORED))
+        rows = [(None, shard, None, None, int(np.count_nonzero(n)) if shard % 2 == 0 else 0)]
+        for block, use, scored, end, own in zip(asked["block"].to_pylist(), purpose, asked["scored"].to_pylist(), ends, keys):
+            if scored or use == HELD:
+                at = place[end - len(own) : end]
+                rows.append((block, shard, packed(n[at]) if scored else None, packed(kept[at]) if use == HELD else None, 0))
+        types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64())
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["block", "shard", "n", "kept", "words"])
+
+    asked = blocks.select("block", "purpose", "scored", "codes", "hashes").mapInArrow(
+        ask, "shard bigint, block bigint, purpose int, scored boolean, keys binary, counts binary"
+    )
+    return asked.groupBy("shard").applyInArrow(answer, "block bigint, shard bigint, n binary, kept binary, words bigint")
 
-    counts = _texts(docs, held.cast("int").alias("held")).mapInArrow(run, "before binary, word binary, kept bigint, held bigint")
-    return counts.groupBy("before", "word").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
+
+def _with_totals(blocks: DataFrame, totals: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``run`` on every block with the totals of its keys."""
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(run, schema)
 
 
 def learn_weights(n: np.ndarray, bucket: np.ndarray, parts: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, float]:
@@ -133,150 +235,72 @@ def learn_weights(n: np.ndarray, bucket: np.ndarray, parts: np.ndarray, rounds:
     return pair, float(word)
 
 
-def _bucket(n: str) -> Column:
+def _bucket(n: np.ndarray) -> np.ndarray:
     """Number of binary digits of a context's count; zero for contexts never seen."""
-    return F.least(F.ceil(F.log2(F.col(n) + 1)), F.lit(BUCKETS - 1)).cast("int")
+    return np.minimum(np.ceil(np.log2(n + 1)), BUCKETS - 1).astype(np.int64)
 
 
-def _held_out_estimates(pairs: DataFrame, kept: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _held_out_estimates(
+    blocks: DataFrame, totals: DataFrame, shards: int, kept: int, distinct: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What ``learn_weights`` takes: held-out pairs with estimates less than a fifth apart are one entry with their mean."""
-    pair = F.coalesce(F.try_divide("kept", "before_kept"), F.lit(0.0))
-    word = F.col("word_kept") / max(kept, 1)
-    near = [F.coalesce(F.round(4 * F.log2(p)), F.lit(1.0)) for p in (pair, word)]
-    held = pairs.where("held > 0").groupBy(_bucket("before_kept").alias("bucket"), near[0].alias("p"), near[1].alias("w"))
-    rows = held.agg(F.sum("held").alias("n"), *(F.sum(F.col("held") * p) / F.sum("held") for p in (pair, word))).collect()
-    table = np.array([(r[0], *r[3:]) for r in rows], float).reshape(-1, 4).T
-    return table[1], table[0].astype(int), np.stack([table[2], table[3], np.full(len(rows), 1 / (distinct + 1))])
 
-
-def train(docs: DataFrame) -> LanguageModel:
-    """Learn from all rows of ``docs``; null texts count as empty. A fifth of the texts, by hashed id, sets the weights."""
-    pairs = written(count_pairs(docs, F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0), "pair-counts")
-    # Every word, the end included, closes one pair and opens another.
-    words = pairs.groupBy("word").agg(F.sum("kept").alias("word_kept"), F.sum(F.col("kept") + F.col("held")).alias("word_n"))
-    words = written(words, "word-counts")
-    kept, tokens, distinct = words.agg(
-        F.coalesce(F.sum("word_kept"), F.lit(0)), F.coalesce(F.sum("word_n"), F.lit(0)), F.count("*")
-    ).first()
-    pairs = written(pairs.join(words.toDF("before", "before_kept", "before_n"), "before").join(words, "word"), "pairs-in-context")
-    pair_weights, word_weight = learn_weights(*_held_out_estimates(pairs, kept, distinct))
-
-    unseen = (1 - word_weight) / (distinct + 1)
-    alone = F.col("word_n") * (word_weight / max(tokens, 1)) + unseen
-    weight = F.array(*map(F.lit, pair_weights.tolist()))
-    n, k = F.col("kept") + F.col("held"), F.get(weight, _bucket("before_n"))
-    pairs = pairs.select("before", "word", n.alias("n"), F.log10(1 + k * n / F.col("before_n") / ((1 - k) * alone)).alias("gain"))
-    # The weight left by a word as context counts with the word itself: a text has each as often as the other.
-    left = F.log10(1 - F.get(weight, _bucket("word_n")))
-    words = words.select("word", F.col("word_n").alias("n"), F.log10(F.col("word_n") + 1).alias("base"), (F.log10(alone) + left).alias("value"))
-
-    frequent = (F.col("n") * FREQUENT >= tokens) | (F.col("word") == END)
-    top_words = [(bytes(r["word"]), r["base"], r["value"]) for r in words.where(frequent).collect()]
-    frequent_pair = F.col("n") * FREQUENT >= tokens
-    top_pairs = [(bytes(r["before"]), bytes(r["word"]), r["gain"]) for r in pairs.where(frequent_pair).collect()]
-    # No word holds a space, so a pair joined by one is never taken for a word.
-    values = words.where(~frequent).select(F.col("word").alias("key"), F.lit(1).alias("seen"), "base", "value").union(
-        pairs.where(~frequent_pair).select(F.concat("before", F.lit(b" "), "word"), F.lit(0), F.lit(0.0), "gain")
-    )
-    top_words = sorted(top_words, key=lambda w: w[0]) or [(END, 0.0, math.log10(unseen))]
-    return LanguageModel(top_words, top_pairs, values, tokens, distinct, math.log10(unseen))
-
-
-def _by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-    """Distinct keys, and the rows each occurs in, as often as it does."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return distinct, pa.ListArray.from_arrays(pa.array(np.append(starts, len(keys)), pa.int32()), pa.array(rows[order]))
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        pairs = BlockPairs(block["codes"][0].as_py(), block["hashes"][0].as_py(), shards)
+        words, both = pairs.totals(answers, "kept")
+        before = words[pairs.before]
+        estimates = both / np.maximum(before, 1), words[pairs.word] / max(kept, 1)
+        near = [np.where(p > 0, np.round(4 * np.log2(np.where(p > 0, p, 1))), 1).astype(np.int64) for p in estimates]
+        groups, place = np.unique(np.stack([_bucket(before), *near]), axis=1, return_inverse=True)
+        sums = [np.bincount(place.ravel(), pairs.n * x) for x in (1, *estimates)]
+        return pa.table([*map(pa.array, groups), *map(pa.array, sums)], ["bucket", "p", "w", "n", "pair", "word"])
+
+    schema = "bucket bigint, p bigint, w bigint, n double, pair double, word double"
+    found = _with_totals(blocks.where(F.col("purpose") == HELD), totals.where("kept is not null"), run, schema)
+    rows = found.groupBy("bucket", "p", "w").agg(*(F.sum(c) for c in ("n", "pair", "word"))).collect()
+    table = np.array([(r[0], *r[3:]) for r in rows], float).reshape(-1, 4).T
+    return table[1], table[0].astype(int), np.stack([table[2] / table[1], table[3] / table[1], np.full(len(rows), 1 / (distinct + 1))])
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Log10 probability of every text: ``score`` by the model, ``base_score`` by add-one unigrams.
 
-    Also returns doc_id, n_tokens and n_known (tokens seen in training). A null
-    or empty text is a single end; repeated rows are scored each.
+    Also returns doc_id, n_tokens, n_known (tokens seen in training) and
+    train_tokens (all tokens of the training texts). A null or empty text is a
+    single end; repeated rows are scored each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.pairs))
-    unseen = model.unseen
-    schema = pa.schema(
-        [
-            ("key", pa.binary()),
-            ("rows", pa.list_(pa.int64())),
-            ("doc_id", pa.int64()),
-            ("n_tokens", pa.int64()),
-            ("n_known", pa.int64()),
-            ("own_base", pa.float64()),
-            ("own_value", pa.float64()),
-        ]
-    )
+    return _scores(model.texts.union(_texts(docs, F.lit(SCORED), True)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = shared.value
-        vocabulary = Vocabulary([w for w, _, _ in words])
-        size = len(words)
-        # The last place stands for all other words.
-        base, value = np.array([w[1:] for w in words] + [(0.0, unseen)]).T
-        gains = sorted((vocabulary[b] << 32 | vocabulary[w], gain) for b, w, gain in pairs)
-        top = np.array([p for p, _ in gains] + [np.iinfo(np.int64).max])
-        gain = np.array([g for _, g in gains] + [0.0])
-        texts, ids, rows = [], [], []
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            codes, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
-            starts, row = np.cumsum(lengths) - lengths, np.repeat(rows, lengths)
-            pair, known = contexts_of(codes) << 32 | codes, np.minimum(codes, size)
-            place = np.searchsorted(top, pair)
-            frequent = top[place] == pair
-            sums = [np.add.reduceat(x, starts) for x in (codes < size, base[known], value[known] + gain[place] * frequent)]
-            # Two spaces: a key that neither a word nor a pair has, so that the text's own sums pass the join.
-            own = pa.array([b"  %d" % r for r in rows], pa.binary())
-            each = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1), pa.int32()), pa.array(rows, pa.int64()))
-            columns = [own, each, pa.array(ids, pa.int64()), pa.array(lengths), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
-            spelled = pa.array(vocabulary, pa.binary())
-            found, places = _by_key(codes[codes >= size], row[codes >= size])
-            pairs, pair_places = _by_key(pair[~frequent], row[~frequent])
-            before, after = (spelled.take(pa.array(x)) for x in (pairs >> 32, pairs & 0xFFFFFFFF))
-            joined = pc.binary_join_element_wise(before, after, pa.scalar(b" ", pa.binary()))
-            for key, held in ((spelled.take(pa.array(found)), places), (joined, pair_places)):
-                yield pa.RecordBatch.from_arrays([key, held, *(pa.nulls(len(key), f.type) for f in list(schema)[2:])], schema=schema)
-            vocabulary.forget()
-            for held in (texts, ids, rows):
-                held.clear()
-
-        tokens = 0
-        for batch in batches:
-            for text, doc_id, row in zip(batch.column("text"), batch.column("doc_id").to_pylist(), batch.column("row").to_pylist()):
-                texts.append(vocabulary.codes(tokens_of(text.as_py())))
-                ids.append(doc_id)
-                rows.append(row)
-                tokens += len(texts[-1])
-                if tokens > TOKENS_AT_ONCE:
-                    yield from flush()
-                    tokens = 0
-        if texts:
-            yield from flush()
-
-    texts = _texts(docs, F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"))
-    parts = texts.mapInArrow(
-        run,
-        "key binary, rows array<bigint>, doc_id bigint, n_tokens bigint, n_known bigint, own_base double, own_value double",
-    )
-    # A word not seen in training has the broadcast value of all such words already.
-    value = F.col("value") - F.col("seen") * unseen
-    found = parts.join(model.values, "key", "left").where("n_tokens is not null or seen is not null").select(
-        F.explode("rows").alias("row"),
-        "doc_id",
-        "n_tokens",
-        F.coalesce("n_known", "seen").alias("n_known"),
-        F.coalesce("own_base", "base").alias("base"),
-        F.coalesce("own_value", value).alias("value"),
-    )
-    spread = math.log10(model.tokens + model.distinct + 1)
-    sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "value")))
-    return sums.select(
-        "doc_id",
-        "n_tokens",
-        "n_known",
-        (F.col("base") - F.col("n_tokens") * spread).alias("base_score"),
-        F.col("value").alias("score"),
-    )
+
+def score_corpus(docs: DataFrame, learned: Column) -> DataFrame:
+    """Scores of all ``docs`` by a model of those with the condition ``learned``, reading each text once."""
+    return _scores(_texts(docs, F.when(learned, _training_purpose()).otherwise(SCORED), True))
+
+
+def _scores(texts: DataFrame) -> DataFrame:
+    blocks = written(text_blocks(texts), "text-blocks")
+    every, tokens, kept = blocks.agg(
+        *(F.coalesce(F.sum(F.when(F.col("purpose").isin(p), F.col("tokens"))), F.lit(0)) for p in ([0, 1, 2], [KEPT, HELD], [KEPT]))
+    ).first()
+    shards = 1 + every // TOKENS_PER_SHARD
+    totals = written(shard_totals(blocks, shards), "shard-totals")
+    distinct = totals.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    pair_weights, word_weight = learn_weights(*_held_out_estimates(blocks, totals, shards, kept, distinct))
+    unseen, spread = (1 - word_weight) / (distinct + 1), np.log10(tokens + distinct + 1)
+
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        pairs = BlockPairs(block["codes"][0].as_py(), block["hashes"][0].as_py(), shards)
+        lengths = unpacked(block["lengths"][0].as_py()).astype(np.int64)
+        words, both = pairs.totals(answers, "n")
+        before, alone = words[pairs.before], words * (word_weight / max(tokens, 1)) + unseen
+        # Nothing is known of what follows a word that was never seen.
+        k = np.where(before > 0, pair_weights[_bucket(before)], 0)
+        value = np.log10(k * both / np.maximum(before, 1) + (1 - k) * alone[pairs.word])
+        each = (words > 0).astype(np.int64)[pairs.codes], np.log10(words + 1)[pairs.codes], value[pairs.place]
+        known, base, score = (np.add.reduceat(x, np.cumsum(lengths) - lengths) for x in each)
+        ids = block["doc_ids"].combine_chunks().flatten()
+        columns = [ids, *map(pa.array, (lengths, known, np.full(len(lengths), tokens), base - lengths * spread, score))]
+        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return _with_totals(blocks.where("scored"), totals.where("n is not null"), run, schema)

@@ -66,15 +66,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document; a seventh of them is held out of the model."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    model = lm_scoring.train(docs.where(~held_out))
-    return lm_scoring.score_documents(docs, model).select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        "base_score",
-        "score",
+    return lm_scoring.score_corpus(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

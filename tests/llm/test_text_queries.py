@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -141,7 +142,7 @@ def test_language_scores_know_every_pair_of_words(spark, monkeypatch):
     texts = spark.createDataFrame([row(1, " ".join(words)), row(2, " ".join([*words[1::2], *words[::2]]))], SCHEMA)
     found = []
     for frequent in (1 << 16, 10):
-        # With few broadcast values nearly all words and pairs go through the join.
+        # With few remembered hashes nearly all words are hashed anew in every block.
         monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
         scores = {r["doc_id"]: r for r in lm_scoring.score_documents(texts, lm_scoring.train(train)).collect()}
         assert scores[1]["base_score"] == pytest.approx(scores[2]["base_score"])
@@ -150,6 +151,20 @@ def test_language_scores_know_every_pair_of_words(spark, monkeypatch):
     assert found[0] == pytest.approx(found[1])
 
 
+def test_language_scores_of_a_corpus_store_less_than_its_texts(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{w}" for w in rng.integers(0, 3000, 1000)) for _ in range(150)]
+    docs = spark.createDataFrame([row(i, t) for i, t in enumerate(texts)], SCHEMA)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
+    scores = {r["doc_id"]: r for r in lm_scoring.score_corpus(docs, F.col("doc_id") % 3 > 0).collect()}
+    stored = sum(f.stat().st_size for made in set(folder.iterdir()) - before for f in made.rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts))
+    apart = lm_scoring.score_documents(docs, lm_scoring.train(docs.where("doc_id % 3 > 0"))).collect()
+    assert {r["doc_id"]: r["score"] for r in apart} == pytest.approx({i: r["score"] for i, r in scores.items()})
+    assert {r["train_tokens"] for r in apart} == {100 * 1001}
+
+
 def test_archives_round_trip_payloads_that_quote_records(spark, tmp_path):
     quoted = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     html = [None, "", "é" * 200, "é" * 200, quoted, quoted * 40, "x" + "WARC/1.0\r\n" * 30, quoted * 40, "\r\n\r\n", "z" * 99, "z" * 99]
